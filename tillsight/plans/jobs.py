@@ -284,3 +284,45 @@ def late_lines(spark, data_dir):
 
 def reconcile_landing_manifest(spark, data_dir):
     return Q.reconcile_landing_manifest(tables.landing_files(spark, data_dir), raw_lines(spark, data_dir))
+
+
+# Ingest (these write tables under the session's work folder) ---------------
+
+def ingest_till_exports(spark, data_dir):
+    """Replace the raw sales table with the landed lines and return it."""
+    from tillsight.plans.ingest import ingest_till_exports as _ingest
+    from tillsight.sources.sinks import job_folder
+
+    result = _ingest(raw_lines(spark, data_dir), job_folder(spark, "raw_sales", data_dir))
+    return tables.read_till_exports(spark, result.raw_path)
+
+
+def _ingested_feed(spark, data_dir):
+    from tillsight.plans.ingest import ingest_api_feed as _ingest
+    from tillsight.sources.sinks import job_folder
+
+    base = job_folder(spark, "feed", data_dir)
+    return _ingest(tables.feed_responses(spark, data_dir), f"{base}/records", f"{base}/quarantine")
+
+
+def ingest_api_feed(spark, data_dir):
+    """Write the raw feed records and quarantine tables; return the records."""
+    return spark.read.parquet(_ingested_feed(spark, data_dir).records_path)
+
+
+def feed_quarantine(spark, data_dir):
+    from tillsight.sources import feed as feed_source
+
+    return feed_source.feed_quarantine(tables.feed_responses(spark, data_dir))
+
+
+def unified_clean_sales(spark, data_dir):
+    """Write the unified clean table of both channels and return it."""
+    from tillsight.plans.ingest import unified_clean_sales as _unified
+    from tillsight.sources import feed as feed_source
+    from tillsight.sources.sinks import job_folder, replace_table
+
+    records = feed_source.feed_records(tables.feed_responses(spark, data_dir))
+    path = job_folder(spark, "unified_clean_sales", data_dir)
+    replace_table(_unified(raw_lines(spark, data_dir), records), path)
+    return spark.read.parquet(path)

@@ -426,3 +426,54 @@ def by_query() -> dict[str, str]:
         if name.endswith("_SQL") and isinstance(value, str):
             out[name[: -len("_SQL")].lower()] = value
     return out
+
+
+_FEED_CLASSIFIED = """classified AS (
+  SELECT *, CASE
+      WHEN http_status IS NULL OR http_status <> 200 THEN 'status'
+      WHEN body IS NULL OR regexp_full_match(body, '\\s*') THEN 'empty'
+      WHEN NOT json_valid(body) THEN 'malformed'
+      WHEN json_type(body) <> 'ARRAY' THEN 'malformed'
+      WHEN len(list_filter(CAST(json_extract(body, '$[*]') AS JSON[]),
+                           lambda e: e IS NULL OR json_type(e) <> 'OBJECT')) > 0 THEN 'malformed'
+    END AS reason
+  FROM feed_responses)"""
+
+FEED_QUARANTINE_SQL = "WITH " + _FEED_CLASSIFIED + """
+SELECT response_id, endpoint, fetched_at, http_status, reason FROM classified WHERE reason IS NOT NULL"""
+
+_FEED_RECORDS = """records AS (
+  SELECT response_id, CAST(generate_subscripts(els, 1) - 1 AS INTEGER) AS record_index, unnest(els) AS rec
+  FROM (SELECT response_id, CAST(json_extract(body, '$[*]') AS JSON[]) AS els FROM classified WHERE reason IS NULL)),
+feed_records AS (
+  SELECT response_id, record_index,
+         CASE WHEN regexp_full_match(json_extract_string(rec, '$.InvoiceNo'), '[0-9]+')
+                THEN json_extract_string(rec, '$.InvoiceNo')
+              WHEN TRY_CAST(json_extract_string(rec, '$.InvoiceNo') AS DECIMAL(38,6))
+                   = floor(TRY_CAST(json_extract_string(rec, '$.InvoiceNo') AS DECIMAL(38,6)))
+                THEN CAST(CAST(TRY_CAST(json_extract_string(rec, '$.InvoiceNo') AS DECIMAL(38,6)) AS DECIMAL(38,0)) AS VARCHAR)
+         END AS invoice_no,
+         json_extract_string(rec, '$.StockCode') AS stock_code,
+         json_extract_string(rec, '$.Description') AS description,
+         TRY_CAST(json_extract_string(rec, '$.Quantity') AS BIGINT) AS quantity,
+         json_extract_string(rec, '$.InvoiceDate') AS invoice_date,
+         TRY_CAST(json_extract_string(rec, '$.UnitPrice') AS DOUBLE) AS unit_price,
+         TRY_CAST(json_extract_string(rec, '$.CustomerID') AS BIGINT) AS customer_id,
+         json_extract_string(rec, '$.Country') AS country
+  FROM records)"""
+
+INGEST_API_FEED_SQL = "WITH " + _FEED_CLASSIFIED + ",\n" + _FEED_RECORDS + "\nSELECT * FROM feed_records"
+
+UNIFIED_CLEAN_SALES_SQL = "WITH " + _FEED_CLASSIFIED + ",\n" + _FEED_RECORDS + ",\n" + CLEAN_SALES_CTE + f""",
+feed_clean AS (
+  SELECT invoice_no, stock_code, description, quantity,
+         {_strict_ts('invoice_date')} AS invoice_ts,
+         {_PRICE} AS unit_price, customer_id, country,
+         {_AMOUNT} AS total_amount
+  FROM (SELECT DISTINCT {_FIELDS} FROM feed_records)
+  WHERE NOT {_MISSING} AND {_strict_ts('invoice_date')} IS NOT NULL)
+SELECT *, 'till' AS channel FROM clean_sales
+UNION ALL
+SELECT *, 'api' AS channel FROM feed_clean"""
+
+INGEST_TILL_EXPORTS_SQL = "SELECT * FROM invoice_lines"
