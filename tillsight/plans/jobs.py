@@ -326,3 +326,35 @@ def unified_clean_sales(spark, data_dir):
     path = job_folder(spark, "unified_clean_sales", data_dir)
     replace_table(_unified(raw_lines(spark, data_dir), records), path)
     return spark.read.parquet(path)
+
+
+# Report refresh and publication ---------------------------------------------
+
+def _report_root(spark, data_dir, name="sales_report"):
+    from tillsight.sources.sinks import job_folder
+
+    return job_folder(spark, name, data_dir)
+
+
+def refresh_sales_report(spark, data_dir):
+    """Refresh and publish the report from the landed till lines."""
+    from tillsight.plans import report
+
+    return report.refresh_sales_report(spark, raw_lines(spark, data_dir), _report_root(spark, data_dir))
+
+
+def refresh_from_feed(spark, data_dir):
+    """Refresh and publish the report from the sales API responses."""
+    from tillsight.plans import report
+
+    return report.refresh_from_feed(spark, tables.feed_responses(spark, data_dir),
+                                    _report_root(spark, data_dir, "feed_report"))
+
+
+def read_summary_section(spark, data_dir, name="monthly_trend"):
+    """Refresh the report, then read one section of the newest publication."""
+    from tillsight.plans import report
+
+    root = _report_root(spark, data_dir)
+    report.publish_run(spark, raw_lines(spark, data_dir), root)
+    return report.read_summary_section(spark, root, name)

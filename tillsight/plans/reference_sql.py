@@ -477,3 +477,25 @@ UNION ALL
 SELECT *, 'api' AS channel FROM feed_clean"""
 
 INGEST_TILL_EXPORTS_SQL = "SELECT * FROM invoice_lines"
+
+REFRESH_SALES_REPORT_SQL = "WITH RECURSIVE " + ",\n".join(
+    [CLEAN_SALES_CTE, _PRODUCTS, _MONTHLY, _rfm_cte("count(*)"), _SEGMENTED, _STATS,
+     *_itemsets_ctes(_BASKETS, 0.05), "rules AS (" + _rules_body(0.1) + ")"]
+) + """
+SELECT * FROM (VALUES
+  ('overall_summary', 1),
+  ('top_products', least(10, (SELECT count(*) FROM products))),
+  ('all_products', least(100, (SELECT count(*) FROM products))),
+  ('monthly_trend', (SELECT count(*) FROM monthly)),
+  ('customer_frequency', least(10, (SELECT count(*) FROM rfm))),
+  ('rfm_analysis', least(100, (SELECT count(*) FROM rfm))),
+  ('customer_segments', (SELECT count(DISTINCT segment) FROM segmented)),
+  ('geo_distribution', (SELECT count(*) FROM (SELECT DISTINCT country FROM clean_sales))),
+  ('market_basket', least(10, (SELECT count(*) FROM rules))),
+  ('forecast', CASE WHEN (SELECT count(*) FROM monthly) > 0 THEN 3 ELSE 0 END),
+  ('anomalies', least(10, (SELECT count(*) FROM clean_sales s, stats t
+                           WHERE t.stddev IS NOT NULL AND t.stddev <> 0
+                             AND (CAST(s.total_amount AS DOUBLE) > t.mean + 3 * t.stddev
+                                  OR CAST(s.total_amount AS DOUBLE) < t.mean - 3 * t.stddev))))
+) AS t(section, "rows")
+WHERE EXISTS (SELECT 1 FROM invoice_lines)"""
