@@ -92,10 +92,15 @@ def with_total_amount(raw: DataFrame) -> DataFrame:
     return raw.withColumn("total_amount", line_amount(F.col("quantity"), F.col("unit_price")))
 
 
-def clean_sales(raw: DataFrame) -> DataFrame:
-    """Clean sales lines with the columns of :data:`tillsight.schema.CLEAN_SCHEMA`."""
-    deduped = drop_incomplete(dedup_lines(raw))
-    parsed = deduped.withColumn("invoice_ts", strict_ts(F.col("invoice_date"))).filter(
+def clean_distinct(distinct_lines: DataFrame) -> DataFrame:
+    """Rules 2 to 4 on lines that are already distinct in the eight fields.
+
+    Extra columns (for example where a line was first seen) pass through
+    after the clean columns.
+    """
+    extra = [c for c in distinct_lines.columns if c not in SALE_FIELDS]
+    kept = drop_incomplete(distinct_lines)
+    parsed = kept.withColumn("invoice_ts", strict_ts(F.col("invoice_date"))).filter(
         F.col("invoice_ts").isNotNull()
     )
     return parsed.select(
@@ -108,7 +113,31 @@ def clean_sales(raw: DataFrame) -> DataFrame:
         "customer_id",
         "country",
         line_amount(F.col("quantity"), F.col("unit_price")).alias("total_amount"),
-    ).select(*CLEAN_COLUMNS)
+        *extra,
+    )
+
+
+def clean_sales(raw: DataFrame) -> DataFrame:
+    """Clean sales lines with the columns of :data:`tillsight.schema.CLEAN_SCHEMA`."""
+    return clean_distinct(dedup_lines(raw)).select(*CLEAN_COLUMNS)
+
+
+def clean_with_origin(raw: DataFrame) -> DataFrame:
+    """Clean lines plus where each was first seen and its raw price.
+
+    first_file / first_ingested_at name the earliest-landed raw copy of the
+    line (ties by file name); raw_price keeps the price as landed so a stored
+    line can be compared with new raw lines exactly in all eight fields.
+    """
+    first = F.min(F.struct("ingested_at", "source_file")).alias("first")
+    grouped = raw.groupBy(*SALE_FIELDS).agg(first)
+    cleaned = clean_distinct(grouped.withColumn("raw_price", F.col("unit_price")))
+    return cleaned.select(
+        *CLEAN_COLUMNS,
+        "raw_price",
+        F.col("first.source_file").alias("first_file"),
+        F.col("first.ingested_at").alias("first_ingested_at"),
+    )
 
 
 def null_safe_key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -499,3 +499,12 @@ SELECT * FROM (VALUES
                                   OR CAST(s.total_amount AS DOUBLE) < t.mean - 3 * t.stddev))))
 ) AS t(section, "rows")
 WHERE EXISTS (SELECT 1 FROM invoice_lines)"""
+
+MERGE_LANDED_LINES_SQL = f"""
+WITH firsts AS (
+  SELECT {_FIELDS}, min((ingested_at, source_file)) AS first FROM invoice_lines GROUP BY ALL)
+SELECT invoice_no, stock_code, description, quantity, {_strict_ts('invoice_date')} AS invoice_ts,
+       {_PRICE} AS unit_price, customer_id, country, {_AMOUNT} AS total_amount,
+       first[2] AS first_file, first[1] AS first_ingested_at
+FROM firsts
+WHERE NOT {_MISSING} AND {_strict_ts('invoice_date')} IS NOT NULL"""

@@ -91,6 +91,19 @@ def compute_sections(spark: SparkSession, sales: DataFrame, out_dir: str, parall
     return {name: counts[name] for name in SECTIONS}
 
 
+def publish_clean(spark: SparkSession, sales: DataFrame, report_root: str, run_id: str | None = None) -> str:
+    """Compute every section from clean lines and commit them as one run."""
+    run_id = run_id or new_run_id()
+    run_dir = _run_dir(report_root, run_id)
+    counts = compute_sections(spark, sales, f"{run_dir}/sections")
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    manifest = spark.createDataFrame(
+        [(run_id, now, name, int(rows)) for name, rows in counts.items()], MANIFEST_SCHEMA
+    )
+    manifest.coalesce(1).write.mode("error").parquet(f"{run_dir}/manifest")
+    return run_id
+
+
 def publish_run(spark: SparkSession, raw: DataFrame, report_root: str) -> str | None:
     """Run one refresh from raw lines (eight sale fields at least).
 
@@ -105,14 +118,7 @@ def publish_run(spark: SparkSession, raw: DataFrame, report_root: str) -> str |
     raw_rows = replace_table(raw, f"{run_dir}/raw")
     clean_rows = replace_table(C.clean_sales(spark.read.parquet(f"{run_dir}/raw")), f"{run_dir}/clean")
     log.info("run %s: %d raw lines, %d clean lines", run_id, raw_rows, clean_rows)
-    sales = spark.read.parquet(f"{run_dir}/clean")
-    counts = compute_sections(spark, sales, f"{run_dir}/sections")
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
-    manifest = spark.createDataFrame(
-        [(run_id, now, name, int(rows)) for name, rows in counts.items()], MANIFEST_SCHEMA
-    )
-    manifest.coalesce(1).write.mode("error").parquet(f"{run_dir}/manifest")
-    return run_id
+    return publish_clean(spark, spark.read.parquet(f"{run_dir}/clean"), report_root, run_id)
 
 
 def latest_run(spark: SparkSession, report_root: str) -> str | None:

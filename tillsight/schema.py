@@ -100,3 +100,31 @@ CATALOG_SCHEMA = T.StructType(
         T.StructField("active", T.BooleanType()),
     ]
 )
+
+FEED_RECORD_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("record_index", T.IntegerType()),
+    ]
+    + SALE_SCHEMA.fields
+)
+
+FEED_QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("endpoint", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+FILE_QUALITY_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("repeats", T.LongType()),
+        T.StructField("missing", T.LongType()),
+        T.StructField("bad_date", T.LongType()),
+    ]
+)

@@ -1,0 +1,201 @@
+"""An append-only clean sales store with a commit log.
+
+Layout under ``store_dir``:
+
+* ``lines/attempt=<id>/sale_month=<yyyy-MM>/`` - clean lines added by one
+  batch attempt, partitioned by sale month;
+* ``tables/<name>/attempt=<id>/`` - a full version of a maintained table
+  (for example revenue per month) written by one attempt;
+* ``files/attempt=<id>/`` - landed files merged by one attempt;
+* ``commits/`` - one row per committed batch: (batch_id, attempt,
+  committed_at).  It is written last, so it is the commit point.
+
+Readers only look at committed attempts, so an attempt that failed midway is
+never seen and is simply superseded by the retry; nothing is deleted.  A
+batch whose id is already committed is skipped, which makes replays after a
+restart harmless.
+
+New lines are compared with stored ones in all eight sale fields (the raw
+price is kept for this).  Only the sale months present in the batch are read
+from the store: the months are a small list (one entry per calendar month)
+used as a partition filter, so a batch of recent sales never scans years of
+history.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from tillsight.operators.cleaning import clean_with_origin, null_safe_key_join
+from tillsight.schema import CLEAN_COLUMNS
+from tillsight.session import new_run_id
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("attempt", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
+# Clean columns plus the raw price identify a stored line exactly.
+LINE_KEY = ["invoice_no", "stock_code", "description", "quantity", "invoice_ts", "raw_price", "customer_id",
+            "country"]
+
+
+class CleanStore:
+    def __init__(self, spark: SparkSession, store_dir: str):
+        self.spark = spark
+        self.root = store_dir.rstrip("/")
+
+    # Commit log ---------------------------------------------------------
+    def commits(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
+        except AnalysisException:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+
+    def committed_attempts(self) -> list[str]:
+        """Attempts of committed batches (one per batch, so a short list)."""
+        return [r["attempt"] for r in self.commits().select("attempt").collect()]
+
+    def is_committed(self, batch_id: str) -> bool:
+        return not self.commits().filter(F.col("batch_id") == batch_id).isEmpty()
+
+    def _commit(self, batch_id: str, attempt: str) -> None:
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(batch_id, attempt, now)], COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+
+    # Reads --------------------------------------------------------------
+    def _read_partitioned(self, path: str, attempts: list[str]) -> DataFrame | None:
+        if not attempts:
+            return None
+        try:
+            df = self.spark.read.option("basePath", path).parquet(path)
+        except AnalysisException:
+            return None
+        return df.filter(F.col("attempt").isin(attempts))
+
+    def stored_lines(self, months: list[str] | None = None, attempts: list[str] | None = None) -> DataFrame | None:
+        attempts = self.committed_attempts() if attempts is None else attempts
+        df = self._read_partitioned(f"{self.root}/lines", attempts)
+        if df is not None and months is not None:
+            df = df.filter(F.col("sale_month").isin(months))
+        return df
+
+    def lines(self, extra: list[str] | None = None) -> DataFrame:
+        """The committed clean lines with the clean columns (plus ``extra``)."""
+        df = self.stored_lines()
+        cols = CLEAN_COLUMNS + (extra or [])
+        if df is None:
+            from tillsight.schema import CLEAN_SCHEMA
+
+            schema = CLEAN_SCHEMA
+            for name in extra or []:
+                schema = schema.add(name, T.StringType() if name == "first_file" else T.TimestampType())
+            return self.spark.createDataFrame([], schema)
+        return df.select(*cols)
+
+    def table(self, name: str) -> DataFrame | None:
+        """Newest committed version of a maintained table."""
+        commits = self.commits()
+        path = f"{self.root}/tables/{name}"
+        try:
+            versions = self.spark.read.option("basePath", path).parquet(path)
+        except AnalysisException:
+            return None
+        attempts = commits.select("attempt", "committed_at")
+        present = versions.select("attempt").distinct().join(attempts, "attempt")
+        newest = present.agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("a")).first()["a"]
+        if newest is None:
+            return None
+        return versions.filter(F.col("attempt") == newest).drop("attempt")
+
+    def merged_files(self) -> DataFrame:
+        df = self._read_partitioned(f"{self.root}/files", self.committed_attempts())
+        if df is None:
+            return self.spark.createDataFrame([], "source_file string")
+        return df.select("source_file")
+
+    # Writes -------------------------------------------------------------
+    def add_batch(self, raw: DataFrame, batch_id: str,
+                  tables: dict[str, "TableSpec"] | None = None,
+                  record_files: bool = False) -> str | None:
+        """Merge one batch of raw till lines; returns the attempt id, or None
+        when the batch was already committed."""
+        if self.is_committed(batch_id):
+            return None
+        attempt = new_run_id()
+        if record_files:
+            raw = raw.join(self.merged_files(), "source_file", "left_anti")
+        candidates = clean_with_origin(raw).withColumn("sale_month", F.date_format("invoice_ts", "yyyy-MM"))
+        candidates = candidates.persist()
+        try:
+            months = [r[0] for r in candidates.select("sale_month").distinct().collect()]
+            stored = self.stored_lines(months)
+            new = candidates
+            if stored is not None:
+                new = null_safe_key_join(candidates, stored.select(*LINE_KEY, "sale_month"),
+                                         LINE_KEY + ["sale_month"], "left_anti")
+            new.write.mode("error").partitionBy("sale_month").parquet(f"{self.root}/lines/attempt={attempt}")
+            added = self.spark.read.schema(new.schema).parquet(f"{self.root}/lines/attempt={attempt}")
+            for name, spec in (tables or {}).items():
+                spec.write_version(self, name, added, attempt)
+            if record_files:
+                raw.select("source_file").distinct().write.mode("error").parquet(
+                    f"{self.root}/files/attempt={attempt}")
+        finally:
+            candidates.unpersist()
+        self._commit(batch_id, attempt)
+        return attempt
+
+
+class TableSpec:
+    """A table maintained from added lines: grouped sums merged per batch."""
+
+    def __init__(self, keys: list[str], sums: dict[str, str], prepare=None):
+        self.keys = keys
+        self.sums = sums
+        self.prepare = prepare or (lambda df: df)
+
+    def delta(self, added: DataFrame) -> DataFrame:
+        prepared = self.prepare(added)
+        return prepared.groupBy(*self.keys).agg(*[F.sum(src).alias(dst) for dst, src in self.sums.items()])
+
+    def write_version(self, store: CleanStore, name: str, added: DataFrame, attempt: str) -> None:
+        current = store.table(name)
+        delta = self.delta(added)
+        merged = delta if current is None else current.unionByName(delta)
+        out = merged.groupBy(*self.keys).agg(
+            *[F.sum(dst).cast(delta.schema[dst].dataType).alias(dst) for dst in self.sums]
+        )
+        out.write.mode("error").parquet(f"{store.root}/tables/{name}/attempt={attempt}")
+
+
+class BatchOutputs:
+    """Per-batch output tables with the same commit log (for append-only results)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.store = CleanStore(spark, root)
+        self.spark = spark
+
+    def append(self, batch_id: str, frames: dict[str, DataFrame]) -> str | None:
+        if self.store.is_committed(batch_id):
+            return None
+        attempt = new_run_id()
+        for name, df in frames.items():
+            df.write.mode("error").parquet(f"{self.store.root}/outputs/{name}/attempt={attempt}")
+        self.store._commit(batch_id, attempt)
+        return attempt
+
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        df = self.store._read_partitioned(f"{self.store.root}/outputs/{name}", self.store.committed_attempts())
+        if df is None:
+            return self.spark.createDataFrame([], schema)
+        return df.select(*schema.fieldNames())
