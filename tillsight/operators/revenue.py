@@ -153,29 +153,18 @@ def kpis(sales: DataFrame) -> DataFrame:
     """Headline figures: revenue, transactions, countries, latest growth.
 
     Revenue and the distinct counts come from one aggregate over the lines;
-    growth compares the last two observed months from the monthly rollup.
-    Both sides are single rows, so they are combined with a cross join of
-    two one-row frames.
+    growth is the newest row of :func:`monthly_growth`, whose window runs
+    over one row per month.  Both sides are single rows.
     """
     totals = sales.agg(
         F.coalesce(_money_sum(), F.lit(0).cast(AMOUNT_TYPE)).alias("total_revenue"),
         F.count_distinct("invoice_no").alias("transactions"),
         F.count_distinct("country").alias("countries"),
     )
-    m = monthly_sales(sales)
-    ranked = m.withColumn("key", F.struct("year", "month"))
-    last_two = ranked.agg(F.max_by("monthly_revenue", "key").alias("last"), F.max("key").alias("last_key"))
-    before = (
-        ranked.join(F.broadcast(last_two.select("last_key")), F.col("key") < F.col("last_key"))
-        .agg(F.max_by("monthly_revenue", "key").alias("prev"))
+    growth = monthly_growth(sales).agg(
+        F.max_by("growth", F.struct("year", "month")).alias("revenue_growth")
     )
-    growth = last_two.crossJoin(before).select(
-        F.when(F.col("prev").isNull() | (F.col("prev") == 0), F.lit(None))
-        .otherwise(F.col("last").cast("double") / F.col("prev").cast("double") - 1.0)
-        .cast("double")
-        .alias("revenue_growth")
-    )
-    return totals.crossJoin(growth)
+    return totals.crossJoin(F.broadcast(growth))
 
 
 def category_sales(sales: DataFrame, catalog: DataFrame) -> DataFrame:
