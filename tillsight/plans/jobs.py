@@ -358,3 +358,15 @@ def read_summary_section(spark, data_dir, name="monthly_trend"):
     root = _report_root(spark, data_dir)
     report.publish_run(spark, raw_lines(spark, data_dir), root)
     return report.read_summary_section(spark, root, name)
+
+
+def merge_landed_lines(spark, data_dir):
+    """Merge every landed till file not merged before into the stored clean table.
+
+    The store lives in a stable folder per input, so calling this again
+    merges nothing new and returns the same table.
+    """
+    from tillsight.plans.merge import merge_landed_lines as _merge
+    from tillsight.sources.sinks import job_folder
+
+    return _merge(spark, raw_lines(spark, data_dir), job_folder(spark, "clean_store", data_dir))
