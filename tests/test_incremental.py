@@ -65,7 +65,7 @@ def test_stream_restart_and_replay(spark, scratch):
     store = CleanStore(spark, store_dir)
     expected = cleaning.clean_sales(_all_raw(spark))
     assert _sorted(store.lines()) == _sorted(expected)
-    months = store.table("monthly_revenue").select("year", "month", "monthly_revenue")
+    months = store.table("monthly_revenue", till.MONTHLY_REVENUE)
     assert _sorted(months) == _sorted(revenue.monthly_sales(expected))
     # Replaying a committed batch changes nothing.
     assert store.add_batch(_all_raw(spark), "epoch-000000000000") is None

@@ -4,9 +4,9 @@ Publication is atomic for readers on plain file storage:
 
 * every run writes into its own folder ``<report_root>/runs/<run_id>/``:
   the raw table, the clean table and one Parquet dataset per section;
-* the run is committed by writing its manifest (section names and row
-  counts) last, to ``runs/<run_id>/manifest``;
-* readers take the newest run that has a manifest.
+* the run is committed by appending its manifest rows (section names and
+  row counts) last, as one new file of ``<report_root>/manifests``;
+* readers take the newest run that has manifest rows.
 
 A run that fails midway leaves no manifest and is never read; an empty input
 publishes nothing, so the previous publication stays current.  The clean
@@ -26,7 +26,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tillsight.operators import anomalies as A
 from tillsight.operators import baskets as B
@@ -76,6 +75,16 @@ MANIFEST_SCHEMA = T.StructType(
 RESULT_SCHEMA = T.StructType([T.StructField("section", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+def _manifests(report_root: str) -> str:
+    return f"{report_root.rstrip('/')}/manifests"
+
+
+def _all_manifests(spark: SparkSession, report_root: str) -> DataFrame:
+    path = _manifests(report_root)
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("ignore").parquet(path)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+
+
 def _run_dir(report_root: str, run_id: str) -> str:
     return f"{report_root.rstrip('/')}/runs/{run_id}"
 
@@ -100,7 +109,7 @@ def publish_clean(spark: SparkSession, sales: DataFrame, report_root: str, run_i
     manifest = spark.createDataFrame(
         [(run_id, now, name, int(rows)) for name, rows in counts.items()], MANIFEST_SCHEMA
     )
-    manifest.coalesce(1).write.mode("error").parquet(f"{run_dir}/manifest")
+    manifest.coalesce(1).write.mode("append").parquet(_manifests(report_root))
     return run_id
 
 
@@ -123,11 +132,8 @@ def publish_run(spark: SparkSession, raw: DataFrame, report_root: str) -> str |
 
 def latest_run(spark: SparkSession, report_root: str) -> str | None:
     """Id of the newest committed run, or None if nothing was published."""
-    try:
-        manifests = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{report_root.rstrip('/')}/runs/*/manifest")
-        row = manifests.agg(F.max_by("run_id", F.struct("published_at", "run_id")).alias("run_id")).first()
-    except AnalysisException:
-        return None
+    manifests = _all_manifests(spark, report_root)
+    row = manifests.agg(F.max_by("run_id", F.struct("published_at", "run_id")).alias("run_id")).first()
     return row["run_id"] if row else None
 
 
@@ -135,9 +141,7 @@ def run_manifest(spark: SparkSession, report_root: str, run_id: str | None) -> D
     """(section, rows) of a run; empty for None."""
     if run_id is None:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{_run_dir(report_root, run_id)}/manifest").select(
-        "section", "rows"
-    )
+    return _all_manifests(spark, report_root).filter(F.col("run_id") == run_id).select("section", "rows")
 
 
 def refresh_sales_report(spark: SparkSession, raw: DataFrame, report_root: str) -> DataFrame:

@@ -29,10 +29,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from tillsight.operators.cleaning import clean_with_origin, null_safe_key_join
-from tillsight.schema import CLEAN_COLUMNS
+from tillsight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from tillsight.session import new_run_id
 
 COMMIT_SCHEMA = T.StructType(
@@ -43,22 +42,46 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+LINES_SCHEMA = T.StructType(
+    CLEAN_SCHEMA.fields
+    + [
+        T.StructField("raw_price", T.DoubleType()),
+        T.StructField("first_file", T.StringType()),
+        T.StructField("first_ingested_at", T.TimestampType()),
+        T.StructField("sale_month", T.StringType()),
+        T.StructField("attempt", T.StringType()),
+    ]
+)
+FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("attempt", T.StringType())])
+
 # Clean columns plus the raw price identify a stored line exactly.
 LINE_KEY = ["invoice_no", "stock_code", "description", "quantity", "invoice_ts", "raw_price", "customer_id",
             "country"]
 
 
+def with_attempt(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField("attempt", T.StringType())])
+
+
 class CleanStore:
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
         self.root = store_dir.rstrip("/")
+        self.ensure(f"{self.root}/commits", COMMIT_SCHEMA, [])
+        self.ensure(f"{self.root}/lines", LINES_SCHEMA, ["attempt", "sale_month"])
+        self.ensure(f"{self.root}/files", FILES_SCHEMA, ["attempt"])
+
+    def ensure(self, path: str, schema: T.StructType, partition_by: list[str]) -> None:
+        """Create an empty dataset at ``path`` unless one exists (no data is replaced)."""
+        empty = self.spark.createDataFrame([], schema)
+        writer = empty.write.mode("ignore")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
 
     # Commit log ---------------------------------------------------------
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
 
     def committed_attempts(self) -> list[str]:
         """Attempts of committed batches (one per batch, so a short list)."""
@@ -73,55 +96,34 @@ class CleanStore:
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
     # Reads --------------------------------------------------------------
-    def _read_partitioned(self, path: str, attempts: list[str]) -> DataFrame | None:
-        if not attempts:
-            return None
-        try:
-            df = self.spark.read.option("basePath", path).parquet(path)
-        except AnalysisException:
-            return None
+    def _read_partitioned(self, path: str, schema: T.StructType, attempts: list[str]) -> DataFrame:
+        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
         return df.filter(F.col("attempt").isin(attempts))
 
-    def stored_lines(self, months: list[str] | None = None, attempts: list[str] | None = None) -> DataFrame | None:
+    def stored_lines(self, months: list[str] | None = None, attempts: list[str] | None = None) -> DataFrame:
         attempts = self.committed_attempts() if attempts is None else attempts
-        df = self._read_partitioned(f"{self.root}/lines", attempts)
-        if df is not None and months is not None:
+        df = self._read_partitioned(f"{self.root}/lines", LINES_SCHEMA, attempts)
+        if months is not None:
             df = df.filter(F.col("sale_month").isin(months))
         return df
 
     def lines(self, extra: list[str] | None = None) -> DataFrame:
         """The committed clean lines with the clean columns (plus ``extra``)."""
-        df = self.stored_lines()
-        cols = CLEAN_COLUMNS + (extra or [])
-        if df is None:
-            from tillsight.schema import CLEAN_SCHEMA
-
-            schema = CLEAN_SCHEMA
-            for name in extra or []:
-                schema = schema.add(name, T.StringType() if name == "first_file" else T.TimestampType())
-            return self.spark.createDataFrame([], schema)
-        return df.select(*cols)
-
-    def table(self, name: str) -> DataFrame | None:
+        return self.stored_lines().select(*CLEAN_COLUMNS, *(extra or []))
+
+    def table(self, name: str, spec: "TableSpec") -> DataFrame:
         """Newest committed version of a maintained table."""
-        commits = self.commits()
         path = f"{self.root}/tables/{name}"
-        try:
-            versions = self.spark.read.option("basePath", path).parquet(path)
-        except AnalysisException:
-            return None
-        attempts = commits.select("attempt", "committed_at")
-        present = versions.select("attempt").distinct().join(attempts, "attempt")
+        self.ensure(path, with_attempt(spec.schema), ["attempt"])
+        versions = self.spark.read.schema(with_attempt(spec.schema)).option("basePath", path).parquet(path)
+        present = versions.select("attempt").distinct().join(self.commits().select("attempt", "committed_at"),
+                                                              "attempt")
         newest = present.agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("a")).first()["a"]
-        if newest is None:
-            return None
-        return versions.filter(F.col("attempt") == newest).drop("attempt")
+        return versions.filter(F.col("attempt") == F.lit(newest)).drop("attempt")
 
     def merged_files(self) -> DataFrame:
-        df = self._read_partitioned(f"{self.root}/files", self.committed_attempts())
-        if df is None:
-            return self.spark.createDataFrame([], "source_file string")
-        return df.select("source_file")
+        files = self._read_partitioned(f"{self.root}/files", FILES_SCHEMA, self.committed_attempts())
+        return files.select("source_file")
 
     # Writes -------------------------------------------------------------
     def add_batch(self, raw: DataFrame, batch_id: str,
@@ -139,10 +141,8 @@ class CleanStore:
         try:
             months = [r[0] for r in candidates.select("sale_month").distinct().collect()]
             stored = self.stored_lines(months)
-            new = candidates
-            if stored is not None:
-                new = null_safe_key_join(candidates, stored.select(*LINE_KEY, "sale_month"),
-                                         LINE_KEY + ["sale_month"], "left_anti")
+            new = null_safe_key_join(candidates, stored.select(*LINE_KEY, "sale_month"),
+                                     LINE_KEY + ["sale_month"], "left_anti")
             new.write.mode("error").partitionBy("sale_month").parquet(f"{self.root}/lines/attempt={attempt}")
             added = self.spark.read.schema(new.schema).parquet(f"{self.root}/lines/attempt={attempt}")
             for name, spec in (tables or {}).items():
@@ -159,9 +159,10 @@ class CleanStore:
 class TableSpec:
     """A table maintained from added lines: grouped sums merged per batch."""
 
-    def __init__(self, keys: list[str], sums: dict[str, str], prepare=None):
+    def __init__(self, keys: list[str], sums: dict[str, str], schema: T.StructType, prepare=None):
         self.keys = keys
         self.sums = sums
+        self.schema = schema
         self.prepare = prepare or (lambda df: df)
 
     def delta(self, added: DataFrame) -> DataFrame:
@@ -169,12 +170,11 @@ class TableSpec:
         return prepared.groupBy(*self.keys).agg(*[F.sum(src).alias(dst) for dst, src in self.sums.items()])
 
     def write_version(self, store: CleanStore, name: str, added: DataFrame, attempt: str) -> None:
-        current = store.table(name)
-        delta = self.delta(added)
-        merged = delta if current is None else current.unionByName(delta)
+        current = store.table(name, self)
+        merged = current.unionByName(self.delta(added))
         out = merged.groupBy(*self.keys).agg(
-            *[F.sum(dst).cast(delta.schema[dst].dataType).alias(dst) for dst in self.sums]
-        )
+            *[F.sum(dst).cast(self.schema[dst].dataType).alias(dst) for dst in self.sums]
+        ).select(*self.schema.fieldNames())
         out.write.mode("error").parquet(f"{store.root}/tables/{name}/attempt={attempt}")
 
 
@@ -195,7 +195,7 @@ class BatchOutputs:
         return attempt
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
-        df = self.store._read_partitioned(f"{self.store.root}/outputs/{name}", self.store.committed_attempts())
-        if df is None:
-            return self.spark.createDataFrame([], schema)
+        path = f"{self.store.root}/outputs/{name}"
+        self.store.ensure(path, with_attempt(schema), ["attempt"])
+        df = self.store._read_partitioned(path, with_attempt(schema), self.store.committed_attempts())
         return df.select(*schema.fieldNames())

@@ -14,16 +14,28 @@ no watermark: a late line updates the month of its sale whenever it lands.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.operators.quality import file_quality
 from tillsight.operators.revenue import with_month
 from tillsight.plans import report
-from tillsight.schema import FILE_QUALITY_SCHEMA, RAW_TILL_SCHEMA
+from tillsight.schema import AMOUNT_TYPE, FILE_QUALITY_SCHEMA, RAW_TILL_SCHEMA
 from tillsight.streaming.store import BatchOutputs, CleanStore, TableSpec
 
-MONTHLY_REVENUE = TableSpec(["year", "month"], {"monthly_revenue": "total_amount"}, prepare=with_month)
-PRODUCT_REVENUE = TableSpec(["description"], {"total_revenue": "total_amount", "total_quantity": "quantity"})
+MONTHLY_REVENUE = TableSpec(
+    ["year", "month"],
+    {"monthly_revenue": "total_amount"},
+    T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+                  T.StructField("monthly_revenue", AMOUNT_TYPE)]),
+    prepare=with_month,
+)
+PRODUCT_REVENUE = TableSpec(
+    ["description"],
+    {"total_revenue": "total_amount", "total_quantity": "quantity"},
+    T.StructType([T.StructField("description", T.StringType()), T.StructField("total_revenue", AMOUNT_TYPE),
+                  T.StructField("total_quantity", T.LongType())]),
+)
 
 
 
