@@ -67,3 +67,14 @@ def test_refresh_from_feed(spark, scratch):
     assert out["overall_summary"] == 1 and out["top_products"] == 1
     q = {r["response_id"]: r["reason"] for r in spark.read.parquet(scratch + "/quarantine").collect()}
     assert q == {2: "status", 3: "malformed"}
+
+
+def test_summary_packs_every_section(spark, scratch):
+    counts = _counts(report.refresh_sales_report(spark, raw_frame(spark), scratch))
+    summary = report.read_summary(spark, scratch)
+    row = summary.first()
+    assert set(summary.columns) == set(report.SECTIONS)
+    assert row["overall_summary"]["total_revenue"] is not None
+    for name, rows in counts.items():
+        if name != "overall_summary":
+            assert len(row[name]) == rows

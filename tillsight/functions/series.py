@@ -54,3 +54,12 @@ def chart_series(top_products: DataFrame, trend: DataFrame, segments: DataFrame,
     fc = series_arrays(forecast_labelled, "forecast", F.col("label"), F.col("forecast_revenue"),
                        [F.col("step")])
     return products.unionByName(months).unionByName(segs).unionByName(geo).unionByName(fc)
+
+
+def series_json(series: DataFrame) -> DataFrame:
+    """(series, labels_json, values_json): the chart arrays as JSON text for a page."""
+    return series.select(
+        "series",
+        F.to_json(F.col("labels")).alias("labels_json"),
+        F.to_json(F.col("values")).alias("values_json"),
+    )

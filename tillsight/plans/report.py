@@ -100,11 +100,35 @@ def compute_sections(spark: SparkSession, sales: DataFrame, out_dir: str, parall
     return {name: counts[name] for name in SECTIONS}
 
 
+def build_summary(sections: dict[str, DataFrame]) -> DataFrame:
+    """Pack sections into one record: one ``array<struct>`` column per section.
+
+    ``overall_summary`` becomes a struct.  Every section is a small,
+    already aggregated frame (at most a hundred rows, or one row per month or
+    country), so each is gathered with one global ``collect_list`` and the
+    one-row results are joined with cross joins of single rows.
+    """
+    summary = None
+    for name, df in sections.items():
+        if name == "overall_summary":
+            packed = df.agg(F.first(F.struct(*df.columns)).alias(name))
+        else:
+            packed = df.agg(F.collect_list(F.struct(*df.columns)).alias(name))
+        summary = packed if summary is None else summary.crossJoin(packed)
+    return summary
+
+
 def publish_clean(spark: SparkSession, sales: DataFrame, report_root: str, run_id: str | None = None) -> str:
-    """Compute every section from clean lines and commit them as one run."""
+    """Compute every section from clean lines and commit them as one run.
+
+    Besides one dataset per section, the run holds ``summary``: all sections
+    packed into one nested record (see :func:`build_summary`).
+    """
     run_id = run_id or new_run_id()
     run_dir = _run_dir(report_root, run_id)
     counts = compute_sections(spark, sales, f"{run_dir}/sections")
+    written = {name: spark.read.parquet(f"{run_dir}/sections/{name}") for name in SECTIONS}
+    build_summary(written).coalesce(1).write.mode("error").parquet(f"{run_dir}/summary")
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     manifest = spark.createDataFrame(
         [(run_id, now, name, int(rows)) for name, rows in counts.items()], MANIFEST_SCHEMA
@@ -160,6 +184,14 @@ def refresh_from_feed(spark: SparkSession, responses: DataFrame, report_root: st
     return refresh_sales_report(spark, records, report_root)
 
 
+def read_summary(spark: SparkSession, report_root: str) -> DataFrame | None:
+    """The packed one-record summary of the newest publication, or None."""
+    run_id = latest_run(spark, report_root)
+    if run_id is None:
+        return None
+    return spark.read.parquet(f"{_run_dir(report_root, run_id)}/summary")
+
+
 def read_summary_section(spark: SparkSession, report_root: str, name: str) -> DataFrame:
     """One section of the newest publication; a missing section reads as empty."""
     run_id = latest_run(spark, report_root)

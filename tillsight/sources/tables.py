@@ -30,7 +30,7 @@ def _read_declared(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def read_till_exports(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_till_exports(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
     """Landed till-export lines with the ten declared columns.
 
     CSV files are read with a header, permissive mode and the declared schema,
@@ -39,10 +39,10 @@ def read_till_exports(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     ``multiLine``).
     """
     if fmt == "csv":
-        return _read_declared(spark, path, RAW_TILL_SCHEMA, "csv", header="true", mode="PERMISSIVE",
-                              timestampFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        return _read_declared(spark, path, RAW_TILL_SCHEMA, "csv", header="true", mode="PERMISSIVE")
     if fmt == "json":
-        return _read_declared(spark, path, RAW_TILL_SCHEMA, "json", mode="PERMISSIVE")
+        return _read_declared(spark, path, RAW_TILL_SCHEMA, "json", mode="PERMISSIVE",
+                              multiLine=str(multi_line).lower())
     return _read_declared(spark, path, RAW_TILL_SCHEMA, fmt)
 
 
