@@ -478,10 +478,12 @@ SELECT *, 'api' AS channel FROM feed_clean"""
 
 INGEST_TILL_EXPORTS_SQL = "SELECT * FROM invoice_lines"
 
-REFRESH_SALES_REPORT_SQL = "WITH RECURSIVE " + ",\n".join(
-    [CLEAN_SALES_CTE, _PRODUCTS, _MONTHLY, _rfm_cte("count(*)"), _SEGMENTED, _STATS,
-     *_itemsets_ctes(_BASKETS, 0.05), "rules AS (" + _rules_body(0.1) + ")"]
-) + """
+def _report_sql(head: list[str], nonempty: str) -> str:
+    """Row counts of the eleven report sections over a ``clean_sales`` view."""
+    return "WITH RECURSIVE " + ",\n".join(
+        [*head, _PRODUCTS, _MONTHLY, _rfm_cte("count(*)"), _SEGMENTED, _STATS,
+         *_itemsets_ctes(_BASKETS, 0.05), "rules AS (" + _rules_body(0.1) + ")"]
+    ) + """
 SELECT * FROM (VALUES
   ('overall_summary', 1),
   ('top_products', least(10, (SELECT count(*) FROM products))),
@@ -498,7 +500,10 @@ SELECT * FROM (VALUES
                              AND (CAST(s.total_amount AS DOUBLE) > t.mean + 3 * t.stddev
                                   OR CAST(s.total_amount AS DOUBLE) < t.mean - 3 * t.stddev))))
 ) AS t(section, "rows")
-WHERE EXISTS (SELECT 1 FROM invoice_lines)"""
+WHERE EXISTS (SELECT 1 FROM """ + nonempty + ")"
+
+
+REFRESH_SALES_REPORT_SQL = _report_sql([CLEAN_SALES_CTE], "invoice_lines")
 
 MERGE_LANDED_LINES_SQL = f"""
 WITH firsts AS (
@@ -508,3 +513,15 @@ SELECT invoice_no, stock_code, description, quantity, {_strict_ts('invoice_date'
        first[2] AS first_file, first[1] AS first_ingested_at
 FROM firsts
 WHERE NOT {_MISSING} AND {_strict_ts('invoice_date')} IS NOT NULL"""
+
+
+_FEED_CLEAN_CTE = f"""
+clean_sales AS (
+  SELECT invoice_no, stock_code, description, quantity,
+         {_strict_ts('invoice_date')} AS invoice_ts,
+         {_PRICE} AS unit_price, customer_id, country,
+         {_AMOUNT} AS total_amount
+  FROM (SELECT DISTINCT {_FIELDS} FROM feed_records)
+  WHERE NOT {_MISSING} AND {_strict_ts('invoice_date')} IS NOT NULL)"""
+
+REFRESH_FROM_FEED_SQL = _report_sql([_FEED_CLASSIFIED, _FEED_RECORDS, _FEED_CLEAN_CTE], "feed_records")
