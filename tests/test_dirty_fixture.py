@@ -97,3 +97,12 @@ def test_short_label(spark):
     df = spark.createDataFrame([(BLANKET,), ("TEA",), (None,)], "d string")
     got = [r[0] for r in df.select(labels.short_label(F.col("d"))).collect()]
     assert got == ["EXTRA LARGE PICNIC B...", "TEA", None]
+
+
+def test_stored_clean_and_quarantine_reports(spark, scratch):
+    from tillsight.plans.ingest import store_clean_sales, store_quarantine
+
+    raw = raw_frame(spark)
+    report = store_clean_sales(raw, scratch + "/clean")
+    assert (report.kept, report.dropped) == (8, 4)
+    assert store_quarantine(raw, scratch + "/quarantine") == {"duplicate": 1, "missing": 2, "bad_date": 1}

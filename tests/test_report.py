@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import raw_frame
 from tillsight.plans import report
+from tillsight.sources.sinks import read_current
 
 
 def _counts(df):
@@ -65,7 +66,7 @@ def test_refresh_from_feed(spark, scratch):
                                             "http_status int, content_type string, body string")
     out = _counts(report.refresh_from_feed(spark, responses, scratch))
     assert out["overall_summary"] == 1 and out["top_products"] == 1
-    q = {r["response_id"]: r["reason"] for r in spark.read.parquet(scratch + "/quarantine").collect()}
+    q = {r["response_id"]: r["reason"] for r in read_current(spark, scratch + "/quarantine").collect()}
     assert q == {2: "status", 3: "malformed"}
 
 

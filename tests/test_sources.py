@@ -6,7 +6,7 @@ from tests.fixtures import DIRTY_LINES, raw_frame
 from tillsight.functions.series import chart_series, series_json
 from tillsight.schema import RAW_TILL_SCHEMA
 from tillsight.sources import tables
-from tillsight.sources.sinks import replace_table
+from tillsight.sources.sinks import read_current, replace_table
 
 
 def _rows(df):
@@ -31,12 +31,12 @@ def test_csv_round_trip_keeps_text_and_nulls_bad_values(spark, scratch):
 def test_parquet_and_json_round_trip(spark, scratch):
     raw = raw_frame(spark)
     assert replace_table(raw, scratch + "/raw") == len(DIRTY_LINES)
-    assert _rows(tables.read_till_exports(spark, scratch + "/raw")) == _rows(raw)
+    assert _rows(read_current(spark, scratch + "/raw")) == _rows(raw)
     raw.write.json(scratch + "/raw_json")
     assert _rows(tables.read_till_exports(spark, scratch + "/raw_json", fmt="json")) == _rows(raw)
     # Replacing keeps only the new rows.
     assert replace_table(raw.limit(3), scratch + "/raw") == 3
-    assert tables.read_till_exports(spark, scratch + "/raw").count() == 3
+    assert read_current(spark, scratch + "/raw").count() == 3
 
 
 def test_series_json(spark):

@@ -51,11 +51,23 @@ def with_total_amount(spark, data_dir):
 
 
 def clean_sales(spark, data_dir):
-    return clean(spark, data_dir)
+    """Replace the stored clean sales table (reporting kept and dropped) and return it."""
+    from tillsight.plans.ingest import store_clean_sales
+    from tillsight.schema import CLEAN_SCHEMA
+    from tillsight.sources.sinks import job_folder, read_current
+
+    result = store_clean_sales(raw_lines(spark, data_dir), job_folder(spark, "clean_sales", data_dir))
+    return read_current(spark, result.table, schema=CLEAN_SCHEMA)
 
 
 def quarantine_invalid_lines(spark, data_dir):
-    return C.quarantine_invalid_lines(raw_lines(spark, data_dir))
+    """Replace the quarantine table (reporting counts per reason) and return it."""
+    from tillsight.plans.ingest import store_quarantine
+    from tillsight.sources.sinks import job_folder, read_current
+
+    table = job_folder(spark, "quarantine", data_dir)
+    store_quarantine(raw_lines(spark, data_dir), table)
+    return read_current(spark, table)
 
 
 # Revenue --------------------------------------------------------------------
@@ -283,7 +295,13 @@ def late_lines(spark, data_dir):
 
 
 def reconcile_landing_manifest(spark, data_dir):
-    return Q.reconcile_landing_manifest(tables.landing_files(spark, data_dir), raw_lines(spark, data_dir))
+    """Replace the reconciliation table and return it."""
+    from tillsight.plans.ingest import store_reconciliation
+    from tillsight.sources.sinks import job_folder, read_current
+
+    table = job_folder(spark, "landing_reconciliation", data_dir)
+    store_reconciliation(tables.landing_files(spark, data_dir), raw_lines(spark, data_dir), table)
+    return read_current(spark, table)
 
 
 # Ingest (these write tables under the session's work folder) ---------------
@@ -293,8 +311,11 @@ def ingest_till_exports(spark, data_dir):
     from tillsight.plans.ingest import ingest_till_exports as _ingest
     from tillsight.sources.sinks import job_folder
 
+    from tillsight.schema import RAW_TILL_SCHEMA
+    from tillsight.sources.sinks import read_current
+
     result = _ingest(raw_lines(spark, data_dir), job_folder(spark, "raw_sales", data_dir))
-    return tables.read_till_exports(spark, result.raw_path)
+    return read_current(spark, result.raw_path, schema=RAW_TILL_SCHEMA)
 
 
 def _ingested_feed(spark, data_dir):
@@ -307,7 +328,10 @@ def _ingested_feed(spark, data_dir):
 
 def ingest_api_feed(spark, data_dir):
     """Write the raw feed records and quarantine tables; return the records."""
-    return spark.read.parquet(_ingested_feed(spark, data_dir).records_path)
+    from tillsight.schema import FEED_RECORD_SCHEMA
+    from tillsight.sources.sinks import read_current
+
+    return read_current(spark, _ingested_feed(spark, data_dir).records_path, schema=FEED_RECORD_SCHEMA)
 
 
 def feed_quarantine(spark, data_dir):
@@ -320,12 +344,12 @@ def unified_clean_sales(spark, data_dir):
     """Write the unified clean table of both channels and return it."""
     from tillsight.plans.ingest import unified_clean_sales as _unified
     from tillsight.sources import feed as feed_source
-    from tillsight.sources.sinks import job_folder, replace_table
+    from tillsight.sources.sinks import job_folder, read_current, replace_table
 
     records = feed_source.feed_records(tables.feed_responses(spark, data_dir))
     path = job_folder(spark, "unified_clean_sales", data_dir)
     replace_table(_unified(raw_lines(spark, data_dir), records), path)
-    return spark.read.parquet(path)
+    return read_current(spark, path)
 
 
 # Report refresh and publication ---------------------------------------------

@@ -148,8 +148,8 @@ def publish_run(spark: SparkSession, raw: DataFrame, report_root: str) -> str |
         return None
     run_id = new_run_id()
     run_dir = _run_dir(report_root, run_id)
-    raw_rows = replace_table(raw, f"{run_dir}/raw")
-    clean_rows = replace_table(C.clean_sales(spark.read.parquet(f"{run_dir}/raw")), f"{run_dir}/clean")
+    raw_rows = write_counted(raw, f"{run_dir}/raw")
+    clean_rows = write_counted(C.clean_sales(spark.read.parquet(f"{run_dir}/raw")), f"{run_dir}/clean")
     log.info("run %s: %d raw lines, %d clean lines", run_id, raw_rows, clean_rows)
     return publish_clean(spark, spark.read.parquet(f"{run_dir}/clean"), report_root, run_id)
 
@@ -176,8 +176,8 @@ def refresh_sales_report(spark: SparkSession, raw: DataFrame, report_root: str)
 def refresh_from_feed(spark: SparkSession, responses: DataFrame, report_root: str) -> DataFrame:
     """The refresh with API responses as raw source.
 
-    Unusable responses are written to ``<report_root>/quarantine`` first;
-    the usable records are the raw lines of the run.
+    Unusable responses replace the quarantine table ``<report_root>/quarantine``
+    first; the usable records are the raw lines of the run.
     """
     replace_table(feed_source.feed_quarantine(responses), f"{report_root.rstrip('/')}/quarantine")
     records = feed_source.feed_records(responses)

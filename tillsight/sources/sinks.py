@@ -7,14 +7,16 @@ itself, so reporting costs no second pass over the data.
 from __future__ import annotations
 
 import hashlib
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillsight.session import work_root
+from tillsight.session import new_run_id, work_root
 
 
-def write_counted(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet",
+def write_counted(df: DataFrame, path: str, mode: str = "error", fmt: str = "parquet",
                   partition_by: list[str] | None = None) -> int:
     """Write ``df`` to ``path`` and return the number of rows written."""
     obs = Observation()
@@ -26,9 +28,54 @@ def write_counted(df: DataFrame, path: str, mode: str = "overwrite", fmt: str =
     return int(obs.get.get("rows", 0))
 
 
-def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Replace the table at ``path`` completely; returns rows written."""
-    return write_counted(df, path, "overwrite", fmt)
+VERSION_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
+
+def replace_table(df: DataFrame, table_root: str, fmt: str = "parquet") -> int:
+    """Replace the table at ``table_root`` with ``df``; returns rows written.
+
+    The rows go to a new version folder ``<table_root>/data/version=<id>``
+    and the version is committed by appending one row to
+    ``<table_root>/commits`` afterwards.  Readers (:func:`read_current`) take
+    the newest committed version, so they see the old table or the new one,
+    never a mix, and a failed write is never read.  Older versions are left
+    in place for a retention job to remove.
+    """
+    spark = df.sparkSession
+    version = new_run_id()
+    rows = write_counted(df, f"{table_root.rstrip('/')}/data/version={version}", "error", fmt)
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    commit = spark.createDataFrame([(version, now, rows)], VERSION_SCHEMA)
+    commit.coalesce(1).write.mode("append").parquet(f"{table_root.rstrip('/')}/commits")
+    return rows
+
+
+def current_version(spark: SparkSession, table_root: str) -> str | None:
+    path = f"{table_root.rstrip('/')}/commits"
+    spark.createDataFrame([], VERSION_SCHEMA).write.mode("ignore").parquet(path)
+    row = spark.read.schema(VERSION_SCHEMA).parquet(path).agg(
+        F.max_by("version", F.struct("committed_at", "version")).alias("v")
+    ).first()
+    return row["v"]
+
+
+def read_current(spark: SparkSession, table_root: str, fmt: str = "parquet", schema=None) -> DataFrame:
+    """The newest committed version of a table written by :func:`replace_table`."""
+    version = current_version(spark, table_root)
+    if version is None:
+        if schema is None:
+            raise ValueError(f"no committed version of the table at {table_root}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(f"{table_root.rstrip('/')}/data/version={version}")
 
 
 def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
