@@ -60,15 +60,23 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
     return raw.filter(~incomplete_condition())
 
 
-def strict_ts(text: Column, fmt: str = INVOICE_DATE_FORMAT) -> Column:
-    """Parse ``text`` strictly with ``fmt`` as UTC wall time; null if it fails.
+# Exact layout of a sale time: yyyy-MM-dd HH:mm, nothing before or after.
+_STRICT_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+
 
-    A fixed ``+0000`` offset is appended to the text and to the pattern, so
-    the result does not depend on the session time zone, and any extra
-    character (seconds, a 'T', surrounding spaces) breaks the parse.
-    Impossible calendar days (February 30) are rejected by the parser.
+def strict_ts(text: Column, fmt: str = INVOICE_DATE_FORMAT) -> Column:
+    """Parse ``text`` strictly as ``yyyy-MM-dd HH:mm`` UTC wall time; null if it fails.
+
+    The layout is checked with a regular expression (so seconds, a 'T',
+    surrounding spaces or other layouts fail), then the text is cast with an
+    explicit ``Z`` zone, which makes the result independent of the session
+    time zone and rejects impossible values (February 30, hour 24, minute
+    60).  The cast uses Spark's built-in timestamp parser, much cheaper than
+    a pattern formatter.  Another ``fmt`` falls back to the formatter.
     """
-    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z"))
+    if fmt != INVOICE_DATE_FORMAT:
+        return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(fmt + " Z"))
+    return F.when(text.rlike(_STRICT_LAYOUT), F.concat(text, F.lit(":00Z")).try_cast("timestamp"))
 
 
 def parse_invoice_ts(raw: DataFrame, fmt: str = INVOICE_DATE_FORMAT) -> DataFrame:
