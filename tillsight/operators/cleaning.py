@@ -178,12 +178,12 @@ def quarantine_invalid_lines(raw: DataFrame) -> DataFrame:
     """
     rows = sale_fields(raw).withColumn("__row", F.monotonically_increasing_id())
     kept = rows.groupBy(*SALE_FIELDS).agg(F.min("__row").alias("__kept"))
-    verdict = (
+    rejection = (
         F.when(incomplete_condition(), F.lit("missing"))
         .when(strict_ts(F.col("invoice_date")).isNull(), F.lit("bad_date"))
     )
     joined = null_safe_key_join(rows, kept, SALE_FIELDS)
-    reason = F.when(F.col("__row") == F.col("__kept"), verdict).otherwise(F.lit("duplicate"))
+    reason = F.when(F.col("__row") == F.col("__kept"), rejection).otherwise(F.lit("duplicate"))
     return (
         joined.select(*SALE_FIELDS, reason.alias("reason"))
         .filter(F.col("reason").isNotNull())

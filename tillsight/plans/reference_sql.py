@@ -58,10 +58,10 @@ CLEAN_SALES_SQL = _with_clean("SELECT * FROM clean_sales")
 QUARANTINE_INVALID_LINES_SQL = f"""
 WITH g AS (SELECT {_FIELDS}, count(*) AS n FROM invoice_lines GROUP BY ALL),
 v AS (SELECT *, CASE WHEN {_MISSING} THEN 'missing'
-                     WHEN {_strict_ts('invoice_date')} IS NULL THEN 'bad_date' END AS verdict FROM g)
+                     WHEN {_strict_ts('invoice_date')} IS NULL THEN 'bad_date' END AS rejection FROM g)
 SELECT {_FIELDS}, 'duplicate' AS reason FROM (SELECT *, unnest(range(n - 1)) AS k FROM v)
 UNION ALL
-SELECT {_FIELDS}, verdict AS reason FROM v WHERE verdict IS NOT NULL"""
+SELECT {_FIELDS}, rejection AS reason FROM v WHERE rejection IS NOT NULL"""
 
 PRODUCT_SALES_SQL = _with_clean("""
 SELECT description, CAST(sum(total_amount) AS DECIMAL(38,3)) AS total_revenue,
