@@ -49,3 +49,18 @@ def test_series_json(spark):
            for r in series_json(chart_series(products, empty, segs, countries, fc)).collect()}
     assert got["products"] == ('["MUG","TEA"]', "[4.0,2.5]")
     assert got["months"] == ("[]", "[]")
+
+
+def test_summary_write_and_section_read(spark, scratch):
+    from tillsight.operators.cleaning import clean_sales
+    from tillsight.plans.report import SECTIONS, build_summary
+    from tillsight.sources import io
+
+    sales = clean_sales(raw_frame(spark))
+    summary = build_summary({name: fn(sales) for name, fn in SECTIONS.items()})
+    assert io.write_summary(summary, scratch + "/summary") == 1
+    assert io.read_section(spark, scratch + "/summary", "monthly_trend").count() == 4
+    assert io.read_section(spark, scratch + "/summary", "overall_summary").first()["total_revenue"] is not None
+    assert io.read_section(spark, scratch + "/summary", "nothing").count() == 0
+    assert io.write_raw(raw_frame(spark), scratch + "/raw") == len(DIRTY_LINES)
+    assert io.read_raw(spark, scratch + "/raw").count() == len(DIRTY_LINES)
