@@ -109,3 +109,12 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     assert sum(r["monthly_revenue"] for r in revenue.monthly_sales(sales).collect()) == total
     seg = customers.segment_counts(customers.segment_customers(customers.rfm(sales)))
     assert sum(r["customers"] for r in seg.collect()) == sales.select("customer_id").distinct().count()
+
+
+def test_iso_week_boundary(spark):
+    sales = cleaning.clean_sales(raw_frame(spark, lines=[
+        ("1", "A", "X", 1, "2021-01-01 10:00", 2.0, 5, "C"),
+        ("2", "A", "X", 1, "2021-01-04 10:00", 3.0, 5, "C")]))
+    got = {(r["iso_year"], r["iso_week"]): (str(r["week_start"]), r["revenue"])
+           for r in revenue.weekly_sales(sales).collect()}
+    assert got == {(2020, 53): ("2020-12-28", Decimal("2")), (2021, 1): ("2021-01-04", Decimal("3"))}

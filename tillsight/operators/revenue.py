@@ -201,3 +201,24 @@ def unknown_stock_codes(sales: DataFrame, catalog: DataFrame) -> DataFrame:
             F.max("invoice_ts").alias("last_ts"),
         )
     )
+
+
+def weekly_sales(sales: DataFrame) -> DataFrame:
+    """Revenue and lines per ISO week (weeks start on Monday).
+
+    iso_year is the year the week's Thursday falls in, so the first days of
+    January can belong to the last week of the year before.
+    """
+    week_start = F.to_date(F.date_trunc("week", "invoice_ts"))
+    return (
+        sales.withColumn("week_start", week_start)
+        .groupBy("week_start")
+        .agg(_money_sum().alias("revenue"), F.count(F.lit(1)).alias("lines"))
+        .select(
+            F.year(F.date_add("week_start", 3)).alias("iso_year"),
+            F.weekofyear("week_start").alias("iso_week"),
+            "week_start",
+            "revenue",
+            "lines",
+        )
+    )

@@ -394,3 +394,12 @@ def merge_landed_lines(spark, data_dir):
     from tillsight.sources.sinks import job_folder
 
     return _merge(spark, raw_lines(spark, data_dir), job_folder(spark, "clean_store", data_dir))
+
+
+def weekly_sales(spark, data_dir):
+    return R.weekly_sales(clean(spark, data_dir))
+
+
+def segment_basket_value(spark, data_dir):
+    sales = clean(spark, data_dir)
+    return K.segment_basket_value(sales, K.segment_customers(K.rfm(sales)))

@@ -525,3 +525,17 @@ clean_sales AS (
   WHERE NOT {_MISSING} AND {_strict_ts('invoice_date')} IS NOT NULL)"""
 
 REFRESH_FROM_FEED_SQL = _report_sql([_FEED_CLASSIFIED, _FEED_RECORDS, _FEED_CLEAN_CTE], "feed_records")
+
+WEEKLY_SALES_SQL = _with_clean("""
+SELECT CAST(isoyear(week_start) AS INTEGER) AS iso_year, CAST(week(week_start) AS INTEGER) AS iso_week,
+       week_start, CAST(sum(total_amount) AS DECIMAL(38,3)) AS revenue, count(*) AS lines
+FROM (SELECT *, CAST(date_trunc('week', invoice_ts) AS DATE) AS week_start FROM clean_sales)
+GROUP BY week_start""")
+
+SEGMENT_BASKET_VALUE_SQL = _with_clean("""
+SELECT s.segment, count(*) AS invoices, avg(CAST(i.value AS DOUBLE)) AS mean_invoice_value,
+       avg(CAST(i.lines AS DOUBLE)) AS mean_lines
+FROM (SELECT customer_id, invoice_no, sum(total_amount) AS value, count(*) AS lines
+      FROM clean_sales GROUP BY customer_id, invoice_no) i
+JOIN segmented s USING (customer_id)
+GROUP BY s.segment""", _rfm_cte("count(*)"), _SEGMENTED)
