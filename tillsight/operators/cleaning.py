@@ -148,9 +148,16 @@ def clean_with_origin(raw: DataFrame) -> DataFrame:
     )
 
 
-def null_safe_key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with null equal to null; the right side's key columns are dropped."""
+def null_safe_key_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
+                       broadcast_right: bool = False) -> DataFrame:
+    """Join on ``keys`` with null equal to null; the right side's key columns are dropped.
+
+    ``broadcast_right`` hints a broadcast of the right side; callers set it
+    only after checking that side's size.
+    """
     renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    if broadcast_right:
+        renamed = F.broadcast(renamed)
     cond = None
     for k in keys:
         term = left[k].eqNullSafe(renamed[f"__r_{k}"])
