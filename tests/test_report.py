@@ -37,8 +37,8 @@ def test_failed_run_is_never_read(spark, scratch, monkeypatch):
     report.refresh_sales_report(spark, raw_frame(spark), scratch)
     before = report.latest_run(spark, scratch)
 
-    def broken(sales):
-        return sales.select(F.raise_error(F.lit("section failed")).alias("x"))
+    def broken(inputs):
+        return inputs.sales.select(F.raise_error(F.lit("section failed")).alias("x"))
 
     monkeypatch.setitem(report.SECTIONS, "anomalies", broken)
     with pytest.raises(Exception):
@@ -79,3 +79,26 @@ def test_summary_packs_every_section(spark, scratch):
     for name, rows in counts.items():
         if name != "overall_summary":
             assert len(row[name]) == rows
+
+
+def test_sections_equal_their_queries(spark, scratch, data_root):
+    from tillsight.operators import customers, ranking, revenue
+    from tillsight.plans import jobs
+
+    d = data_root + "/sf0.001"
+    report.refresh_sales_report(spark, jobs.raw_lines(spark, d), scratch)
+    sales = jobs.clean(spark, d)
+
+    def rows(df):
+        return sorted(repr(tuple(r)) for r in df.collect())
+
+    def section(name):
+        return report.read_summary_section(spark, scratch, name)
+
+    assert rows(section("overall_summary")) == rows(revenue.total_revenue(sales))
+    assert rows(section("monthly_trend")) == rows(revenue.monthly_sales(sales))
+    assert rows(section("geo_distribution")) == rows(revenue.revenue_by_country(sales))
+    assert rows(section("top_products")) == rows(ranking.top_products(revenue.product_sales(sales)))
+    assert rows(section("customer_frequency")) == rows(ranking.top_customers(revenue.customer_frequency(sales)))
+    assert rows(section("customer_segments")) == rows(
+        customers.segment_counts(customers.segment_customers(customers.rfm(sales))))

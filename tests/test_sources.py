@@ -53,11 +53,11 @@ def test_series_json(spark):
 
 def test_summary_write_and_section_read(spark, scratch):
     from tillsight.operators.cleaning import clean_sales
-    from tillsight.plans.report import SECTIONS, build_summary
+    from tillsight.plans.report import SECTIONS, ReportInputs, build_summary
     from tillsight.sources import io
 
-    sales = clean_sales(raw_frame(spark))
-    summary = build_summary({name: fn(sales) for name, fn in SECTIONS.items()})
+    inputs = ReportInputs.from_sales(clean_sales(raw_frame(spark)))
+    summary = build_summary({name: fn(inputs) for name, fn in SECTIONS.items()})
     assert io.write_summary(summary, scratch + "/summary") == 1
     assert io.read_section(spark, scratch + "/summary", "monthly_trend").count() == 4
     assert io.read_section(spark, scratch + "/summary", "overall_summary").first()["total_revenue"] is not None

@@ -34,6 +34,7 @@ from tillsight.operators import customers as K
 from tillsight.operators import forecast as FC
 from tillsight.operators import ranking as RK
 from tillsight.operators import revenue as R
+from tillsight.schema import AMOUNT_TYPE
 from tillsight.session import new_run_id
 from tillsight.sources import feed as feed_source
 from tillsight.sources.sinks import replace_table, write_counted
@@ -41,27 +42,65 @@ from tillsight.sources.sinks import replace_table, write_counted
 log = logging.getLogger(__name__)
 
 
-def _market_basket(sales: DataFrame) -> DataFrame:
-    return RK.top_rules(B.association_rules(B.baskets(sales)))
+class ReportInputs:
+    """What the sections are computed from.
+
+    ``sales`` are the clean lines.  Three small rollups are written once per
+    run and read back, so most sections read a few thousand aggregated rows
+    instead of scanning the clean table again: ``products`` (product_sales),
+    ``customers`` (rfm) and ``country_months`` (revenue and lines per country
+    and month, from which monthly, country and total revenue follow exactly).
+    """
+
+    def __init__(self, sales: DataFrame, products: DataFrame, customers: DataFrame, country_months: DataFrame):
+        self.sales = sales
+        self.products = products
+        self.customers = customers
+        self.country_months = country_months
+
+    @classmethod
+    def from_sales(cls, sales: DataFrame) -> "ReportInputs":
+        """Inputs computed directly from the lines (no rollups stored)."""
+        return cls(sales, R.product_sales(sales), K.rfm(sales), R.country_monthly_sales(sales))
+
+    def monthly(self) -> DataFrame:
+        return self.country_months.groupBy("year", "month").agg(
+            F.sum("revenue").cast(AMOUNT_TYPE).alias("monthly_revenue")
+        )
+
+
+def _overall(i: ReportInputs) -> DataFrame:
+    return i.country_months.agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast(AMOUNT_TYPE).alias("total_revenue")
+    )
 
 
-def _forecast(sales: DataFrame) -> DataFrame:
-    return FC.forecast_revenue(FC.fit_trend(FC.monthly_time_index(R.monthly_sales(sales))))
+def _geo(i: ReportInputs) -> DataFrame:
+    return i.country_months.groupBy("country").agg(F.sum("revenue").cast(AMOUNT_TYPE).alias("revenue"))
 
 
-# Report sections, in publication order, each computed from clean sales.
-SECTIONS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "overall_summary": R.total_revenue,
-    "top_products": lambda s: RK.top_products(R.product_sales(s)),
-    "all_products": lambda s: RK.product_listing(R.product_sales(s)),
-    "monthly_trend": R.monthly_sales,
-    "customer_frequency": lambda s: RK.top_customers(R.customer_frequency(s)),
-    "rfm_analysis": lambda s: RK.rfm_listing(K.rfm(s)),
-    "customer_segments": lambda s: K.segment_counts(K.segment_customers(K.rfm(s))),
-    "geo_distribution": R.revenue_by_country,
-    "market_basket": _market_basket,
+def _top_customers(i: ReportInputs) -> DataFrame:
+    # rfm's frequency counts lines, the same count as customer_frequency.
+    return RK.top_customers(i.customers.select("customer_id", F.col("frequency").alias("purchase_count")))
+
+
+def _forecast(i: ReportInputs) -> DataFrame:
+    return FC.forecast_revenue(FC.fit_trend(FC.monthly_time_index(i.monthly())))
+
+
+# Report sections, in publication order.
+SECTIONS: dict[str, Callable[[ReportInputs], DataFrame]] = {
+    "overall_summary": _overall,
+    "top_products": lambda i: RK.top_products(i.products),
+    "all_products": lambda i: RK.product_listing(i.products),
+    "monthly_trend": lambda i: i.monthly(),
+    "customer_frequency": _top_customers,
+    "rfm_analysis": lambda i: RK.rfm_listing(i.customers),
+    "customer_segments": lambda i: K.segment_counts(K.segment_customers(i.customers)),
+    "geo_distribution": _geo,
+    "market_basket": lambda i: RK.top_rules(B.association_rules(B.baskets(i.sales))),
     "forecast": _forecast,
-    "anomalies": lambda s: RK.anomaly_listing(A.anomalies(s)),
+    "anomalies": lambda i: RK.anomaly_listing(A.anomalies(i.sales)),
 }
 
 MANIFEST_SCHEMA = T.StructType(
@@ -90,10 +129,28 @@ def _run_dir(report_root: str, run_id: str) -> str:
 
 
 def compute_sections(spark: SparkSession, sales: DataFrame, out_dir: str, parallelism: int = 4) -> dict[str, int]:
-    """Write every section under ``out_dir``; returns rows per section."""
+    """Write the rollups to ``<out_dir>/../base`` and every section under ``out_dir``.
+
+    Returns rows per section.  Rollups and sections are independent Spark
+    jobs submitted from a few threads at once.
+    """
+    base = out_dir.rstrip("/").rsplit("/", 1)[0] + "/base"
+    rollups = {
+        "products": R.product_sales(sales),
+        "customers": K.rfm(sales),
+        "country_months": R.country_monthly_sales(sales),
+    }
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        list(pool.map(lambda kv: kv[1].write.mode("error").parquet(f"{base}/{kv[0]}"), rollups.items()))
+    inputs = ReportInputs(
+        sales,
+        spark.read.schema(rollups["products"].schema).parquet(f"{base}/products"),
+        spark.read.schema(rollups["customers"].schema).parquet(f"{base}/customers"),
+        spark.read.schema(rollups["country_months"].schema).parquet(f"{base}/country_months"),
+    )
 
     def one(name: str) -> tuple[str, int]:
-        return name, write_counted(SECTIONS[name](sales), f"{out_dir}/{name}")
+        return name, write_counted(SECTIONS[name](inputs), f"{out_dir}/{name}")
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         counts = dict(pool.map(one, SECTIONS))
