@@ -24,3 +24,15 @@ def test_no_python_udfs_in_report_queries(spark, data_root):
     for fn in (jobs.rfm, jobs.kpis, jobs.anomalies, jobs.chart_series, jobs.quarantine_invalid_lines):
         plan = _plan(fn(spark, d))
         assert "EvalPython" not in plan
+
+
+def test_store_reads_only_committed_attempts_and_touched_months(spark, scratch):
+    from tests.fixtures import raw_frame
+    from tillsight.streaming.store import CleanStore
+
+    store = CleanStore(spark, scratch + "/store")
+    store.add_batch(raw_frame(spark), "b1")
+    plan = _plan(store.stored_lines(months=["2022-01"]))
+    assert "PartitionFilters" in plan
+    scan = [line for line in plan.split("\n") if "PartitionFilters" in line][0]
+    assert "attempt" in scan and "sale_month" in scan

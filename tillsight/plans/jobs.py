@@ -21,7 +21,11 @@ from tillsight.operators import quality as Q
 from tillsight.operators import ranking as RK
 from tillsight.operators import revenue as R
 from tillsight.operators import sketches as S
+from tillsight.plans import ingest, merge, report
+from tillsight.schema import CLEAN_SCHEMA, FEED_RECORD_SCHEMA, RAW_TILL_SCHEMA
+from tillsight.sources import feed as feed_source
 from tillsight.sources import tables
+from tillsight.sources.sinks import job_folder, read_current, replace_table
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,21 +56,14 @@ def with_total_amount(spark, data_dir):
 
 def clean_sales(spark, data_dir):
     """Replace the stored clean sales table (reporting kept and dropped) and return it."""
-    from tillsight.plans.ingest import store_clean_sales
-    from tillsight.schema import CLEAN_SCHEMA
-    from tillsight.sources.sinks import job_folder, read_current
-
-    result = store_clean_sales(raw_lines(spark, data_dir), job_folder(spark, "clean_sales", data_dir))
+    result = ingest.store_clean_sales(raw_lines(spark, data_dir), job_folder(spark, "clean_sales", data_dir))
     return read_current(spark, result.table, schema=CLEAN_SCHEMA)
 
 
 def quarantine_invalid_lines(spark, data_dir):
     """Replace the quarantine table (reporting counts per reason) and return it."""
-    from tillsight.plans.ingest import store_quarantine
-    from tillsight.sources.sinks import job_folder, read_current
-
     table = job_folder(spark, "quarantine", data_dir)
-    store_quarantine(raw_lines(spark, data_dir), table)
+    ingest.store_quarantine(raw_lines(spark, data_dir), table)
     return read_current(spark, table)
 
 
@@ -296,11 +293,8 @@ def late_lines(spark, data_dir):
 
 def reconcile_landing_manifest(spark, data_dir):
     """Replace the reconciliation table and return it."""
-    from tillsight.plans.ingest import store_reconciliation
-    from tillsight.sources.sinks import job_folder, read_current
-
     table = job_folder(spark, "landing_reconciliation", data_dir)
-    store_reconciliation(tables.landing_files(spark, data_dir), raw_lines(spark, data_dir), table)
+    ingest.store_reconciliation(tables.landing_files(spark, data_dir), raw_lines(spark, data_dir), table)
     return read_current(spark, table)
 
 
@@ -308,77 +302,51 @@ def reconcile_landing_manifest(spark, data_dir):
 
 def ingest_till_exports(spark, data_dir):
     """Replace the raw sales table with the landed lines and return it."""
-    from tillsight.plans.ingest import ingest_till_exports as _ingest
-    from tillsight.sources.sinks import job_folder
-
-    from tillsight.schema import RAW_TILL_SCHEMA
-    from tillsight.sources.sinks import read_current
-
-    result = _ingest(raw_lines(spark, data_dir), job_folder(spark, "raw_sales", data_dir))
+    result = ingest.ingest_till_exports(raw_lines(spark, data_dir), job_folder(spark, "raw_sales", data_dir))
     return read_current(spark, result.raw_path, schema=RAW_TILL_SCHEMA)
 
 
 def _ingested_feed(spark, data_dir):
-    from tillsight.plans.ingest import ingest_api_feed as _ingest
-    from tillsight.sources.sinks import job_folder
-
     base = job_folder(spark, "feed", data_dir)
-    return _ingest(tables.feed_responses(spark, data_dir), f"{base}/records", f"{base}/quarantine")
+    return ingest.ingest_api_feed(tables.feed_responses(spark, data_dir), f"{base}/records", f"{base}/quarantine")
 
 
 def ingest_api_feed(spark, data_dir):
     """Write the raw feed records and quarantine tables; return the records."""
-    from tillsight.schema import FEED_RECORD_SCHEMA
-    from tillsight.sources.sinks import read_current
-
     return read_current(spark, _ingested_feed(spark, data_dir).records_path, schema=FEED_RECORD_SCHEMA)
 
 
 def feed_quarantine(spark, data_dir):
-    from tillsight.sources import feed as feed_source
-
     return feed_source.feed_quarantine(tables.feed_responses(spark, data_dir))
 
 
 def unified_clean_sales(spark, data_dir):
     """Write the unified clean table of both channels and return it."""
-    from tillsight.plans.ingest import unified_clean_sales as _unified
-    from tillsight.sources import feed as feed_source
-    from tillsight.sources.sinks import job_folder, read_current, replace_table
-
     records = feed_source.feed_records(tables.feed_responses(spark, data_dir))
     path = job_folder(spark, "unified_clean_sales", data_dir)
-    replace_table(_unified(raw_lines(spark, data_dir), records), path)
+    replace_table(ingest.unified_clean_sales(raw_lines(spark, data_dir), records), path)
     return read_current(spark, path)
 
 
 # Report refresh and publication ---------------------------------------------
 
 def _report_root(spark, data_dir, name="sales_report"):
-    from tillsight.sources.sinks import job_folder
-
     return job_folder(spark, name, data_dir)
 
 
 def refresh_sales_report(spark, data_dir):
     """Refresh and publish the report from the landed till lines."""
-    from tillsight.plans import report
-
     return report.refresh_sales_report(spark, raw_lines(spark, data_dir), _report_root(spark, data_dir))
 
 
 def refresh_from_feed(spark, data_dir):
     """Refresh and publish the report from the sales API responses."""
-    from tillsight.plans import report
-
     return report.refresh_from_feed(spark, tables.feed_responses(spark, data_dir),
                                     _report_root(spark, data_dir, "feed_report"))
 
 
 def read_summary_section(spark, data_dir, name="monthly_trend"):
     """Refresh the report, then read one section of the newest publication."""
-    from tillsight.plans import report
-
     root = _report_root(spark, data_dir)
     report.publish_run(spark, raw_lines(spark, data_dir), root)
     return report.read_summary_section(spark, root, name)
@@ -390,10 +358,8 @@ def merge_landed_lines(spark, data_dir):
     The store lives in a stable folder per input, so calling this again
     merges nothing new and returns the same table.
     """
-    from tillsight.plans.merge import merge_landed_lines as _merge
-    from tillsight.sources.sinks import job_folder
 
-    return _merge(spark, raw_lines(spark, data_dir), job_folder(spark, "clean_store", data_dir))
+    return merge.merge_landed_lines(spark, raw_lines(spark, data_dir), job_folder(spark, "clean_store", data_dir))
 
 
 def weekly_sales(spark, data_dir):
