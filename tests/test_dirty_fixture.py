@@ -106,3 +106,13 @@ def test_stored_clean_and_quarantine_reports(spark, scratch):
     report = store_clean_sales(raw, scratch + "/clean")
     assert (report.kept, report.dropped) == (8, 4)
     assert store_quarantine(raw, scratch + "/quarantine") == {"duplicate": 1, "missing": 2, "bad_date": 1}
+
+
+def test_catalog_price_drift(spark, sales):
+    # Catalog rows made up for the test; B2 is listed far below its till price.
+    catalog = spark.createDataFrame(
+        [("A1", "TEA", "kitchen", 5.0, None, True), ("B2", "MUG", "kitchen", 4.0, None, True),
+         ("C3", BLANKET, "garden", 40.0, None, True), ("POSTAGE", "POSTAGE", "service", None, None, True)],
+        "stock_code string, description string, category string, list_price double, launched_on date, active boolean")
+    got = {r["stock_code"]: (r["lines"], r["drift_lines"]) for r in revenue.catalog_price_drift(sales, catalog).collect()}
+    assert got == {"A1": (2, 0), "B2": (2, 2), "C3": (1, 0)}

@@ -222,3 +222,31 @@ def weekly_sales(sales: DataFrame) -> DataFrame:
             "lines",
         )
     )
+
+
+def catalog_price_drift(sales: DataFrame, catalog: DataFrame, tolerance: float = 0.5) -> DataFrame:
+    """Per catalog product: sale lines and how many were priced far from list.
+
+    Only sales (quantity > 0 and a positive price) of codes whose catalog row
+    has a positive list_price count.  A line drifts when its unit price
+    differs from the list price by more than ``tolerance`` times the list
+    price.  The catalog is joined on the exact stock code without a broadcast
+    hint (the planner broadcasts it by measured size).
+    """
+    listed = (
+        catalog.filter(F.col("list_price") > 0)
+        .select("stock_code", "list_price")
+        .dropDuplicates(["stock_code"])
+    )
+    priced = sales.filter((F.col("quantity") > 0) & (F.col("unit_price") > 0)).join(listed, "stock_code")
+    price = F.col("unit_price").cast("double")
+    drift = F.abs(price - F.col("list_price")) > F.lit(tolerance) * F.col("list_price")
+    return (
+        priced.groupBy("stock_code", "list_price")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.avg(price).alias("mean_price"),
+            F.sum(F.when(drift, 1).otherwise(0)).cast("long").alias("drift_lines"),
+        )
+        .withColumn("drift_share", F.col("drift_lines") / F.col("lines"))
+    )

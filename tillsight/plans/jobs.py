@@ -369,3 +369,8 @@ def weekly_sales(spark, data_dir):
 def segment_basket_value(spark, data_dir):
     sales = clean(spark, data_dir)
     return K.segment_basket_value(sales, K.segment_customers(K.rfm(sales)))
+
+
+def catalog_price_drift(spark, data_dir):
+    """Catalog products whose sale prices stray from the list price."""
+    return R.catalog_price_drift(clean(spark, data_dir), tables.stock_catalog(spark, data_dir))

@@ -539,3 +539,13 @@ FROM (SELECT customer_id, invoice_no, sum(total_amount) AS value, count(*) AS li
       FROM clean_sales GROUP BY customer_id, invoice_no) i
 JOIN segmented s USING (customer_id)
 GROUP BY s.segment""", _rfm_cte("count(*)"), _SEGMENTED)
+
+CATALOG_PRICE_DRIFT_SQL = _with_clean("""
+SELECT s.stock_code, c.list_price, count(*) AS lines, avg(CAST(s.unit_price AS DOUBLE)) AS mean_price,
+       CAST(sum(CASE WHEN abs(CAST(s.unit_price AS DOUBLE) - c.list_price) > 0.5 * c.list_price THEN 1 ELSE 0 END)
+            AS BIGINT) AS drift_lines,
+       sum(CASE WHEN abs(CAST(s.unit_price AS DOUBLE) - c.list_price) > 0.5 * c.list_price THEN 1 ELSE 0 END)
+         / count(*) AS drift_share
+FROM clean_sales s JOIN stock_catalog c ON c.stock_code = s.stock_code
+WHERE s.quantity > 0 AND s.unit_price > 0 AND c.list_price > 0
+GROUP BY s.stock_code, c.list_price""")
