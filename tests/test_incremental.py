@@ -80,3 +80,52 @@ def test_file_quality_stream(spark, scratch):
     till.start_file_quality(spark, landing, scratch + "/out", scratch + "/ckpt", DRAIN).awaitTermination()
     got = till.file_quality_table(spark, scratch + "/out")
     assert _sorted(got) == _sorted(quality_by_file(_all_raw(spark)))
+
+
+def test_refresh_on_arrival_resumes(spark, scratch):
+    from tillsight.plans import report
+
+    landing, ckpt = scratch + "/landing", scratch + "/ckpt"
+    store_dir, report_root = scratch + "/store", scratch + "/report"
+    _land(spark, landing, FILES[:1])
+    till.start_refresh_on_arrival(spark, landing, store_dir, report_root, ckpt, DRAIN).awaitTermination()
+    first = report.latest_run(spark, report_root)
+    _land(spark, landing, FILES[1:])
+    till.start_refresh_on_arrival(spark, landing, store_dir, report_root, ckpt, DRAIN).awaitTermination()
+    assert report.latest_run(spark, report_root) != first
+    got = {r["section"]: r["rows"] for r in report.run_manifest(spark, report_root,
+                                                                 report.latest_run(spark, report_root)).collect()}
+    expected_root = scratch + "/batch_report"
+    expected = {r["section"]: r["rows"] for r in report.refresh_sales_report(spark, _all_raw(spark),
+                                                                              expected_root).collect()}
+    assert got == expected
+    monthly = sorted(map(repr, report.read_summary_section(spark, report_root, "monthly_trend").collect()))
+    assert monthly == sorted(map(repr, revenue.monthly_sales(cleaning.clean_sales(_all_raw(spark))).collect()))
+
+
+def test_feed_stream_resumes(spark, scratch):
+    from tillsight.sources.feed import feed_quarantine, feed_records
+    from tillsight.streaming import feed as feed_stream
+
+    # Responses made up for the test: one usable page, one error page, one cut-off body.
+    rows = [
+        (1, "/v2/sales?page=1", datetime(2023, 1, 2, 10), 200, "application/json",
+         '[{"InvoiceNo":"5","StockCode":"A","Description":"CR\\u00c8ME","Quantity":2,'
+         '"InvoiceDate":"2023-01-02 10:00","UnitPrice":"1.50","CustomerID":7,"Country":"X"}]'),
+        (2, "/v2/sales?page=2", datetime(2023, 1, 3, 10), 502, "text/html", "<html>upstream error</html>"),
+        (3, "/v2/sales?page=3", datetime(2023, 1, 4, 10), 200, "application/json", '[{"InvoiceNo":6,'),
+    ]
+    schema = ("response_id long, endpoint string, fetched_at timestamp, http_status int, content_type string, "
+              "body string")
+    landing, out, ckpt = scratch + "/landing", scratch + "/out", scratch + "/ckpt"
+    for i, row in enumerate(rows):
+        folder = f"{landing}/r{i}"
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(folder)
+        for f in os.listdir(folder):
+            os.utime(os.path.join(folder, f), (row[2].timestamp(), row[2].timestamp()))
+        feed_stream.start_feed_records(spark, landing, out, ckpt, DRAIN).awaitTermination()
+    everything = spark.createDataFrame(rows, schema)
+    assert _sorted(feed_stream.records_table(spark, out)) == _sorted(feed_records(everything))
+    assert _sorted(feed_stream.quarantine_table(spark, out)) == _sorted(feed_quarantine(everything))
+    record = feed_stream.records_table(spark, out).first()
+    assert (record["description"], record["quantity"], record["unit_price"]) == ("CRÈME", 2, 1.5)
