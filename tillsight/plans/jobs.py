@@ -206,7 +206,9 @@ def forecast_revenue(spark, data_dir):
 
 
 def trend_with_forecast(spark, data_dir):
-    return FC.trend_with_forecast(monthly_time_index(spark, data_dir), forecast_revenue(spark, data_dir))
+    """Actual months and forecast steps from one plan of the monthly rollup."""
+    indexed = monthly_time_index(spark, data_dir)
+    return FC.trend_with_forecast(indexed, FC.forecast_revenue(FC.fit_trend(indexed)))
 
 
 def country_forecast(spark, data_dir):
@@ -232,12 +234,19 @@ def forecast_labels(spark, data_dir):
 
 
 def chart_series(spark, data_dir):
+    """The five chart series, derived from one plan of the clean lines.
+
+    Products, customers and country-months are rolled up once from the same
+    clean lines (as the report refresh does), and every series comes from
+    those rollups.
+    """
+    inputs = report.ReportInputs.from_sales(clean(spark, data_dir))
     return _chart_series(
-        top_products(spark, data_dir),
-        monthly_trend(spark, data_dir),
-        segment_counts(spark, data_dir),
-        revenue_by_country(spark, data_dir),
-        forecast_labels(spark, data_dir),
+        RK.top_products(inputs.products),
+        L.monthly_trend(inputs.monthly()),
+        K.segment_counts(K.segment_customers(inputs.customers)),
+        report.SECTIONS["geo_distribution"](inputs),
+        L.forecast_labels(report.SECTIONS["forecast"](inputs)),
     )
 
 
