@@ -36,3 +36,25 @@ def test_store_reads_only_committed_attempts_and_touched_months(spark, scratch):
     assert "PartitionFilters" in plan
     scan = [line for line in plan.split("\n") if "PartitionFilters" in line][0]
     assert "attempt" in scan and "sale_month" in scan
+
+
+WRITING_JOBS = {"clean_sales", "quarantine_invalid_lines", "reconcile_landing_manifest", "ingest_till_exports",
+                "ingest_api_feed", "unified_clean_sales", "refresh_sales_report", "refresh_from_feed",
+                "read_summary_section", "merge_landed_lines"}
+
+
+def test_no_query_plan_runs_python(spark, data_root):
+    import inspect
+
+    d = data_root + "/sf0.001"
+    checked = 0
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        params = list(inspect.signature(fn).parameters)
+        if name.startswith("_") or fn.__module__ != jobs.__name__ or params[:2] != ["spark", "data_dir"]:
+            continue
+        if name in WRITING_JOBS or name in ("raw_lines", "clean"):
+            continue
+        plan = _plan(fn(spark, d))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+        checked += 1
+    assert checked >= 55
