@@ -37,9 +37,14 @@ MIN_ENTROPY = 3.5
 Span = tuple[int, int, str]
 
 
+def _assigns(text: str) -> bool:
+    """Whether a text has a sign that every assignment and address needs; most texts are spared the search."""
+    return "=" in text or ":" in text
+
+
 def strong_spans(text: str) -> list[Span]:
     """``(start, end, kind)`` of what is a secret by its form, by start and kind."""
-    found = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+    found = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8] if _assigns(text) else []
     found += [(*m.span(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
     return _ordered(found)
@@ -58,8 +63,8 @@ def looks_random(word: str) -> bool:
 
 def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     """Weak spans outside ``strong`` ones that complement another part within ``SCOPE`` characters."""
-    weak = [(*m.span(), kind) for kind, form in WEAK.items() for m in form.finditer(text)
-            if kind != "random" or looks_random(m[0])]
+    weak = [(*m.span(), kind) for kind, form in WEAK.items() if kind == "random" or _assigns(text)
+            for m in form.finditer(text) if kind != "random" or looks_random(m[0])]
     if not weak:
         return []
     covered = sorted(strong)

@@ -18,7 +18,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"\w+")
+from tillsight.llm.words import WordNumbers
+
+MARKS = re.compile(r"\W+")
 SEED_WORDS = 3
 # One seed is taken from so many neighbouring n-grams of an item.
 STRETCH = 3
@@ -29,6 +31,11 @@ MIN_SCORE = 0.5
 BLOCK_CHARS = 8_000_000
 
 
+def plain(word: str) -> str:
+    """A word as it is compared: lower case, letters and digits only."""
+    return MARKS.sub("", word).lower()
+
+
 @dataclass
 class Index:
     """A block of items as word numbers, and its seed n-grams with the places they come from."""
@@ -39,9 +46,10 @@ class Index:
     grams: np.ndarray
     places: list[list[tuple[int, int]]]
 
-    def encode(self, text: str | None) -> np.ndarray:
-        get = self.vocabulary.get
-        return np.array([get(w, -1) for w in WORD.findall((text or "").lower())], np.int64)
+    def numbers(self) -> WordNumbers:
+        """Numbers of a text's words: -1 for words of no item, -2 for marks that are no word."""
+        vocabulary = self.vocabulary
+        return WordNumbers(lambda word: vocabulary.get(key, -1) if (key := plain(word)) else -2)
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``words`` where an indexed n-gram starts, and its number."""
@@ -53,6 +61,11 @@ class Index:
         return found, at[found]
 
 
+def encode(text: str | None, numbers: WordNumbers) -> np.ndarray:
+    words = numbers.of(text)
+    return words[words > -2]
+
+
 def _grams(words: np.ndarray, base: int) -> np.ndarray:
     """A number for each n-gram; negative where a word is not in the vocabulary."""
     count = max(0, len(words) - SEED_WORDS + 1)
@@ -65,7 +78,7 @@ def _grams(words: np.ndarray, base: int) -> np.ndarray:
 
 def build_index(rows: list[tuple]) -> Index:
     """Indexes every n-gram of the ``(item_id, text)`` rows."""
-    split = [(i, WORD.findall((t or "").lower())) for i, t in rows]
+    split = [(i, [w for w in map(plain, (t or "").split()) if w]) for i, t in rows]
     vocabulary = {w: n for n, w in enumerate(sorted({w for _, words in split for w in words}))}
     items = [np.array([vocabulary[w] for w in words], np.int64) for _, words in split]
     places: dict[int, list[tuple[int, int]]] = {}
@@ -79,10 +92,10 @@ def build_index(rows: list[tuple]) -> Index:
 def rare_seeds(docs: DataFrame, index: Index) -> Index:
     """The index reduced to seeds, by counting in how many documents each n-gram occurs."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(len(index.grams), np.int64)
+        total, numbers = np.zeros(len(index.grams), np.int64), index.numbers()
         for batch in batches:
             for text in batch["text"]:
-                total[np.unique(index.hits(index.encode(text))[1])] += 1
+                total[np.unique(index.hits(encode(text, numbers))[1])] += 1
         used = np.flatnonzero(total)
         yield pd.DataFrame({"gram": used, "n": total[used]})
 
@@ -124,9 +137,8 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return float(best) / (MATCH * len(item)), int(j), int(last)
 
 
-def leaks(text: str | None, seeds: Index, min_score: float) -> list[tuple[int, float, int, int]]:
-    """``(item, score, first word, last word)`` of the best passage per leaked item of one text."""
-    words = seeds.encode(text)
+def leaks(words: np.ndarray, seeds: Index, min_score: float) -> list[tuple[int, float, int, int]]:
+    """``(item, score, first word, last word)`` of the best passage per item that leaked into a text."""
     windows: dict[int, list[list[int]]] = {}
     for at, gram in zip(*(x.tolist() for x in seeds.hits(words))):
         for item, offset in seeds.places[gram]:
@@ -174,12 +186,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
 
 def _reporter(seeds: Index, min_score: float):
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers = seeds.numbers()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                if found := leaks(text, seeds, min_score):
-                    # Positions in the text itself: lower case may have another length.
-                    spans = [m.span() for m in WORD.finditer(text)]
+                if found := leaks(encode(text, numbers), seeds, min_score):
+                    spans = [m.span() for m in re.finditer(r"\S+", text) if plain(m[0])]
                     rows += [(None if pd.isna(doc_id) else int(doc_id), seeds.ids[item], score, spans[first][0], spans[last][1])
                              for item, score, first, last in found]
             yield pd.DataFrame(rows, columns=["doc_id", "item_id", "score", "start", "end"], dtype=object)
@@ -196,7 +208,9 @@ def without_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCOR
 
 def _clean(seeds: Index, min_score: float):
     @F.pandas_udf("boolean")
-    def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([not leaks(t, seeds, min_score) for t in texts], dtype="bool")
+    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        numbers = seeds.numbers()
+        for texts in batches:
+            yield pd.Series([not leaks(encode(t, numbers), seeds, min_score) for t in texts], dtype="bool")
 
     return clean

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import credential_links, decontamination, licenses, quality_rules, resampling, sentencepiece_scan, sharding, simhash
+from tillsight.llm import (credential_links, decontamination, licenses, personal_data, quality_rules, resampling,
+                           sentencepiece_scan, sharding, simhash, toxicity)
 from tillsight.llm.storage import read_table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -59,7 +60,7 @@ def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents drawn by importance resampling towards those labelled good."""
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where("quality = 1")
-    return resampling.resample(docs, good).select("doc_id", "log_weight")
+    return resampling.resampled_ids(docs, good)
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +71,24 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, exactly or edited."""
     return decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5))
+    labels = read_table(spark, data_dir, "labels").where(fold != 0)
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), labels)
+    return scored.select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the certain spans, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    kinds = F.col("certain.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    order = F.array(*map(F.lit, personal_data.KINDS))
+    ranked = F.transform(F.concat("certain", "added"), lambda s: F.struct(
+        F.array_position(order, s["kind"]).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    return found.select("doc_id", *counts, F.sha2(personal_data.as_text(F.col("certain")), 256).alias("base_sha256"),
+                        personal_data.as_text(F.array_sort(ranked)).alias("spans"))

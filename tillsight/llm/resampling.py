@@ -19,33 +19,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.storage import stored
+from tillsight.llm.words import WordNumbers
 
 BUCKETS = 1 << 14
 # The target model is counted on so many of the known good documents.
 MAX_TARGET_DOCS = 50_000
 # Share of the raw model in the target model.  It bounds what one unseen word costs.
 RAW_SHARE = 0.1
-TOKEN = re.compile(r"\w+|[^\w\s]+")
-CACHED_WORDS = 200_000
+LETTERS, SIGNS = re.compile(r"\w+"), re.compile(r"\W+")
 SELECT_BINS = 4096
 
 
-class _Hashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        self[word] = value = zlib.crc32(word.encode())
-        return value
+def word_hashes() -> WordNumbers:
+    """Per word the hash of its letters and digits, and in the low 16 bits that of its other signs."""
+    def number(word: str) -> int:
+        letters, signs = SIGNS.sub("", word), LETTERS.sub("", word)
+        return (zlib.crc32(letters.encode()) if letters else 0) << 16 | (zlib.crc32(signs.encode()) & 0xFFFF if signs else 0)
 
+    return WordNumbers(number)
 
-_hash_of = _Hashes()
 
-
-def features(text: str | None) -> np.ndarray:
+def features(text: str | None, hashes: WordNumbers) -> np.ndarray:
     """Buckets of all words, signs and pairs of neighbours of a text, repeats included."""
-    one = np.array([_hash_of[w] for w in TOKEN.findall(text or "")], np.uint64)
-    two = (one[:-1] * np.uint64(0x9E3779B97F4A7C15) + one[1:] * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(40)
-    return (np.concatenate([one, two]) % np.uint64(BUCKETS)).astype(np.int64)
+    both = hashes.of(text)
+    one = np.stack([both >> 16, both & 0xFFFF], axis=1).ravel()
+    one = one[one > 0]
+    two = (one[:-1] * 0x9E3779B1 + one[1:] * 0x85EBCA6B) >> 24
+    return np.concatenate([one, two]) & (BUCKETS - 1)
 
 
 def log_ratios(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
@@ -59,13 +59,12 @@ def log_ratios(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     good = np.sort(np.array([r[0] for r in chosen.collect()], np.int64))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, BUCKETS), np.int64)
+        totals, hashes = np.zeros((2, BUCKETS), np.int64), word_hashes()
         for batch in batches:
-            for text, known in zip(batch["text"], batch["doc_id"].isin(good)):
-                found = np.bincount(features(text), minlength=BUCKETS)
-                totals[0] += found
-                if known:
-                    totals[1] += found
+            for known, texts in batch["text"].groupby(batch["doc_id"].isin(good)):
+                for text in texts:
+                    totals[int(known)] += np.bincount(features(text, hashes), minlength=BUCKETS)
+        totals[0] += totals[1]
         used = np.flatnonzero(totals[0])
         yield pd.DataFrame({"bucket": used, "raw": totals[0][used], "target": totals[1][used]})
 
@@ -85,8 +84,9 @@ def with_weight(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     """Adds ``log_weight`` and ``draw``, the weight with Gumbel noise that depends on the ``doc_id`` alone."""
     @F.pandas_udf("double")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hashes = word_hashes()
         for texts in batches:
-            yield pd.Series([float(ratios[features(t)].sum()) for t in texts], dtype="float64")
+            yield pd.Series([float(ratios[features(t, hashes)].sum()) for t in texts], dtype="float64")
 
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("gumbel")), 11) + F.lit(0.5)) / F.lit(2.0**53)
     weighed = docs.withColumn("log_weight", weigh("text"))
@@ -113,8 +113,21 @@ def kth_largest(values: DataFrame, column: str, k: int) -> float:
             k -= n
 
 
+def _drawn(docs: DataFrame, ratios: np.ndarray, k: int | None) -> tuple[DataFrame, float]:
+    """Stored ids and weights of all rows, and the limit from which a row's ``draw`` is among the k largest."""
+    weighed = with_weight(docs.select("doc_id", "text"), ratios).select("doc_id", "log_weight", "draw")
+    weighed = stored(weighed, "weights")
+    return weighed, kth_largest(weighed, "draw", weighed.where("log_weight >= 0").count() if k is None else k)
+
+
+def resampled_ids(docs: DataFrame, target_ids: DataFrame, k: int | None = None) -> DataFrame:
+    """``doc_id`` and ``log_weight`` of the rows that :func:`resample` keeps."""
+    weighed, limit = _drawn(docs, log_ratios(docs, target_ids), k)
+    return weighed.where(F.col("draw") >= limit).select("doc_id", "log_weight")
+
+
 def resample(docs: DataFrame, target_ids: DataFrame, k: int | None = None) -> DataFrame:
-    """The ``k`` sampled rows of ``docs``, all columns, plus ``log_weight``.
+    """The ``k`` sampled rows of ``docs`` (``doc_id``, ``text``), all columns.
 
     Without ``k`` as many are drawn as are likelier under the target model than
     under the raw one.  Rows whose noisy weights tie at the limit all stay.
@@ -122,8 +135,7 @@ def resample(docs: DataFrame, target_ids: DataFrame, k: int | None = None) -> Da
     document is known, all weights are zero and everything stays.
     """
     ratios = log_ratios(docs, target_ids)
-    drawn = stored(with_weight(docs.select("doc_id", "text"), ratios).select("log_weight", "draw"), "weights")
-    wanted = drawn.where("log_weight >= 0").count() if k is None else k
-    limit = kth_largest(drawn, "draw", wanted)
+    _, limit = _drawn(docs, ratios, k)
+    # Weighing again costs less than a shuffle of the texts to their weights.
     whole = with_weight(docs.select(F.struct("*").alias("doc"), "doc_id", "text"), ratios)
-    return whole.where(F.col("draw") >= limit).select("doc.*", "log_weight")
+    return whole.where(F.col("draw") >= limit).select("doc.*")
