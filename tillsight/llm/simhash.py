@@ -25,8 +25,9 @@ SEED = 42
 HASH_BLOCK = 1 << 16
 # A subtree with more fingerprints than this is split over several tasks.
 SUBTREE_ROWS = 1 << 14
-# Subtrees grow with very large inputs, so that this many describe any corpus.
-MOST_SUBTREES = 1 << 14
+# Any corpus is dealt over at least about so many subtrees, to keep all cores busy, and at most so
+# many, as they are listed on every task.
+LEAST_SUBTREES, MOST_SUBTREES = 64, 1 << 14
 # Node pairs that one step of the walk holds, and comparisons made directly.
 WALK_BLOCK = 1 << 14
 LEAF_PAIRS = 64
@@ -70,7 +71,7 @@ def subtrees(fps: DataFrame) -> np.ndarray:
     is too large.
     """
     total = fps.count()
-    most = max(SUBTREE_ROWS, total // MOST_SUBTREES)
+    most = max(min(SUBTREE_ROWS, -(-total // LEAST_SUBTREES)), total // MOST_SUBTREES)
     found: list[int] = [0]
 
     def cut(counts: dict[int, int], depth: int, prefix: int, level: int) -> Iterator[int]:
