@@ -34,7 +34,8 @@ PROPOSED = {
 }
 CONTEXT_CHARS = 30
 CONTEXT = "phone|tel|call|mobile|fax|contact|mail|card|visa|credit|account|address|server|host"
-FEATURES = ["mail", "digits", "chars", "plus", "parts", "dots", "dashes", "spaces", "brackets", "context"]
+# A leading plus does not count: it alone would give away what is certain.
+FEATURES = ["mail", "digits", "chars", "parts", "dots", "dashes", "spaces", "brackets", "context"]
 # The trees learn from the proposals in about this many documents.
 SAMPLE_DOCS = 20_000
 MIN_PROBABILITY = 0.9
@@ -70,11 +71,12 @@ def proposals(text: Column) -> Column:
     """Everything that resembles personal data, with its features and whether it is certain by itself."""
     def described(found: Column, mail: int) -> Column:
         def one(s: Column) -> Column:
-            body = s["found"]
+            whole = s["found"]
+            body = F.ltrim(whole, F.lit("+"))
             before = F.lower(F.substring(text, F.greatest(F.lit(1), s["start"] - CONTEXT_CHARS + 1).cast("int"),
                                          F.least(F.lit(CONTEXT_CHARS), s["start"]).cast("int")))
-            certain = reduce(or_, [body.rlike(f"^{FORMS[k]}$") & is_certain(k, body) for k in KINDS])
-            counts = {"digits": "0-9", "plus": "+", "dots": ".", "dashes": r"\-", "spaces": r"\x20", "brackets": r"()\[\]"}
+            certain = reduce(or_, [whole.rlike(f"^{FORMS[k]}$") & is_certain(k, whole) for k in KINDS])
+            counts = {"digits": "0-9", "dots": ".", "dashes": r"\-", "spaces": r"\x20", "brackets": r"()\[\]"}
             values = {k: F.length(F.regexp_replace(body, f"[^{chars}]+", "")) for k, chars in counts.items()}
             values |= {"mail": F.lit(mail), "chars": F.length(body), "context": before.rlike(CONTEXT).cast("int"),
                        "parts": F.size(F.split(body, "[^A-Za-z0-9]+"))}

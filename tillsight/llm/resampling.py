@@ -26,6 +26,8 @@ BUCKETS = 1 << 14
 MAX_TARGET_DOCS = 50_000
 # Share of the raw model in the target model.  It bounds what one unseen word costs.
 RAW_SHARE = 0.1
+# Every bucket starts with so many occurrences that favour neither model, so that rare words weigh little.
+PRIOR = 20.0
 LETTERS, SIGNS = re.compile(r"\w+"), re.compile(r"\W+")
 SELECT_BINS = 4096
 
@@ -70,14 +72,13 @@ def log_ratios(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
 
     counted = docs.select("doc_id", "text").mapInPandas(count, "bucket long, raw long, target long")
     rows = counted.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect()  # one row per bucket at most
-    raw, target = np.ones(BUCKETS), np.zeros(BUCKETS)
+    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for bucket, a, b in rows:
-        raw[bucket] += a
-        target[bucket] = b
-    raw /= raw.sum()
+        raw[bucket], target[bucket] = a, b
     if not target.any():
         return np.zeros(BUCKETS)
-    return np.log(RAW_SHARE + (1 - RAW_SHARE) * target / target.sum() / raw)
+    share = target.sum() / raw.sum()
+    return np.log(RAW_SHARE + (1 - RAW_SHARE) * (target / share + PRIOR) / (raw + PRIOR))
 
 
 def with_weight(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
