@@ -22,6 +22,10 @@ BODIES = [
     (10, 200, '[{"InvoiceNo":1}, 5]'),
     (11, 200, '[{"InvoiceNo":1},'),
     (12, 429, None),
+    (13, 200, '[{"InvoiceNo":1}] trailing'),
+    (14, 200, '[{"InvoiceNo":1}][{"InvoiceNo":2}]'),
+    (15, 200, '[{"InvoiceNo":1}]]'),
+    (16, 200, '[{"InvoiceNo":1}]}'),
 ]
 
 
@@ -33,7 +37,8 @@ def _responses(spark):
 def test_rejection_reasons(spark):
     got = {r["response_id"]: r["reason"] for r in feed_quarantine(_responses(spark)).collect()}
     assert got == {3: "empty", 4: "empty", 5: "status", 6: "malformed", 7: "malformed", 8: "malformed",
-                   9: "malformed", 10: "malformed", 11: "malformed", 12: "status"}
+                   9: "malformed", 10: "malformed", 11: "malformed", 12: "status",
+                   13: "malformed", 14: "malformed", 15: "malformed", 16: "malformed"}
 
 
 def test_records_and_coercion(spark):
@@ -46,3 +51,11 @@ def test_records_and_coercion(spark):
     assert (second["invoice_no"], second["quantity"], second["unit_price"], second["customer_id"]) == \
         ("700000001", None, 4.5, 12)
     assert second["stock_code"] is None and second["invoice_date"] is None
+
+
+def test_numbers_written_in_other_ways(spark):
+    body = ('[{"Quantity":6.0,"CustomerID":17850.0,"UnitPrice":"3.5d"},{"Quantity":"-2","CustomerID":"1e3","UnitPrice":"NaN"},'
+            '{"Quantity":2.5,"CustomerID":"x1","UnitPrice":7}]')
+    responses = spark.createDataFrame([(1, "/v2/sales", None, 200, "application/json", body)], SCHEMA)
+    rows = feed_records(responses).orderBy("record_index").collect()
+    assert [(r["quantity"], r["customer_id"], r["unit_price"]) for r in rows] == [(6, 17850, None), (-2, 1000, None), (None, None, 7.0)]

@@ -23,7 +23,7 @@ from tillsight.streaming import till
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tillsight")
-    parser.add_argument("--master", default=None, help="Spark master (default: from spark-submit or local[*])")
+    parser.add_argument("--master", default=None, help="Spark master (default: that of spark-submit, or all local cores)")
     sub = parser.add_subparsers(dest="command", required=True)
     r = sub.add_parser("refresh")
     r.add_argument("--tables")
@@ -43,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--name", required=True)
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master or "local[*]") if args.master or not _submitted() else _active()
+    spark = build_session(args.master)
     if args.command == "refresh":
         raw = (tables.read_till_exports(spark, args.till, fmt=args.format) if args.till
                else tables.invoice_lines(spark, args.tables))
@@ -59,17 +59,5 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
-def _submitted() -> bool:
-    from pyspark import SparkContext
-
-    return SparkContext._active_spark_context is not None
-
-
-def _active():
-    from pyspark.sql import SparkSession
-
-    return SparkSession.builder.getOrCreate()
-
-
 if __name__ == "__main__":
     sys.exit(main())

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions.calendar import utc_date
 from tillsight.schema import AMOUNT_TYPE
 
 
@@ -37,7 +38,8 @@ def product_sales_by_stock_code(sales: DataFrame) -> DataFrame:
 
 
 def with_month(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("year", F.year("invoice_ts")).withColumn("month", F.month("invoice_ts"))
+    day = utc_date(F.col("invoice_ts"))
+    return sales.withColumn("year", F.year(day)).withColumn("month", F.month(day))
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
@@ -209,7 +211,7 @@ def weekly_sales(sales: DataFrame) -> DataFrame:
     iso_year is the year the week's Thursday falls in, so the first days of
     January can belong to the last week of the year before.
     """
-    week_start = F.to_date(F.date_trunc("week", "invoice_ts"))
+    week_start = F.to_date(F.date_trunc("week", utc_date(F.col("invoice_ts"))))
     return (
         sales.withColumn("week_start", week_start)
         .groupBy("week_start")

@@ -34,11 +34,20 @@ RECORD_KEYS = {
 }
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_RECORDS_TYPE = "array<map<string,string>>"
+# Text that counts as a number: no unit, no NaN.
+_NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _parsed_body() -> Column:
-    return F.from_json(F.col("body"), _RECORDS_TYPE, _STRICT_JSON)
+    """The body's records, or null unless the body is one JSON array and nothing else.
+
+    The parser stops after the first complete value.  Inside an outer array
+    whatever follows the value shows up, save for further closing brackets;
+    these show up inside an outer object.
+    """
+    outer = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<array<map<string,string>>>", _STRICT_JSON)
+    closed = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit("}")), "map<string,string>", _STRICT_JSON)
+    return F.when((F.size(outer) == 1) & closed.isNotNull(), F.get(outer, F.lit(0)))
 
 
 def rejection_reason() -> Column:
@@ -68,6 +77,16 @@ def _invoice_number(text: Column) -> Column:
     )
 
 
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(_NUMBER), text).try_cast("double")
+
+
+def _whole_number(text: Column) -> Column:
+    """A whole number, also when written with a zero fraction; null for anything else."""
+    as_decimal = F.when(text.rlike(_NUMBER), F.trim(text)).try_cast("decimal(38,6)")
+    return F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast("bigint"))
+
+
 def feed_records(responses: DataFrame) -> DataFrame:
     """One raw sales record per array element of every usable response."""
     usable = responses.select("response_id", "http_status", "body", _parsed_body().alias("records")).filter(
@@ -81,10 +100,10 @@ def feed_records(responses: DataFrame) -> DataFrame:
         _invoice_number(field["invoice_no"]).alias("invoice_no"),
         field["stock_code"].alias("stock_code"),
         field["description"].alias("description"),
-        field["quantity"].try_cast("bigint").alias("quantity"),
+        _whole_number(field["quantity"]).alias("quantity"),
         field["invoice_date"].alias("invoice_date"),
-        field["unit_price"].try_cast("double").alias("unit_price"),
-        field["customer_id"].try_cast("bigint").alias("customer_id"),
+        _number(field["unit_price"]).alias("unit_price"),
+        _whole_number(field["customer_id"]).alias("customer_id"),
         field["country"].alias("country"),
     )
 

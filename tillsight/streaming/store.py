@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillsight.functions.calendar import utc_date
 from tillsight.operators.cleaning import clean_with_origin, null_safe_key_join
 from tillsight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from tillsight.session import new_run_id
@@ -54,11 +55,6 @@ LINES_SCHEMA = T.StructType(
 )
 FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("attempt", T.StringType())])
 
-# Batches of at most this many candidate lines are broadcast to find their
-# stored copies, so the stored months stream through a hash semi-join
-# without being shuffled.  Larger batches use a shuffled anti-join.
-BROADCAST_BATCH_LINES = 1_000_000
-
 # Clean columns plus the raw price identify a stored line exactly.
 LINE_KEY = ["invoice_no", "stock_code", "description", "quantity", "invoice_ts", "raw_price", "customer_id",
             "country"]
@@ -141,19 +137,14 @@ class CleanStore:
         attempt = new_run_id()
         if record_files:
             raw = raw.join(self.merged_files(), "source_file", "left_anti")
-        candidates = clean_with_origin(raw).withColumn("sale_month", F.date_format("invoice_ts", "yyyy-MM"))
+        candidates = clean_with_origin(raw).withColumn("sale_month", F.date_format(utc_date(F.col("invoice_ts")), "yyyy-MM"))
         candidates = candidates.persist()
         try:
             per_month = candidates.groupBy("sale_month").count().collect()
             months = [r["sale_month"] for r in per_month]
             stored = self.stored_lines(months).select(*LINE_KEY, "sale_month")
             keys = LINE_KEY + ["sale_month"]
-            if sum(r["count"] for r in per_month) <= BROADCAST_BATCH_LINES:
-                already = null_safe_key_join(stored, candidates.select(*keys), keys, "left_semi",
-                                             broadcast_right=True)
-                new = null_safe_key_join(candidates, already, keys, "left_anti")
-            else:
-                new = null_safe_key_join(candidates, stored, keys, "left_anti")
+            new = null_safe_key_join(candidates, stored, keys, "left_anti")
             new.write.mode("error").partitionBy("sale_month").parquet(f"{self.root}/lines/attempt={attempt}")
             added = self.spark.read.schema(new.schema).parquet(f"{self.root}/lines/attempt={attempt}")
             for name, spec in (tables or {}).items():
