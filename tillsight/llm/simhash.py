@@ -27,7 +27,7 @@ HASH_BLOCK = 1 << 16
 SUBTREE_ROWS = 1 << 14
 # Any corpus is dealt over at least about so many subtrees, to keep all cores busy, and at most so
 # many, as they are listed on every task.
-LEAST_SUBTREES, MOST_SUBTREES = 64, 1 << 14
+LEAST_SUBTREES, MOST_SUBTREES = 16, 1 << 14
 # Node pairs that one step of the walk holds, and comparisons made directly.
 WALK_BLOCK = 1 << 14
 LEAF_PAIRS = 64
