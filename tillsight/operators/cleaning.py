@@ -161,6 +161,10 @@ def null_safe_key_join(left: DataFrame, right: DataFrame, keys: list[str], how:
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
+# Copies of one line that a single task writes out at most in one piece.
+COPIES_PER_PIECE = 10_000
+
+
 def quarantine_invalid_lines(raw: DataFrame) -> DataFrame:
     """Every raw line cleaning rejects, with the first rule it breaks.
 
@@ -169,22 +173,20 @@ def quarantine_invalid_lines(raw: DataFrame) -> DataFrame:
     otherwise.  The output row count plus the clean row count equals the input
     row count.
 
-    Each raw row gets a row id; the kept copy of a line is the one with the
-    smallest id, found with a hash aggregate whose partial step combines
-    copies before the shuffle.  Rows are then joined back to their line's kept
-    id.  A line repeated in a large share of all rows is one skewed join key,
-    which adaptive execution splits across tasks (the other side has one row
-    per line), so no task has to hold a whole group.
+    Copies are counted per line and the counts written out as rows again.  The
+    counts of a very common line are cut into pieces, dealt over all tasks
+    before they are written out, so no task has to write the whole group.
     """
-    rows = sale_fields(raw).withColumn("__row", F.monotonically_increasing_id())
-    kept = rows.groupBy(*SALE_FIELDS).agg(F.min("__row").alias("__kept"))
     rejection = (
         F.when(incomplete_condition(), F.lit("missing"))
         .when(strict_ts(F.col("invoice_date")).isNull(), F.lit("bad_date"))
     )
-    joined = null_safe_key_join(rows, kept, SALE_FIELDS)
-    reason = F.when(F.col("__row") == F.col("__kept"), rejection).otherwise(F.lit("duplicate"))
-    return (
-        joined.select(*SALE_FIELDS, reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
-    )
+    counted = raw.groupBy(*SALE_FIELDS).agg((F.count(F.lit(1)) - 1).alias("repeats")).withColumn("rejection", rejection)
+    rejected = counted.filter((F.col("repeats") > 0) | F.col("rejection").isNotNull())
+    last_piece = F.floor(F.greatest(F.col("repeats") - 1, F.lit(0)) / COPIES_PER_PIECE)
+    pieces = rejected.withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
+    tasks = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.least(F.lit(COPIES_PER_PIECE), F.col("repeats") - F.col("piece") * COPIES_PER_PIECE).cast("int")
+    kept = F.when((F.col("piece") == 0) & F.col("rejection").isNotNull(), F.array("rejection"))
+    reasons = F.concat(F.array_repeat(F.lit("duplicate"), copies), F.coalesce(kept, F.array().cast("array<string>")))
+    return pieces.repartition(tasks, *SALE_FIELDS, "piece").select(*SALE_FIELDS, F.explode(reasons).alias("reason"))

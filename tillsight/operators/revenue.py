@@ -252,3 +252,37 @@ def catalog_price_drift(sales: DataFrame, catalog: DataFrame, tolerance: float =
         )
         .withColumn("drift_share", F.col("drift_lines") / F.col("lines"))
     )
+
+
+def split_product_revenue(sales: DataFrame) -> DataFrame:
+    """Lines and revenue per description of the stock codes sold under two or more of them.
+
+    One row per code and description; null descriptions of a code are one row
+    but do not make it a code with several.
+    """
+    pairs = sales.groupBy("stock_code", "description").agg(
+        F.count(F.lit(1)).alias("lines"), _money_sum().alias("revenue"))
+    several = pairs.groupBy("stock_code").agg(F.count("description").alias("n")).filter("n >= 2")
+    return pairs.join(several, "stock_code", "left_semi")
+
+
+def late_line_impact(sales: DataFrame, grace_days: int = 7) -> DataFrame:
+    """Per month, the revenue of lines that arrived after the month was published.
+
+    ``sales`` are clean lines with ``first_ingested_at``, when the first copy
+    of the line landed.  A month is published ``grace_days`` after its end.
+    """
+    next_month = F.add_months(F.trunc(utc_date(F.col("invoice_ts")), "month"), 1)
+    published_at = (F.unix_date(next_month).cast("long") + grace_days) * 86_400_000_000
+    late = F.unix_micros("first_ingested_at") > published_at
+    nothing = F.lit(0).cast(AMOUNT_TYPE)
+    return (
+        with_month(sales.withColumn("late", late))
+        .groupBy("year", "month")
+        .agg(
+            F.coalesce(F.sum(F.when(~F.col("late"), F.col("total_amount"))).cast(AMOUNT_TYPE), nothing).alias("published_revenue"),
+            F.coalesce(F.sum(F.when(F.col("late"), F.col("total_amount"))).cast(AMOUNT_TYPE), nothing).alias("late_revenue"),
+            F.count_if("late").alias("late_lines"),
+            _money_sum().alias("monthly_revenue"),
+        )
+    )

@@ -17,6 +17,7 @@ from tillsight.operators import baskets as B
 from tillsight.operators import cleaning as C
 from tillsight.operators import customers as K
 from tillsight.operators import forecast as FC
+from tillsight.operators import loyalty as LY
 from tillsight.operators import quality as Q
 from tillsight.operators import ranking as RK
 from tillsight.operators import revenue as R
@@ -188,7 +189,10 @@ def anomaly_listing(spark, data_dir):
 
 
 def outliers_by_country(spark, data_dir):
-    return A.outliers_by_country(clean(spark, data_dir))
+    """Store the statistics of each country, then find the lines beyond them."""
+    sales, table = clean(spark, data_dir), job_folder(spark, "country_stats", data_dir)
+    replace_table(A.country_stats(sales), table)
+    return A.outliers_by_country(sales, read_current(spark, table))
 
 
 # Trend and forecast ---------------------------------------------------------
@@ -383,3 +387,34 @@ def segment_basket_value(spark, data_dir):
 def catalog_price_drift(spark, data_dir):
     """Catalog products whose sale prices stray from the list price."""
     return R.catalog_price_drift(clean(spark, data_dir), tables.stock_catalog(spark, data_dir))
+
+
+def split_product_revenue(spark, data_dir):
+    return R.split_product_revenue(clean(spark, data_dir))
+
+
+def late_line_impact(spark, data_dir):
+    return R.late_line_impact(C.clean_with_origin(raw_lines(spark, data_dir)))
+
+
+def forecast_backtest(spark, data_dir):
+    return FC.forecast_backtest(monthly_time_index(spark, data_dir))
+
+
+def cohort_retention(spark, data_dir):
+    return LY.cohort_retention(clean(spark, data_dir))
+
+
+def segment_transitions(spark, data_dir):
+    return LY.segment_transitions(clean(spark, data_dir))
+
+
+def match_returns(spark, data_dir):
+    return LY.match_returns(clean(spark, data_dir))
+
+
+def cross_sell_offers(spark, data_dir):
+    """Replace the offers table and return it."""
+    sales, table = clean(spark, data_dir), job_folder(spark, "cross_sell_offers", data_dir)
+    replace_table(B.cross_sell_offers(sales, B.association_rules(B.baskets(sales))), table)
+    return read_current(spark, table)

@@ -549,3 +549,68 @@ SELECT s.stock_code, c.list_price, count(*) AS lines, avg(CAST(s.unit_price AS D
 FROM clean_sales s JOIN stock_catalog c ON c.stock_code = s.stock_code
 WHERE s.quantity > 0 AND s.unit_price > 0 AND c.list_price > 0
 GROUP BY s.stock_code, c.list_price""")
+
+
+SPLIT_PRODUCT_REVENUE_SQL = _with_clean("""
+SELECT stock_code, description, count(*) AS lines, CAST(sum(total_amount) AS DECIMAL(38,3)) AS revenue
+FROM clean_sales
+WHERE stock_code IN (SELECT stock_code FROM clean_sales WHERE stock_code IS NOT NULL
+                     GROUP BY stock_code HAVING count(DISTINCT description) >= 2)
+GROUP BY stock_code, description""")
+
+LATE_LINE_IMPACT_SQL = "WITH merged AS (" + MERGE_LANDED_LINES_SQL + """),
+timed AS (SELECT *, first_ingested_at > date_trunc('month', invoice_ts) + INTERVAL 1 MONTH + INTERVAL 7 DAY AS late FROM merged)
+SELECT CAST(year(invoice_ts) AS INTEGER) AS year, CAST(month(invoice_ts) AS INTEGER) AS month,
+       CAST(coalesce(sum(total_amount) FILTER (NOT late), 0) AS DECIMAL(38,3)) AS published_revenue,
+       CAST(coalesce(sum(total_amount) FILTER (late), 0) AS DECIMAL(38,3)) AS late_revenue,
+       count(*) FILTER (late) AS late_lines, CAST(sum(total_amount) AS DECIMAL(38,3)) AS monthly_revenue
+FROM timed GROUP BY 1, 2"""
+
+FORECAST_BACKTEST_SQL = _with_clean("""
+SELECT CAST(f.k AS INTEGER) AS origin, CAST(a.time_index - f.k AS INTEGER) AS step, a.year, a.month,
+       f.intercept + f.slope * a.time_index AS forecast_revenue, a.monthly_revenue AS actual_revenue,
+       f.intercept + f.slope * a.time_index - CAST(a.monthly_revenue AS DOUBLE) AS error
+FROM (SELECT o.time_index AS k,
+             CASE WHEN count(*) = 1 THEN 0 ELSE regr_slope(CAST(m.monthly_revenue AS DOUBLE), m.time_index) END AS slope,
+             CASE WHEN count(*) = 1 THEN max(CAST(m.monthly_revenue AS DOUBLE))
+                  ELSE regr_intercept(CAST(m.monthly_revenue AS DOUBLE), m.time_index) END AS intercept
+      FROM indexed o JOIN indexed m ON m.time_index <= o.time_index GROUP BY o.time_index) f
+JOIN indexed a ON a.time_index BETWEEN f.k + 1 AND f.k + 3""", _MONTHLY, _INDEXED)
+
+COHORT_RETENTION_SQL = _with_clean("""
+SELECT CAST(year(c.cohort) AS INTEGER) AS cohort_year, CAST(month(c.cohort) AS INTEGER) AS cohort_month,
+       CAST(date_diff('month', c.cohort, date_trunc('month', s.invoice_ts)) AS INTEGER) AS months_since,
+       any_value(z.n) AS cohort_size, count(DISTINCT s.customer_id) AS customers,
+       count(DISTINCT s.customer_id) / any_value(z.n) AS retention, CAST(sum(s.total_amount) AS DECIMAL(38,3)) AS revenue
+FROM clean_sales s JOIN cohorts c USING (customer_id)
+JOIN (SELECT cohort, count(*) AS n FROM cohorts GROUP BY cohort) z ON z.cohort = c.cohort
+GROUP BY ALL""", """cohorts AS (
+  SELECT customer_id, date_trunc('month', min(invoice_ts)) AS cohort FROM clean_sales GROUP BY customer_id)""")
+
+SEGMENT_TRANSITIONS_SQL = _with_clean(f"""
+SELECT CAST(year(start) AS INTEGER) AS year, CAST(month(start) AS INTEGER) AS month, from_segment, segment AS to_segment,
+       count(*) AS customers
+FROM (SELECT *, lag(segment) OVER (PARTITION BY customer_id ORDER BY start) AS from_segment
+      FROM (SELECT *, {_SEGMENT} AS segment FROM states))
+GROUP BY ALL""", """months AS (
+  SELECT date_trunc('month', invoice_ts) AS start, max(invoice_ts) AS as_of FROM clean_sales GROUP BY 1)""", """states AS (
+  SELECT m.start, s.customer_id, date_diff('day', CAST(max(s.invoice_ts) AS DATE), CAST(any_value(m.as_of) AS DATE)) AS recency,
+         count(*) AS frequency
+  FROM months m JOIN clean_sales s ON s.invoice_ts <= m.as_of GROUP BY m.start, s.customer_id)""")
+
+MATCH_RETURNS_SQL = _with_clean("""
+SELECT r.invoice_no, r.stock_code, r.customer_id, r.invoice_ts, r.quantity, r.total_amount,
+       s.invoice_no AS sale_invoice_no, s.invoice_ts AS sale_ts
+FROM (SELECT *, row_number() OVER () AS id FROM clean_sales WHERE quantity < 0) r
+LEFT JOIN clean_sales s ON s.customer_id = r.customer_id AND s.stock_code = r.stock_code AND s.quantity > 0
+                        AND s.invoice_ts <= r.invoice_ts
+QUALIFY row_number() OVER (PARTITION BY r.id ORDER BY s.invoice_ts DESC NULLS LAST, s.invoice_no) = 1""")
+
+CROSS_SELL_OFFERS_SQL = "WITH RECURSIVE " + ",\n".join(
+    [CLEAN_SALES_CTE, *_itemsets_ctes(_BASKETS, 0.05), "rules AS (" + _rules_body(0.1) + ")",
+     """bought AS (SELECT customer_id, list(DISTINCT description) AS items FROM clean_sales
+            WHERE description IS NOT NULL GROUP BY customer_id)"""]
+) + """
+SELECT customer_id, consequent[1] AS description, max(confidence) AS confidence, count(*) AS rules
+FROM bought JOIN rules ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent[1])
+GROUP BY ALL"""
