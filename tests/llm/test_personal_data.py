@@ -37,7 +37,8 @@ def same(spark, texts):
 
 
 def test_certain_spans_of_odd_texts(spark):
-    same(spark, [None, "", "é🙂 a.b@c.example, x@y", "a@b.c_d@e.f@g.h", "1.2.3.4.5.6.7.8 and 1.2.3.256 and 001.02.3.4", "4111 1111 1111 1111",
+    same(spark, [None, "", "é🙂 a.b@c.example, x@y", "a@b.c_d@e.f@g.h", "1.2.3.4.5.6.7.8 and 1.2.3.256 and 001.02.3.4",
+                 "10.0.0.1, 0.0.0.0, 000.0255.00.100 and 0256.0.0.1", "4111 1111 1111 1111",
                  "4111-1111-1111-1112 4111111111111111", "+1 (212) 555-0100.", "+49 30 1234567890123456", "++12(((((3", "1" * 50_000,
                  "a" * 50_000, "mail m@n.example " * 3000, "+1 212 555 0100" * 3])
 

@@ -21,7 +21,8 @@ KINDS = ["email", "ip", "card", "phone"]
 # Runs start where the character before is no part of them, or right after the last match.  With
 # possessive quantifiers this finds the same spans as the plain forms, in linear time.
 LOCAL = "A-Za-z0-9._%+-"
-BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
+# Leading zeros go first, so nothing may be left of a zero; FORMS sees to it that there is a digit.
+BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})"
 FORMS = {
     "email": rf"(?:(?<![{LOCAL}])|\G)[{LOCAL}]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
