@@ -2,10 +2,14 @@
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.fixtures import DIRTY_LINES, raw_frame
 from tillsight.functions.series import chart_series, series_json
+from tillsight.plans.ingest import load_payloads
 from tillsight.schema import RAW_TILL_SCHEMA
-from tillsight.sources import tables
+from tillsight.sources import io, tables
 from tillsight.sources.sinks import read_current, replace_table
 
 
@@ -54,7 +58,6 @@ def test_series_json(spark):
 def test_summary_write_and_section_read(spark, scratch):
     from tillsight.operators.cleaning import clean_sales
     from tillsight.plans.report import SECTIONS, ReportInputs, build_summary
-    from tillsight.sources import io
 
     inputs = ReportInputs.from_sales(clean_sales(raw_frame(spark)))
     summary = build_summary({name: fn(inputs) for name, fn in SECTIONS.items()})
@@ -62,5 +65,38 @@ def test_summary_write_and_section_read(spark, scratch):
     assert io.read_section(spark, scratch + "/summary", "monthly_trend").count() == 4
     assert io.read_section(spark, scratch + "/summary", "overall_summary").first()["total_revenue"] is not None
     assert io.read_section(spark, scratch + "/summary", "nothing").count() == 0
-    assert io.write_raw(raw_frame(spark), scratch + "/raw") == len(DIRTY_LINES)
-    assert io.read_raw(spark, scratch + "/raw").count() == len(DIRTY_LINES)
+
+
+def test_csv_columns_are_found_by_header_name(spark, scratch):
+    with open(scratch + "/a.csv", "w", encoding="utf-8") as f:
+        f.write("InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
+                '7,A1," big ""TEA"", \\\nhot ",2,2022-01-10 09:00,NaN,17850.0,Chile\n')
+    with open(scratch + "/b.csv", "w", encoding="utf-8") as f:
+        f.write("\ufeffCountry,CustomerID,InvoiceNo,UnitPrice,Quantity,StockCode,InvoiceDate,Description\r\n"
+                'Kenya,17850.5,8,2.55,many,"",2022-01-11 09:00,MUG\r\n' + 'Kenya,3,9,2,1,B,2022-01-11 09:00,MUG\r\n' * 2)
+    rows = sorted(map(tuple, io.read_sales_csv(spark, scratch).collect()), key=lambda r: r[0])
+    assert repr(rows[0]) == repr(("7", "A1", ' big "TEA", \\\nhot ', 2, "2022-01-10 09:00", float("nan"), 17850, "Chile"))
+    assert rows[1] == ("8", None, "MUG", None, "2022-01-11 09:00", 2.55, None, "Kenya")
+    assert rows[2:] == [("9", "B", "MUG", 1, "2022-01-11 09:00", 2.0, 3, "Kenya")] * 2
+    assert tables.read_till_exports(spark, scratch, fmt="csv").where("source_file like '%/b.csv'").count() == 3
+
+
+def test_csv_without_header_fails_instead_of_losing_lines(spark, scratch):
+    with open(scratch + "/a.csv", "w", encoding="utf-8") as f:
+        f.write("7,A1,TEA,2,2022-01-10 09:00,5,1,Chile\n")
+    with pytest.raises(Exception, match="no header"):
+        io.read_sales_csv(spark, scratch).collect()
+
+
+def test_saved_payloads_load_by_the_keys_of_the_api(spark, scratch):
+    # Payloads made up for the test.
+    bodies = ['[{"Country":"Chile","CustomerID":17850.0,"InvoiceNo":7,"Quantity":"2","UnitPrice":1.5,"Channel":"web"},\n{}]',
+              '{"error":"busy"}', '[{"InvoiceNo":', "\n"]
+    os.mkdir(scratch + "/saved")
+    for n, body in enumerate(bodies):
+        with open(f"{scratch}/saved/{n}.json", "w", encoding="utf-8") as f:
+            f.write(body)
+    loaded = load_payloads(io.read_payloads(spark, scratch + "/saved"), scratch + "/raw")
+    assert (loaded.rows_written, loaded.payloads_rejected) == (2, 3)
+    rows = [tuple(r) for r in read_current(spark, scratch + "/raw").orderBy(F.col("invoice_no").desc_nulls_last()).collect()]
+    assert rows == [("7", None, None, 2, None, 1.5, 17850, "Chile"), (None,) * 8]

@@ -77,11 +77,11 @@ def _invoice_number(text: Column) -> Column:
     )
 
 
-def _number(text: Column) -> Column:
+def number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text).try_cast("double")
 
 
-def _whole_number(text: Column) -> Column:
+def whole_number(text: Column) -> Column:
     """A whole number, also when written with a zero fraction; null for anything else."""
     as_decimal = F.when(text.rlike(_NUMBER), F.trim(text)).try_cast("decimal(38,6)")
     return F.when(as_decimal == F.floor(as_decimal), as_decimal.try_cast("bigint"))
@@ -100,10 +100,10 @@ def feed_records(responses: DataFrame) -> DataFrame:
         _invoice_number(field["invoice_no"]).alias("invoice_no"),
         field["stock_code"].alias("stock_code"),
         field["description"].alias("description"),
-        _whole_number(field["quantity"]).alias("quantity"),
+        whole_number(field["quantity"]).alias("quantity"),
         field["invoice_date"].alias("invoice_date"),
-        _number(field["unit_price"]).alias("unit_price"),
-        _whole_number(field["customer_id"]).alias("customer_id"),
+        number(field["unit_price"]).alias("unit_price"),
+        whole_number(field["customer_id"]).alias("customer_id"),
         field["country"].alias("country"),
     )
 

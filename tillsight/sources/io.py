@@ -1,45 +1,75 @@
-"""Named readers and writers of the raw, clean and summary tables.
-
-Thin, explicit entry points over :mod:`tillsight.sources.tables` and
-:mod:`tillsight.sources.sinks`: writes are versioned replacements, reads take
-the newest committed version.
-"""
+"""Saved sales exports, as tills and the sales API write them, and the stored one-record summary."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillsight.schema import CLEAN_SCHEMA, RAW_TILL_SCHEMA
+from tillsight.schema import RAW_TILL_SCHEMA, SALE_FIELDS
+from tillsight.sources.feed import number, whole_number
 from tillsight.sources.sinks import current_version, read_current, replace_table
-from tillsight.sources.tables import read_till_exports
-
-
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Till-export CSV files with a header, read with the declared schema."""
-    return read_till_exports(spark, path, fmt="csv")
-
 
-def read_sales_json(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Saved JSON payloads: arrays of records (``multi_line``) or one record per line."""
-    return read_till_exports(spark, path, fmt="json", multi_line=multi_line)
 
+def _header_name(cell: Column) -> Column:
+    """A header cell without case, spaces, underscores and byte-order mark: ``InvoiceNo`` equals ``invoice_no``."""
+    return F.lower(F.regexp_replace(cell, r"[_\s﻿]", ""))
+
+
+def read_till_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw till lines from CSV files, each column found by its header name.
+
+    Files may order their columns differently, so the header row of every file
+    is joined to the file's lines.  Quoted fields may hold line breaks, so one
+    task reads a whole file.  A file whose header lacks one of the eight
+    sale fields fails the read.  Empty fields are null, as is text where a
+    number is needed; ``17850.0`` counts as a whole number.  Files without the
+    two load fields get their own path and modification time.
+    """
+    cells = spark.read.csv(path, header=False, multiLine=True, escape='"')
+    lines = cells.select(F.array(*cells.columns).alias("cells"), F.col("_metadata.file_path").alias("file"),
+                         F.col("_metadata.file_modification_time").alias("modified"))
+    names = F.transform("cells", _header_name)
+    wanted = F.array(*[F.lit(f.replace("_", "")) for f in SALE_FIELDS])
+    is_header = F.size(F.array_intersect(names, wanted)) == len(SALE_FIELDS)
+    headers = lines.where(is_header).select("file", names.alias("names")).distinct()
+    placed = lines.where(~is_header).join(headers, "file", "left").withColumn(
+        "names", F.coalesce("names", F.raise_error(F.concat(F.lit("no header with all sale fields in "), "file")).cast("array<string>")))
+
+    def text(field: str) -> Column:
+        at = F.array_position("names", F.lit(field.replace("_", ""))).cast("int")
+        found = F.get("cells", at - 1)
+        return F.when(found != "", found)
+
+    def typed(field: T.StructField) -> Column:
+        value = text(field.name)
+        if field.dataType == T.LongType():
+            return whole_number(value)
+        if field.dataType == T.DoubleType():
+            return F.when(value == "NaN", F.lit(float("nan"))).otherwise(number(value))
+        return value.try_cast(field.dataType)
+
+    own = {"source_file": F.col("file"), "ingested_at": F.col("modified")}
+    values = {f.name: typed(f) for f in RAW_TILL_SCHEMA.fields}
+    values |= {name: F.when(values[name].isNull(), value).otherwise(values[name]) for name, value in own.items()}
+    return placed.select(*[value.alias(name) for name, value in values.items()]).to(RAW_TILL_SCHEMA)
 
-def write_raw(raw: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Replace the raw sales table; returns rows written."""
-    return replace_table(raw, path, fmt)
-
-
-def read_raw(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return read_current(spark, path, fmt, schema=RAW_TILL_SCHEMA)
 
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The eight sale fields of CSV exports; see :func:`read_till_csv`."""
+    return read_till_csv(spark, path).select(*SALE_FIELDS)
 
-def write_clean(sales: DataFrame, path: str) -> int:
-    """Replace the clean sales table; returns rows written."""
-    return replace_table(sales, path)
 
+def read_payloads(spark: SparkSession, path: str) -> DataFrame:
+    """Saved API payloads, one per file, in the layout of API responses.  Files of zero bytes hold none.
 
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    return read_current(spark, path, schema=CLEAN_SCHEMA)
+    :func:`tillsight.sources.feed.feed_records` turns them into sales records
+    and :func:`tillsight.sources.feed.feed_quarantine` lists the unusable ones.
+    """
+    return spark.read.text(path, wholetext=True).select(
+        F.lit(None).cast("long").alias("response_id"), F.col("_metadata.file_path").alias("endpoint"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"), F.lit(200).alias("http_status"),
+        F.lit("application/json").alias("content_type"), F.col("value").alias("body"))
 
 
 def write_summary(summary: DataFrame, path: str, fmt: str = "parquet") -> int:
@@ -49,9 +79,6 @@ def write_summary(summary: DataFrame, path: str, fmt: str = "parquet") -> int:
 
 def read_section(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One section of a stored summary as rows; a missing section reads as empty."""
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-
     if current_version(spark, path) is None:
         return spark.createDataFrame([], T.StructType([]))
     summary = read_current(spark, path, fmt)

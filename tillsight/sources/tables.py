@@ -15,6 +15,7 @@ from tillsight.schema import (
     LANDING_SCHEMA,
     RAW_TILL_SCHEMA,
 )
+from tillsight.sources.io import read_till_csv
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,19 +31,17 @@ def _read_declared(spark: SparkSession, path: str, schema, fmt: str = "parquet",
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def read_till_exports(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool = False) -> DataFrame:
+def read_till_exports(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed till-export lines with the ten declared columns.
 
-    CSV files are read with a header, permissive mode and the declared schema,
-    so a value that does not fit its type becomes null instead of failing the
-    scan.  JSON files hold one record per line (or an array with
-    ``multiLine``).
+    CSV columns are found by header name.  JSON files hold one record per
+    line, keyed by the declared names.  A value that does not fit its type
+    becomes null instead of failing the scan.
     """
     if fmt == "csv":
-        return _read_declared(spark, path, RAW_TILL_SCHEMA, "csv", header="true", mode="PERMISSIVE")
+        return read_till_csv(spark, path)
     if fmt == "json":
-        return _read_declared(spark, path, RAW_TILL_SCHEMA, "json", mode="PERMISSIVE",
-                              multiLine=str(multi_line).lower())
+        return _read_declared(spark, path, RAW_TILL_SCHEMA, "json", mode="PERMISSIVE")
     return _read_declared(spark, path, RAW_TILL_SCHEMA, fmt)
 
 
