@@ -3,6 +3,9 @@
 import os
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.fixtures import DIRTY_LINES, raw_frame
 from tillsight.operators import cleaning, revenue
 from tillsight.plans.merge import merge_landed_lines
@@ -56,6 +59,29 @@ def test_merge_is_idempotent_and_records_first_file(spark, scratch):
     assert firsts == {"landing/a.csv", "landing/b.csv"}
 
 
+def test_stopped_merge_goes_on_with_the_next_file(spark, scratch, monkeypatch):
+    raw, store_dir, add = _all_raw(spark), scratch + "/store", CleanStore.add_batch
+    merged = []
+
+    def stop_after_one(self, lines, *args, **kwargs):
+        if len(merged) == 1:
+            raise RuntimeError("stopped")
+        merged.append(lines)
+        return add(self, lines, *args, **kwargs)
+
+    monkeypatch.setattr(CleanStore, "add_batch", stop_after_one)
+    with pytest.raises(RuntimeError):
+        merge_landed_lines(spark, raw, store_dir, files_per_commit=1)
+    monkeypatch.undo()
+    store = CleanStore(spark, store_dir)
+    assert [r[0] for r in store.merged_files().collect()] == ["landing/a.csv"]
+    unnamed = raw.limit(3).withColumn("source_file", F.lit(None).cast("string"))
+    whole = merge_landed_lines(spark, raw.union(unnamed), store_dir, files_per_commit=1)
+    assert _sorted(whole.drop("first_file", "first_ingested_at")) == _sorted(cleaning.clean_sales(raw))
+    assert {r["first_file"] for r in whole.collect()} == {"landing/a.csv", "landing/b.csv"}
+    assert store.commits().count() == len(FILES) + 1
+
+
 def test_stream_restart_and_replay(spark, scratch):
     landing, store_dir, ckpt = scratch + "/landing", scratch + "/store", scratch + "/ckpt"
     _land(spark, landing, FILES[:2])

@@ -1,30 +1,50 @@
 """Merge newly landed till files into the stored clean sales table.
 
-Each call merges every landed file not merged before, as one committed
-batch of a :class:`~tillsight.streaming.store.CleanStore`: files already in
-the merged-files log are skipped (so re-merging is a no-op), lines equal in
-all eight sale fields to a stored line are not added again (so repeats and
-re-sent files add nothing), and each new line records the earliest-landed
-file it came from.  A merge that stops midway is never committed; the next
-call picks up every file that is still unmerged.
+Files are merged in landing order, a few at a time, and each such group is a
+committed batch of a :class:`~tillsight.streaming.store.CleanStore`.  A merge
+that stops midway keeps the groups it has committed, and the next call goes on
+with the first file that is not merged yet.  Merged files are skipped, lines
+equal in all eight sale fields to a stored line are not added again (so re-sent
+files add nothing), and each new line records the earliest-landed file it came
+from.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.session import new_run_id
 from tillsight.streaming.store import CleanStore
 
 ORIGIN = ["first_file", "first_ingested_at"]
+FILES_PER_COMMIT = 200
 
 
-def merge_landed_lines(spark: SparkSession, landed: DataFrame, store_dir: str, batch_id: str | None = None) -> DataFrame:
-    """Merge ``landed`` raw till lines; returns the whole stored clean table."""
+def merge_landed_lines(spark: SparkSession, landed: DataFrame, store_dir: str,
+                       files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
+    """Merge ``landed`` raw till lines; returns the whole stored clean table.
+
+    Lines that name no file cannot be skipped by file.  They are merged last,
+    in every call, and add only what is not stored yet.
+    """
     store = CleanStore(spark, store_dir)
-    store.add_batch(landed, batch_id or f"merge-{new_run_id()}", record_files=True)
+    files = landed.groupBy("source_file").agg(F.min("ingested_at").alias("landed_at")).persist()
+    try:
+        while names := _next_files(store, files, files_per_commit):
+            lines = landed.where(F.col("source_file").isin(names))
+            store.add_batch(lines, f"merge-{new_run_id()}", record_files=True)
+        if not files.where("source_file is null").isEmpty():
+            store.add_batch(landed.where("source_file is null"), f"merge-{new_run_id()}")
+    finally:
+        files.unpersist()
     return store.lines(extra=ORIGIN)
 
 
+def _next_files(store: CleanStore, files: DataFrame, count: int) -> list[str]:
+    waiting = files.where("source_file is not null").join(store.merged_files(), "source_file", "left_anti")
+    return [r["source_file"] for r in waiting.orderBy("landed_at", "source_file").limit(count).collect()]
+
+
 def stored_clean_lines(spark: SparkSession, store_dir: str) -> DataFrame:
     return CleanStore(spark, store_dir).lines(extra=ORIGIN)

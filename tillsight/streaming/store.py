@@ -8,7 +8,8 @@ Layout under ``store_dir``:
   (for example revenue per month) written by one attempt;
 * ``files/attempt=<id>/`` - landed files merged by one attempt;
 * ``commits/`` - one row per committed batch: (batch_id, attempt,
-  committed_at).  It is written last, so it is the commit point.
+  committed_at, tables), the last being the maintained tables of which it
+  wrote a version.  It is written last, so it is the commit point.
 
 Readers only look at committed attempts, so an attempt that failed midway is
 never seen and is simply superseded by the retry; nothing is deleted.  A
@@ -40,6 +41,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("batch_id", T.StringType()),
         T.StructField("attempt", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("tables", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -84,26 +86,22 @@ class CleanStore:
     def commits(self) -> DataFrame:
         return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
 
-    def committed_attempts(self) -> list[str]:
-        """Attempts of committed batches (one per batch, so a short list)."""
-        return [r["attempt"] for r in self.commits().select("attempt").collect()]
-
     def is_committed(self, batch_id: str) -> bool:
         return not self.commits().filter(F.col("batch_id") == batch_id).isEmpty()
 
-    def _commit(self, batch_id: str, attempt: str) -> None:
+    def _commit(self, batch_id: str, attempt: str, tables: list[str]) -> None:
         now = datetime.now(timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(batch_id, attempt, now)], COMMIT_SCHEMA)
+        row = self.spark.createDataFrame([(batch_id, attempt, now, tables)], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
 
     # Reads --------------------------------------------------------------
-    def _read_partitioned(self, path: str, schema: T.StructType, attempts: list[str]) -> DataFrame:
+    def _read_committed(self, path: str, schema: T.StructType) -> DataFrame:
+        """Rows of committed attempts only.  The log is joined, so it may grow as long as it likes."""
         df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        return df.filter(F.col("attempt").isin(attempts))
+        return df.join(self.commits().select("attempt"), "attempt", "left_semi")
 
-    def stored_lines(self, months: list[str] | None = None, attempts: list[str] | None = None) -> DataFrame:
-        attempts = self.committed_attempts() if attempts is None else attempts
-        df = self._read_partitioned(f"{self.root}/lines", LINES_SCHEMA, attempts)
+    def stored_lines(self, months: list[str] | None = None) -> DataFrame:
+        df = self._read_committed(f"{self.root}/lines", LINES_SCHEMA)
         if months is not None:
             df = df.filter(F.col("sale_month").isin(months))
         return df
@@ -114,17 +112,14 @@ class CleanStore:
 
     def table(self, name: str, spec: "TableSpec") -> DataFrame:
         """Newest committed version of a maintained table."""
-        path = f"{self.root}/tables/{name}"
-        self.ensure(path, with_attempt(spec.schema), ["attempt"])
-        versions = self.spark.read.schema(with_attempt(spec.schema)).option("basePath", path).parquet(path)
-        present = versions.select("attempt").distinct().join(self.commits().select("attempt", "committed_at"),
-                                                              "attempt")
-        newest = present.agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("a")).first()["a"]
-        return versions.filter(F.col("attempt") == F.lit(newest)).drop("attempt")
+        versions = self.commits().where(F.array_contains("tables", name))
+        newest = versions.agg(F.max_by("attempt", F.struct("committed_at", "attempt")).alias("a")).first()["a"]
+        if newest is None:
+            return self.spark.createDataFrame([], spec.schema)
+        return self.spark.read.schema(spec.schema).parquet(f"{self.root}/tables/{name}/attempt={newest}")
 
     def merged_files(self) -> DataFrame:
-        files = self._read_partitioned(f"{self.root}/files", FILES_SCHEMA, self.committed_attempts())
-        return files.select("source_file")
+        return self._read_committed(f"{self.root}/files", FILES_SCHEMA).select("source_file")
 
     # Writes -------------------------------------------------------------
     def add_batch(self, raw: DataFrame, batch_id: str,
@@ -135,8 +130,6 @@ class CleanStore:
         if self.is_committed(batch_id):
             return None
         attempt = new_run_id()
-        if record_files:
-            raw = raw.join(self.merged_files(), "source_file", "left_anti")
         candidates = clean_with_origin(raw).withColumn("sale_month", F.date_format(utc_date(F.col("invoice_ts")), "yyyy-MM"))
         candidates = candidates.persist()
         try:
@@ -154,7 +147,7 @@ class CleanStore:
                     f"{self.root}/files/attempt={attempt}")
         finally:
             candidates.unpersist()
-        self._commit(batch_id, attempt)
+        self._commit(batch_id, attempt, list(tables or {}))
         return attempt
 
 
@@ -193,11 +186,11 @@ class BatchOutputs:
         attempt = new_run_id()
         for name, df in frames.items():
             df.write.mode("error").parquet(f"{self.store.root}/outputs/{name}/attempt={attempt}")
-        self.store._commit(batch_id, attempt)
+        self.store._commit(batch_id, attempt, list(frames))
         return attempt
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         path = f"{self.store.root}/outputs/{name}"
         self.store.ensure(path, with_attempt(schema), ["attempt"])
-        df = self.store._read_partitioned(path, with_attempt(schema), self.store.committed_attempts())
+        df = self.store._read_committed(path, with_attempt(schema))
         return df.select(*schema.fieldNames())
