@@ -33,7 +33,7 @@ BLOCK_CHARS = 8_000_000
 
 def plain(word: str) -> str:
     """A word as it is compared: lower case, letters and digits only."""
-    return MARKS.sub("", word).lower()
+    return word.lower() if word.isalnum() else MARKS.sub("", word).lower()
 
 
 @dataclass
