@@ -53,6 +53,27 @@ def test_leaks_are_found_and_clean_documents_are_not(spark):
     assert decontamination.find_leaks(table.where("false"), tests).count() == 0
 
 
+def test_copies_with_regular_edits_are_found(spark):
+    items = [passage(40) for _ in range(30)]
+    # Deliberately altered copies, made up for the test: every fourth, fifth or sixth word is replaced.
+    edited = [[w if k % (4 + i % 3) else "changed" for k, w in enumerate(item)] for i, item in enumerate(items)]
+    # The unaltered items make n-grams that an edit broke the rarest ones.
+    docs = [(i, " ".join(passage(30) + t + passage(30))) for i, t in enumerate(edited + items)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    tests = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(table, tests).collect()}
+    assert found == {(i, i % 30) for i in range(60)}
+    assert decontamination.without_leaks(table, tests).count() == 0
+
+
+def test_a_copy_with_many_added_words_is_aligned_whole():
+    item = passage(40)
+    text = passage(50) + item[:3] + [w for word in item[3:] for w in ("added", word)] + passage(50)
+    index = decontamination.build_index([(1, " ".join(item))])
+    found = decontamination.leaks(decontamination.encode(" ".join(text), index.numbers()), index, 0.5)
+    assert [(n, score) for n, score, _, _ in found] == [(0, plain_score(item, text))]
+
+
 def test_blocks_of_items_give_the_same_result(spark, monkeypatch):
     items = [(i, " ".join(passage(20))) for i in range(12)]
     docs = spark.createDataFrame([(i, t) for i, t in items], "doc_id long, text string")

@@ -1,9 +1,10 @@
 """Find benchmark items that leaked into training documents, exactly or edited.
 
-Rare word n-grams of the items are the seeds: in every short stretch of an item
-the n-gram that the fewest documents contain.  Where a document has a seed, the
-passage around it is aligned with the item by Smith-Waterman, so changed,
-dropped or added words lower the score but do not hide the copy.
+Every n-gram of an item's words is a seed, as any of them may be the one that an
+edited copy left whole.  Where a document has a seed, and around it enough words
+of the item to reach the score at all, the passage is aligned with the item by
+Smith-Waterman, so changed, dropped or added words lower the score but do not
+hide the copy.  Only a copy without three neighbouring words in a row goes unseen.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -22,8 +24,6 @@ from tillsight.llm.words import WordNumbers
 
 MARKS = re.compile(r"\W+")
 SEED_WORDS = 3
-# One seed is taken from so many neighbouring n-grams of an item.
-STRETCH = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Share of a perfect alignment's score from which a passage is a leak.
 MIN_SCORE = 0.5
@@ -38,7 +38,7 @@ def plain(word: str) -> str:
 
 @dataclass
 class Index:
-    """A block of items as word numbers, and its seed n-grams with the places they come from."""
+    """A block of items as word numbers, and their n-grams with the places they come from."""
 
     ids: list
     items: list[np.ndarray]
@@ -89,32 +89,6 @@ def build_index(rows: list[tuple]) -> Index:
     return Index([i for i, _ in split], items, vocabulary, np.array(grams, np.int64), [places[g] for g in grams])
 
 
-def rare_seeds(docs: DataFrame, index: Index) -> Index:
-    """The index reduced to seeds, by counting in how many documents each n-gram occurs."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, numbers = np.zeros(len(index.grams), np.int64), index.numbers()
-        for batch in batches:
-            for text in batch["text"]:
-                total[np.unique(index.hits(encode(text, numbers))[1])] += 1
-        used = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": used, "n": total[used]})
-
-    frequency = np.zeros(len(index.grams), np.int64)
-    counted = docs.select("text").mapInPandas(count, "gram long, n long").groupBy("gram").agg(F.sum("n"))
-    for gram, n in counted.collect():  # one row per n-gram of the block at most
-        frequency[gram] = n
-    rarest: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for gram, places in enumerate(index.places):
-        for item, at in places:
-            key, mine = (item, at // STRETCH), (int(frequency[gram]), at, gram)
-            rarest[key] = min(rarest.get(key, mine), mine)
-    seeds: dict[int, list[tuple[int, int]]] = {}
-    for (item, _), (_, at, gram) in rarest.items():
-        seeds.setdefault(gram, []).append((item, at))
-    chosen = sorted(seeds)
-    return Index(index.ids, index.items, index.vocabulary, index.grams[chosen], [seeds[g] for g in chosen])
-
-
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     """Best local alignment: its share of the perfect score, and its first and last word in ``passage``."""
     columns = np.arange(len(passage) + 1)
@@ -137,39 +111,47 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return float(best) / (MATCH * len(item)), int(j), int(last)
 
 
+def within_reach(item: np.ndarray, passage: np.ndarray, min_score: float) -> bool:
+    """Whether a passage has enough of an item's words for an alignment of ``min_score``, were they all in order."""
+    present = set(passage.tolist())
+    return sum(word in present for word in item.tolist()) >= min_score * len(item)
+
+
 def leaks(words: np.ndarray, seeds: Index, min_score: float) -> list[tuple[int, float, int, int]]:
     """``(item, score, first word, last word)`` of the best passage per item that leaked into a text."""
     windows: dict[int, list[list[int]]] = {}
     for at, gram in zip(*(x.tolist() for x in seeds.hits(words))):
         for item, offset in seeds.places[gram]:
             size = len(seeds.items[item])
-            slack = size // 4 + SEED_WORDS
+            # More added words than this bring even a complete copy below the score.
+            slack = ceil(MATCH * (1 - min_score) * size / -GAP)
             start, end = max(0, at - offset - slack), at - offset + size + slack
             mine = windows.setdefault(item, [])
             if mine and start <= mine[-1][1] and end - mine[-1][0] <= 4 * (size + 2 * slack):
-                mine[-1][1] = max(end, mine[-1][1])
+                mine[-1] = [min(start, mine[-1][0]), max(end, mine[-1][1])]
             else:
                 mine.append([start, end])
     found = []
     for item, spans in windows.items():
         scored = []
         for start, end in spans:
-            score, first, last = align(seeds.items[item], words[start:end])
-            scored.append((score, -(start + first), start + last))
-        score, first, last = max(scored)
+            if within_reach(seeds.items[item], words[start:end], min_score):
+                score, first, last = align(seeds.items[item], words[start:end])
+                scored.append((score, -(start + first), start + last))
+        score, first, last = max(scored, default=(-1, 0, 0))
         if score >= min_score:
             found.append((item, score, -first, last))
     return found
 
 
-def indexes(docs: DataFrame, items: DataFrame) -> Iterator[Index]:
+def indexes(items: DataFrame) -> Iterator[Index]:
     """Seed indexes of all items (``item_id``, ``text``), block by block."""
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for n in range(blocks):
         rows = items.where(block == n).select("item_id", "text").collect()
         if rows:
-            yield rare_seeds(docs, build_index([tuple(r) for r in rows]))
+            yield build_index([tuple(r) for r in rows])
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -180,7 +162,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE)
     words, and null texts, never match.
     """
     schema = "doc_id long, item_id long, score double, start long, end long"
-    found = [docs.select("doc_id", "text").mapInPandas(_reporter(seeds, min_score), schema) for seeds in indexes(docs, items)]
+    found = [docs.select("doc_id", "text").mapInPandas(_reporter(seeds, min_score), schema) for seeds in indexes(items)]
     return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], schema)])
 
 
@@ -201,7 +183,7 @@ def _reporter(seeds: Index, min_score: float):
 
 def without_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs``, all columns, into which no item leaked."""
-    for seeds in indexes(docs, items):
+    for seeds in indexes(items):
         docs = docs.where(_clean(seeds, min_score)("text"))
     return docs
 
