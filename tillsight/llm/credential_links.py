@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from math import log2
@@ -27,7 +27,7 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 WEAK = {
     "user": re.compile(r"""(?:user(?:name)?|login|account|client_?id)["']?\x20{0,4}[:=]\x20{0,4}["']?[A-Za-z0-9._@+-]+""", re.I | re.A),
     "endpoint": re.compile(r"""[a-z][a-z0-9+]{1,15}://[^\s"'<>]+|(?:host|server|endpoint)["']?\x20{0,4}[:=]\x20{0,4}["']?[A-Za-z0-9.:-]+""", re.I | re.A),
-    "random": re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,128}(?![A-Za-z0-9+/_=-])"),
+    "random": re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}"),
 }
 KINDS = ["assign", "access", "hex", *WEAK]
 ROLES = {"assign": "secret", "access": "user", "hex": "secret", "user": "user", "endpoint": "endpoint", "random": "secret"}
@@ -72,12 +72,15 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
     for _, end, _ in covered:
         reach.append(max(reach[-1], end))
     weak = [s for s in weak if reach[bisect_left(covered, (s[1],))] <= s[0]]
-    starts = {role: sorted(s for s in covered + weak if ROLES[s[2]] == role) for role in ("user", "secret", "endpoint")}
+    starts: dict[str, list[int]] = {role: [] for role in ROLES.values()}
+    # The furthest end among the first parts of a role, by their number.
+    ends: dict[str, list[int]] = {role: [-SCOPE - 1] for role in ROLES.values()}
+    for start, end, kind in sorted(covered + weak):
+        starts[ROLES[kind]].append(start)
+        ends[ROLES[kind]].append(max(ends[ROLES[kind]][-1], end))
 
     def near(span: Span, role: str) -> bool:
-        others = starts[role]
-        at = bisect_left(others, (span[0] - SCOPE,))
-        return at < len(others) and others[at][0] <= span[1] + SCOPE
+        return ends[role][bisect_right(starts[role], span[1] + SCOPE)] >= span[0] - SCOPE
 
     def complemented(span: Span) -> bool:
         if ROLES[span[2]] == "secret":
