@@ -59,3 +59,12 @@ def test_verdicts(spark):
     assert got[1]["clean_text"] == prose
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert quality_rules.clean_lines(docs.where(F.lit(False))).count() == 0
+
+
+def test_a_long_line_is_not_lost_for_a_few_signs_or_one_phrase(spark):
+    part = "".join(f"On day {i} the clerk sold {i * 7} apples and noted it, as always. " for i in range(40))
+    article = f"{part}· {part}THE UNITED STATES OF AMERICA bought most. {part}• {part}· {part}"
+    menu = " | ".join(f"Section {i}" for i in range(60))
+    got = counts(spark, [article, f"{article}\n{menu}\n{part.upper()}"])
+    assert got[0]["lost_share"] == 0 and got[0]["clean_text"] == article
+    assert got[1]["clean_text"] == article

@@ -12,6 +12,10 @@ SYMBOLS = "#*$%&|<>"
 SYMBOL_GAP = 30
 # Signs that separate the entries of menus and breadcrumbs.
 SEPARATORS = "|»›•·"
+# A menu has on average a separator in every so many characters; running text has them further apart.
+ENTRY_CHARS = 80
+# Share of a line's letters that are capitals from which it shouts.
+SHOUTED_SHARE = 0.5
 # Phrases of page furniture, matched in lower case in short lines.
 FURNITURE = ("all rights reserved|accept (all )?cookies|cookie policy|privacy policy|terms of (use|service)|"
              "enable javascript|sign in|log in|subscribe to|share on|click here|back to top|skip to content")
@@ -55,14 +59,16 @@ def repeated_words(found: Column, width: int = 3) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether one line reads like running text.
 
-    It fails as navigation (three or more menu separators), as symbol noise
-    (five symbols close together), as shouting (five words in capitals in a
-    row), as page furniture, or when it is long and has no punctuation.
+    It fails as navigation (three or more menu separators, dense over the whole
+    line), as symbol noise (five symbols close together), as shouting (five
+    words in capitals in a row, and mostly capitals), as page furniture, or when
+    it is long and has no punctuation.
     """
     size = F.length(line)
-    navigation = line.rlike(f"(?:[{SEPARATORS}][^{SEPARATORS}]*+){{3}}")
+    navigation = line.rlike(f"(?:[{SEPARATORS}][^{SEPARATORS}]*+){{3}}") & (size <= ENTRY_CHARS * F.length(only(line, SEPARATORS)))
     noise = line.rlike(f"(?:[{SYMBOLS}]++[^{SYMBOLS}]{{0,{SYMBOL_GAP}}}+){{5}}")
-    shouting = line.rlike(r"(?<!\p{L})(?:\p{Lu}{2,}+\P{L}++){5}")
+    shouting = line.rlike(r"(?<!\p{L})(?:\p{Lu}{2,}+\P{L}++){5}") & (
+        F.length(only(line, r"\p{Lu}")) >= SHOUTED_SHARE * F.length(only(line, r"\p{L}")))
     furniture = (size <= FURNITURE_CHARS) & F.lower(line).rlike(FURNITURE)
     unpunctuated = (size >= UNPUNCTUATED_CHARS) & ~line.rlike(r"\p{P}")
     return ~(navigation | noise | shouting | furniture | unpunctuated)
