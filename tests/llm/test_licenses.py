@@ -1,34 +1,57 @@
-"""Licence notices against a comparison of every passage with every template."""
+"""Licence notices against a comparison of every window with every template."""
 
 import re
 
 from tillsight.llm import licenses
 
 
-def plain_matches(text):
-    def pairs(t):
-        words = re.findall(r"[^\W_]+", t.lower())
-        return set(zip(words, words[1:]))
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
 
-    passages = text.split("\n") + [p for p in re.split(r"\n[ \t\r]*\n", text) if "\n" in p]
-    found = set()
-    for passage in dict.fromkeys(passages):
-        own = pairs(passage)
-        scored = [(-2 * len(own & pairs(t)) / (len(own) + len(pairs(t))), spdx) for spdx, t in licenses.templates() if own]
-        if scored and -min(scored)[0] >= licenses.MIN_DICE:
-            found.add(min(scored)[1])
-    return sorted(found)
+def plain_matches(text):
+    words, found = words_of(text), []
+    for spdx, template in licenses.templates():
+        known = words_of(template)
+        theirs = set(zip(known, known[1:]))
+        for size in licenses.window_sizes(len(known)):
+            for first in range(len(words) - 1):
+                window = words[first:first + size]
+                own = set(zip(window, window[1:]))
+                shared = len(own & theirs)
+                if 2 * shared >= licenses.MIN_DICE * (len(own) + len(theirs)):
+                    found.append((-shared, -2 * shared / (len(own) + len(theirs)), spdx, first, first + len(window)))
+    kept = []
+    for match in sorted(found):
+        if all(match[4] <= k[3] or k[4] <= match[3] for k in kept):
+            kept.append(match)
+    return sorted({k[2] for k in kept})
 
 
 def test_notices_equal_the_full_comparison(spark):
-    mit = licenses.PARAGRAPHS["MIT"]
+    mit = licenses.PARAGRAPHS["MIT"][0]
     texts = ["", "No notice here.", "Some text.\nReleased under the MIT License.", "licensed UNDER the apache license version 2.0!",
              "Intro\n\n" + mit[:200] + "\n" + mit[200:] + "\n\nCode", "This work is licensed under CC BY 4.0.\nReleased under the MIT License.",
              "It was released under pressure.", "Licensed under the MIT License. " + "And much more text follows here. " * 9,
-             "x " * 50_000 + "\nLicensed under CC0 1.0."]
+             "x " * 5_000 + "\nLicensed under CC0 1.0."]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, None, "x")], "doc_id long, text string, licenses string")
     got = {r["doc_id"]: r["licenses"] for r in licenses.license_notices(docs).collect()}
     assert got.pop(None) == []
     assert got == {i: plain_matches(t) for i, t in enumerate(texts)}
     assert got[4] == ["MIT"] and got[5] == ["CC-BY-4.0", "MIT"]
+    assert got[7] == ["MIT"]
     assert licenses.license_notices(docs.where("false")).count() == 0
+
+
+def test_notices_among_other_words_and_in_comments(spark):
+    apache = ["Copyright 2020 Foo", "", "Licensed under the Apache License, Version 2.0 (the \"License\");",
+              "you may not use this file except in compliance with the License.", "You may obtain a copy of the License at", "",
+              "    http://www.apache.org/licenses/LICENSE-2.0"]
+    mit = licenses.PARAGRAPHS["MIT"][0]
+    texts = {"Copyright 2020 Foo. Released under the MIT License.": ["MIT"],
+             "\n".join(f"# {line}" for line in apache) + "\nimport os\n" * 20: ["Apache-2.0"],
+             "/*\n" + "\n".join(f" * {mit[i:i + 60]}" for i in range(0, 60, 60)) + mit[60:].replace(", ", ",\n * ") + "\n */": ["MIT"]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in licenses.license_notices(docs).collect()}
+    assert [rows[i]["licenses"] for i in range(3)] == list(texts.values())
+    assert [tuple(n) for n in rows[0]["notices"]] == [("MIT", 1.0, "Released under the MIT License")]

@@ -1,8 +1,9 @@
-"""Find licence notices: passages whose word bigrams match those of a licence template.
+"""Find licence notices: stretches of words whose bigrams match those of a licence template.
 
-A passage is a line, or a paragraph of several lines.  Its similarity to a
-template is the Dice coefficient of the two sets of word bigrams.  Sets of too
-different size cannot reach the threshold, so their pairs are never compared.
+Only words count, so line breaks and comment marks do not matter.  Wherever a
+text has an anchor word of a template, a window of the template's length is laid
+around it.  Its similarity is the Dice coefficient of the two sets of word
+bigrams.  Of overlapping matches the one that shares most bigrams counts.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.arrays import indexes, let
+from tillsight.llm.arrays import indexes, let, spans
 
 # Licences by SPDX identifier, with the names under which notices cite them.
 NAMES = {
@@ -34,35 +35,45 @@ NAMES = {
 # Sentences that put a work under a licence.
 SENTENCES = ["Licensed under {}.", "Released under {}.", "This work is licensed under {}.",
              "This project is licensed under the terms of {}."]
-# Opening paragraphs of licence texts and headers that stand for the whole.
+# Standard headers, and paragraphs of licence texts that no other licence has.
 PARAGRAPHS = {
-    "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-           "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-           "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-           "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-           "conditions:",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                  "compliance with the License. You may obtain a copy of the License at",
+    "MIT": [
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
+        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions:"],
+    "Apache-2.0": [
+        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at"],
 }
+# Templates of this many words are also compared with shorter and longer windows, as words may be missing or added.
+LONG_WORDS = 20
+WINDOW_SHARES = (0.8, 1, 1.25)
+WORD = r"[\p{L}\p{N}]+"
+# Place numbers pack a window's number and the anchor's position in the template.
+MOST_WORDS = 10_000
 MIN_DICE = 0.8
 
 
 def templates() -> list[tuple[str, str]]:
     """Pairs of licence identifier and template text."""
     notices = [(spdx, s.format(name)) for spdx, names in NAMES.items() for name in names for s in SENTENCES]
-    return notices + list(PARAGRAPHS.items())
+    return notices + [(spdx, text) for spdx, texts in PARAGRAPHS.items() for text in texts]
 
 
-def bigrams(text: Column) -> Column:
-    """The set of word bigrams of a text in lower case, words being runs of letters and digits."""
-    def pairs(w: Column) -> Column:
-        return F.array_distinct(F.transform(indexes(F.size(w) - 1), lambda i: F.concat_ws(" ", F.get(w, i), F.get(w, i + 1))))
-
-    return let(tokens(text), pairs)
+def bigrams(w: Column) -> Column:
+    """The word bigrams of an array of words, in order."""
+    return F.transform(indexes(F.size(w) - 1), lambda i: F.concat_ws(" ", F.get(w, i), F.get(w, i + 1)))
 
 
 def tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
+
+def window_sizes(words: int) -> list[int]:
+    """Lengths of the windows that a template of so many words is compared with."""
+    return [round(words * share) for share in WINDOW_SHARES] if words >= LONG_WORDS else [words]
 
 
 def anchor_words(templates: list[list[str]], min_dice: float) -> list[str]:
@@ -87,37 +98,59 @@ def license_notices(docs: DataFrame, known: list[tuple[str, str]] | None = None,
     """``doc_id``, ``licenses`` (sorted identifiers) and ``notices`` for every row of ``docs`` (``doc_id``, ``text``).
 
     ``notices`` lists each matching passage once with its best template:
-    ``license``, ``dice``, ``passage``; equal scores go to the identifier that
-    sorts first.  Null and empty texts, and texts without a notice, have empty
-    lists.
+    ``license``, ``dice``, ``passage``.  Null and empty texts, and texts without
+    a notice, have empty lists.
     """
-    spark = docs.sparkSession
-    known = known or templates()
-    table = spark.createDataFrame(known, "license string, template string")
-    rows = table.select("license", tokens(F.col("template")).alias("t"), bigrams(F.col("template")).alias("b")).collect()
-    sets = [(r["license"], r["b"]) for r in rows if r["b"]]
-    anchors = anchor_words([r["t"] for r in rows if r["b"]], min_dice)
-    told = F.array(*[F.struct(F.lit(i).alias("license"), F.array(*map(F.lit, b)).alias("b"), F.lit(len(b)).alias("n"))
-                     for i, b in sets])
-    ratio = min_dice / (2 - min_dice)
-    least, most = min(len(b) for _, b in sets) * ratio, max(len(b) for _, b in sets) / ratio
-
-    def best(passage: Column, own: Column) -> Column:
-        size = F.size(own)
-        close = F.filter(told, lambda t: (t["n"] >= size * ratio) & (t["n"] * ratio <= size))
-        scored = F.transform(close, lambda t: F.struct(
-            (-2.0 * F.size(F.array_intersect(own, t["b"])) / (size + t["n"])).alias("minus_dice"), t["license"].alias("license")))
-        worth = (size >= least) & (size <= most)
-        top = F.when(worth, F.array_min(scored))
-        return let(top, lambda t: F.struct(t["license"].alias("license"), (-t["minus_dice"]).alias("dice"), passage.alias("passage")))
-
-    def anchored(passage: Column) -> Column:
-        return let(F.lower(passage), lambda p: reduce(or_, [p.contains(a) for a in anchors]))
-
-    text = F.when(anchored(F.col("text")), F.col("text")).otherwise("")
-    lines = F.split(text, r"\n", -1)
-    paragraphs = F.filter(F.split(text, r"\n[\x20\t\r]*\n", -1), lambda p: p.contains("\n"))
-    passages = F.filter(F.array_distinct(F.concat(lines, paragraphs)), anchored)
-    matched = F.filter(F.transform(passages, lambda p: let(bigrams(p), lambda own: best(p, own))), lambda m: m["dice"] >= min_dice)
+    table = docs.sparkSession.createDataFrame(known or templates(), "license string, template string")
+    rows = [r for r in table.select("license", tokens(F.col("template")).alias("words")).collect() if len(r["words"]) > 1]
+    anchors = anchor_words([r["words"] for r in rows], min_dice)
+    windows, places = [], {a: [] for a in anchors}
+    for row in rows:
+        own = list(dict.fromkeys(map(" ".join, zip(row["words"], row["words"][1:]))))
+        for size in window_sizes(len(row["words"])):
+            for at, word in enumerate(row["words"]):
+                if word in places:
+                    places[word].append(str(len(windows) * MOST_WORDS + at))
+            windows.append(F.struct(F.lit(row["license"]).alias("license"), F.split(F.lit(",".join(own)), ",").alias("pairs"),
+                                    F.lit(len(own)).alias("n"), F.lit(size).alias("size")))
+    told = F.array(*windows)
+    placed = F.map_from_arrays(F.split(F.lit(",".join(anchors)), ","),
+                               F.array(*[F.split(F.lit(",".join(places[a])), ",").cast("array<int>") for a in anchors]))
+
+    def scored(pairs: Column, window: Column) -> Column:
+        def compared(t: Column) -> Column:
+            own = F.array_distinct(F.slice(pairs, window["first"] + 1, t["size"] - 1))
+            return let(own, lambda o: let(F.size(F.array_intersect(o, t["pairs"])), lambda shared: F.struct(
+                (-shared).alias("minus_shared"), (-2.0 * shared / (F.size(o) + t["n"])).alias("minus_dice"), t["license"].alias("license"),
+                window["first"].alias("first"), F.least(window["first"] + t["size"] - 1, F.size(pairs)).alias("last"))))
+
+        return let(F.get(told, window["t"]), compared)
+
+    def matches(words: Column) -> Column:
+        """The best matches that do not overlap, best first."""
+        def around(i: Column) -> Column:
+            return F.transform(placed[F.get(words, i)], lambda code: F.struct(
+                F.floor(code / MOST_WORDS).cast("int").alias("t"), F.greatest(F.lit(0), i - code % MOST_WORDS).alias("first")))
+
+        anchored_at = F.filter(indexes(F.size(words)), lambda i: F.get(words, i).isin(anchors))
+        places_found = F.array_distinct(F.flatten(F.transform(anchored_at, around)))
+        close = let(bigrams(words), lambda pairs: F.filter(
+            F.transform(places_found, lambda w: scored(pairs, w)), lambda m: -m["minus_dice"] >= min_dice))
+        return let(F.array_sort(close), lambda found: F.aggregate(found, F.slice(found, 1, 0), lambda kept, m: F.when(
+            F.exists(kept, lambda k: (k["first"] <= m["last"]) & (m["first"] <= k["last"])), kept).otherwise(F.concat(kept, F.array(m)))))
+
+    def notices(text: Column) -> Column:
+        def described(found: Column) -> Column:
+            def one(m: Column) -> Column:
+                start, end = F.get(found, m["first"])["start"], F.get(found, m["last"])["end"]
+                return F.struct(m["license"].alias("license"), (-m["minus_dice"]).alias("dice"),
+                                F.substring(text, (start + 1).cast("int"), (end - start).cast("int")).alias("passage"))
+
+            return F.array_distinct(F.transform(let(F.transform(found, lambda w: F.lower(w["found"])), matches), one))
+
+        return let(spans(text, WORD), described)
+
+    anchored = let(F.lower("text"), lambda p: reduce(or_, [p.contains(a) for a in anchors]))
+    matched = notices(F.when(anchored, F.col("text")).otherwise(""))
     return docs.select("doc_id", matched.alias("notices")).select(
         "doc_id", F.array_sort(F.array_distinct(F.col("notices.license"))).alias("licenses"), "notices")
