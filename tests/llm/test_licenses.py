@@ -55,3 +55,31 @@ def test_notices_among_other_words_and_in_comments(spark):
     rows = {r["doc_id"]: r for r in licenses.license_notices(docs).collect()}
     assert [rows[i]["licenses"] for i in range(3)] == list(texts.values())
     assert [tuple(n) for n in rows[0]["notices"]] == [("MIT", 1.0, "Released under the MIT License")]
+
+
+def test_a_real_notice_of_each_licence(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+           "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version.\n")
+    bsd = licenses.BSD_CONDITIONS.replace("1. ", "\n\n* ").replace("2. ", "\n\n* ")
+    disclaimer = "\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES"
+    texts = {
+        "GPL-2.0": gnu.format("General Public License", 2), "GPL-3.0": gnu.format("General Public License", 3),
+        "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"), "LGPL-3.0": gnu.format("Lesser General Public License", 3),
+        "AGPL-3.0": gnu.format("Affero General Public License", 3),
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not "
+                   "distributed with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */",
+        "BSD-2-Clause": bsd + disclaimer,
+        "BSD-3-Clause": bsd + "\n\n* Neither the name of Foo Inc. nor the names of its contributors may be used to endorse or promote products "
+                        "derived from this software without specific prior written permission." + disclaimer,
+        "ISC": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided "
+               "that the above\ncopyright notice and this permission notice appear in all copies.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "MIT": licenses.PARAGRAPHS["MIT"][0], "Apache-2.0": licenses.PARAGRAPHS["Apache-2.0"][0],
+        "CC0-1.0": "To the extent possible under law, Foo has waived all copyright and related or neighboring rights to this work.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."}
+    assert set(texts) == set(licenses.NAMES)
+    docs = spark.createDataFrame([(i, f"Some words before. {t} And some after.") for i, t in enumerate(texts.values())], "doc_id long, text string")
+    got = {r["doc_id"]: r["licenses"] for r in licenses.license_notices(docs).collect()}
+    assert {spdx: got[i] for i, spdx in enumerate(texts)} == {spdx: [spdx] for spdx in texts}

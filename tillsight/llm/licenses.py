@@ -23,10 +23,14 @@ NAMES = {
     "Apache-2.0": ["the Apache License, Version 2.0"],
     "GPL-2.0": ["the GNU General Public License, version 2"],
     "GPL-3.0": ["the GNU General Public License, version 3"],
+    "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
+    "ISC": ["the ISC License"],
+    "Unlicense": ["the Unlicense"],
     "CC0-1.0": ["CC0 1.0"],
     "CC-BY-4.0": ["CC BY 4.0", "the Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "the Creative Commons Attribution-ShareAlike 4.0 International License"],
@@ -35,6 +39,16 @@ NAMES = {
 # Sentences that put a work under a licence.
 SENTENCES = ["Licensed under {}.", "Released under {}.", "This work is licensed under {}.",
              "This project is licensed under the terms of {}."]
+GNU_HEADER = ("is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+              "Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+GNU_ONLY = "under the terms of the GNU {} version {} as published by the Free Software Foundation"
+CREATIVE_COMMONS = ("By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions "
+                    "of this Creative Commons {} 4.0 International Public License (\"Public License\").")
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+    "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
 # Standard headers, and paragraphs of licence texts that no other licence has.
 PARAGRAPHS = {
     "MIT": [
@@ -45,7 +59,40 @@ PARAGRAPHS = {
         "conditions:"],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at"],
+        "compliance with the License. You may obtain a copy of the License at",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND "
+        "DISTRIBUTION"],
+    "GPL-2.0": [GNU_HEADER.format("General Public License", "2"), GNU_ONLY.format("General Public License", "2"),
+                "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "GPL-3.0": [GNU_HEADER.format("General Public License", "3"), GNU_ONLY.format("General Public License", "3"),
+                "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "LGPL-2.1": [GNU_HEADER.format("Lesser General Public License", "2.1"),
+                 "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+    "LGPL-3.0": [GNU_HEADER.format("Lesser General Public License", "3"),
+                 "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "AGPL-3.0": [GNU_HEADER.format("Affero General Public License", "3"),
+                 "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "Mozilla Public License Version 2.0 1. Definitions"],
+    "BSD-2-Clause": [BSD_CONDITIONS],
+    "BSD-3-Clause": [
+        BSD_CONDITIONS + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission."],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies."],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as "
+        "a compiled binary, for any purpose, commercial or non-commercial, and by any means."],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "Creative Commons Legal Code CC0 1.0 Universal"],
+    "CC-BY-4.0": [CREATIVE_COMMONS.format("Attribution")],
+    "CC-BY-SA-4.0": [CREATIVE_COMMONS.format("Attribution-ShareAlike")],
+    "CC-BY-NC-4.0": [CREATIVE_COMMONS.format("Attribution-NonCommercial")],
 }
 # Templates of this many words are also compared with shorter and longer windows, as words may be missing or added.
 LONG_WORDS = 20
