@@ -59,3 +59,16 @@ def test_proposals_like_certain_ones_are_added(spark):
     assert not any(got[i]["added"] for i in range(600))
     assert [tuple(s) for s in got[600]["added"]] == [("phone", 12, 28)]
     assert personal_data.find_personal_data(docs.where("false")).count() == 0
+
+
+def test_common_disguises_are_added(spark):
+    # Half of the phone numbers lack the plus sign, and most addresses are spelled out.
+    texts = [t for i in range(200) for t in (
+        f"Please call +1 (212) 555-{i:04d} today", f"Please call 1 (212) 555-{i:04d} today", f"Write to clerk{i}@shop{i % 7}.example today",
+        f"Write to clerk{i} [at] shop{i % 7} [dot] example today", f"Write to till{i} [at] shop{i % 5} [dot] example today",
+        f"The count was {i * 7919 % 10**7:07d} at last", f"Number 4111 1111 1111 {1112 + 10 * i:04d} failed")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: [s["kind"] for s in r["added"]] for r in personal_data.find_personal_data(docs).collect()}
+    wanted = [[], ["phone"], [], ["email"], ["email"], []]
+    assert all(got[i] == wanted[i % 7] for i in got if i % 7 < 6)
+    assert not any(got[i] for i in got if i % 7 == 6)

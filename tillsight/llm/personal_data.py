@@ -2,8 +2,10 @@
 
 Some spans are certain by their form.  Beside those, generous patterns propose
 everything that resembles them.  Boosted trees judge a proposal by its format
-and the words before it; they learn from proposals that are certain and those
-that are not.  Proposals whose calibrated probability is high enough are added.
+and the words before it.  They learn from certain spans, also in the disguises that
+people write them in, and from numbers that are no personal data; what is
+unclear teaches nothing.  Proposals whose calibrated probability is high enough
+are added.
 """
 
 from __future__ import annotations
@@ -35,8 +37,13 @@ PROPOSED = {
 }
 CONTEXT_CHARS = 30
 CONTEXT = "phone|tel|call|mobile|fax|contact|mail|card|visa|credit|account|address|server|host"
-# A leading plus does not count: it alone would give away what is certain.
+# A leading plus does not count, so a certain phone number also stands for the same one without it.
 FEATURES = ["mail", "digits", "chars", "parts", "dots", "dashes", "spaces", "brackets", "context"]
+# How people write the @ of an address, and the dots of its host, to hide it from programs.
+DISGUISES = [(" [at] ", " [dot] "), ("[at]", "[dot]"), (" [at] ", "."), (" @ ", ".")]
+# Dates and numbers with grouped thousands.
+DATE_OR_AMOUNT = (r"^(?:(?:19|20)[0-9]{2}([.-])[0-9]{1,2}\1[0-9]{1,2}(?:\x20.*)?|[0-9]{1,2}([.-])[0-9]{1,2}\2(?:19|20)[0-9]{2}(?:\x20.*)?"
+                  r"|[0-9]{1,3}(?:\.[0-9]{3}){2,})$")
 # The trees learn from the proposals in about this many documents.
 SAMPLE_DOCS = 20_000
 MIN_PROBABILITY = 0.9
@@ -68,34 +75,64 @@ def certain_spans(text: Column, kind: str) -> Column:
     return F.filter(spans(text, FORMS[kind]), lambda s: is_certain(kind, s["found"]))
 
 
+def described(text: Column, found: Column, mail: int) -> Column:
+    """Spans of ``text`` with their features, and what their form tells for sure.
+
+    ``certain`` spans are personal data and ``foreign`` ones are none: numbers too
+    long for a phone that fail the checksum of cards, dates, amounts, short
+    unbroken numbers without a word like "phone" before them, and addresses
+    without a domain.  ``card`` numbers pass the checksum.
+    """
+    def one(s: Column) -> Column:
+        whole = s["found"]
+        body = F.ltrim(whole, F.lit("+"))
+        before = F.lower(F.substring(text, F.greatest(F.lit(1), s["start"] - CONTEXT_CHARS + 1).cast("int"),
+                                     F.least(F.lit(CONTEXT_CHARS), s["start"]).cast("int")))
+        forms = {k: whole.rlike(f"^{FORMS[k]}$") & is_certain(k, whole) for k in KINDS}
+        counts = {"digits": "0-9", "dots": ".", "dashes": r"\-", "spaces": r"\x20", "brackets": r"()\[\]"}
+        values = {k: F.length(F.regexp_replace(body, f"[^{chars}]+", "")) for k, chars in counts.items()}
+        values |= {"mail": F.lit(mail), "chars": F.length(body), "context": before.rlike(CONTEXT).cast("int"),
+                   "parts": F.size(F.split(body, "[^A-Za-z0-9]+"))}
+        card = F.lit(False) if mail else is_certain("card", whole)
+        if mail:
+            foreign = ~whole.rlike(r"(?:@|at[)\]]).*(?:\.|[(\[]dot[)\]])")
+        else:
+            short = (values["digits"] < 9) & body.rlike("^[0-9]+$") & (values["context"] == 0)
+            foreign = short | ((values["digits"] > 15) & ~card) | body.rlike(DATE_OR_AMOUNT)
+        return F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), reduce(or_, forms.values()).alias("certain"), forms["ip"].alias("ip"),
+            foreign.alias("foreign"), card.alias("card"), *[values[f].cast("double").alias(f) for f in FEATURES])
+
+    return F.transform(found, one)
+
+
 def proposals(text: Column) -> Column:
-    """Everything that resembles personal data, with its features and whether it is certain by itself."""
-    def described(found: Column, mail: int) -> Column:
-        def one(s: Column) -> Column:
-            whole = s["found"]
-            body = F.ltrim(whole, F.lit("+"))
-            before = F.lower(F.substring(text, F.greatest(F.lit(1), s["start"] - CONTEXT_CHARS + 1).cast("int"),
-                                         F.least(F.lit(CONTEXT_CHARS), s["start"]).cast("int")))
-            certain = reduce(or_, [whole.rlike(f"^{FORMS[k]}$") & is_certain(k, whole) for k in KINDS])
-            counts = {"digits": "0-9", "dots": ".", "dashes": r"\-", "spaces": r"\x20", "brackets": r"()\[\]"}
-            values = {k: F.length(F.regexp_replace(body, f"[^{chars}]+", "")) for k, chars in counts.items()}
-            values |= {"mail": F.lit(mail), "chars": F.length(body), "context": before.rlike(CONTEXT).cast("int"),
-                       "parts": F.size(F.split(body, "[^A-Za-z0-9]+"))}
-            return F.struct(
-                s["start"].alias("start"), s["end"].alias("end"), certain.alias("certain"),
-                *[values[f].cast("double").alias(f) for f in FEATURES])
-
-        return F.transform(found, one)
-
-    return F.concat(described(spans(text, PROPOSED["number"]), 0), described(spans(text, PROPOSED["mail"]), 1))
+    """Everything that resembles personal data, described."""
+    return F.concat(described(text, spans(text, PROPOSED["number"]), 0), described(text, spans(text, PROPOSED["mail"]), 1))
+
+
+def disguised(text: Column) -> Column:
+    """The certain e-mail addresses of a text, described as if they were written in each of the disguises."""
+    def rewritten(s: Column) -> Column:
+        return F.array(*[F.struct(s["start"].alias("start"), s["end"].alias("end"), F.regexp_replace(
+            F.regexp_replace(s["found"], r"\.(?=[^@]*$)", dot), "@", at).alias("found")) for at, dot in DISGUISES])
+
+    return described(text, F.flatten(F.transform(certain_spans(text, "email"), rewritten)), 1)
 
 
 def fit_judge(docs: DataFrame) -> BoostedScore:
-    """Trees that tell certain proposals from others by format and context, on a bounded sample of documents."""
+    """Trees that tell personal data from other things by format and context, on a bounded sample of documents."""
     share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
     sampled = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = sampled.select("doc_id", F.explode(proposals(F.coalesce("text", F.lit("")))).alias("p")).select("doc_id", "p.*")
-    return BoostedScore(rows, FEATURES, "certain", F.struct("doc_id", "start"))
+
+    def examples(found: Column, label: Column) -> DataFrame:
+        return sampled.select("doc_id", F.explode(found).alias("p")).select("doc_id", "p.*").withColumn("personal", label)
+
+    text = F.coalesce("text", F.lit(""))
+    # IP addresses have no other way of writing to learn.
+    plain = examples(proposals(text), F.col("certain")).where("not ip and (certain or foreign)")
+    rows = plain.union(examples(disguised(text), F.lit(True)))
+    return BoostedScore(rows, FEATURES, "personal", F.struct("doc_id", "start"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -113,9 +150,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return F.transform(found, lambda s: F.struct(kind.alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 
     certain = F.concat(*[listed(certain_spans(text, kind), F.lit(kind)) for kind in KINDS])
-    likely = F.filter(proposals(text), lambda p: ~p["certain"] & (judge.margin({f: p[f] for f in FEATURES}) >= least))
-    kinds = {"email": lambda p: p["mail"] == 1, "card": lambda p: (p["mail"] == 0) & (p["digits"] > 12),
-             "phone": lambda p: (p["mail"] == 0) & (p["digits"] <= 12)}
+    likely = F.filter(proposals(text), lambda p: ~p["certain"] & ~p["foreign"] & (judge.margin({f: p[f] for f in FEATURES}) >= least))
+    kinds = {"email": lambda p: p["mail"] == 1, "card": lambda p: p["card"],
+             "phone": lambda p: (p["mail"] == 0) & ~p["card"]}
     added = let(likely, lambda found: F.concat(*[listed(F.filter(found, test), F.lit(kind)) for kind, test in kinds.items()]))
     return docs.select("doc_id", certain.alias("certain"), added.alias("added"))
 
