@@ -3,8 +3,9 @@
 An encoding is the best path through the pieces that match a text.  A boundary
 between chunks has few states: the pieces that may lie across it.  Each chunk
 turns into a table of the best score from every state at its start to every
-state at its end.  These tables combine by max-plus products, which gives the
-state at every boundary; then each chunk traces its own pieces back alone.
+state at its end.  The best scores pass through a document's tables in order,
+which gives the state at every boundary; then each chunk traces its own pieces
+back alone.
 
 Unigram models score a path by the sum of its pieces.  For BPE models a path
 scores 0 if each two neighbours are what merging their joined text gives, and
