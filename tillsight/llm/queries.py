@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import (credential_links, decontamination, licenses, personal_data, quality_rules, resampling,
-                           sentencepiece_scan, sharding, simhash, toxicity)
+from tillsight.llm import (collocations, credential_links, decontamination, inner_products, licenses, personal_data,
+                           quality_rules, resampling, sentencepiece_scan, sharding, simhash, toxicity)
 from tillsight.llm.storage import read_table
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -92,3 +92,16 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_position(order, s["kind"]).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
     return found.select("doc_id", *counts, F.sha2(personal_data.as_text(F.col("certain")), 256).alias("base_sha256"),
                         personal_data.as_text(F.array_sort(ranked)).alias("spans"))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def closest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 50th embedding the five others with the largest inner product, components in steps of 1/256."""
+    steps = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.when(
+        F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))), steps).alias("vector"))
+    return inner_products.largest_products(vectors, F.col("vec_id") % 50 == 0)
