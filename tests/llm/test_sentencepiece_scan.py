@@ -28,12 +28,24 @@ def unigram(bpe):
     return bpe.replace(trainer, trainer.replace(b"\x18\x02", b"\x18\x01"))
 
 
+def states_in_order(tables):
+    """The states of the best path at all boundaries, by walking through the tables from the first to the last."""
+    best = {a: (0.0, [a]) for a, _ in tables[0]}
+    for table in tables:
+        after = {}
+        for (a, b), score in table.items():
+            if a in best and (b not in after or best[a][0] + score > after[b][0]):
+                after[b] = best[a][0] + score, [*best[a][1], b]
+        best = after
+    return max(best.values())[1]
+
+
 def in_chunks(own, text, size):
     z = own.processor.normalize(text)
     cuts = [(a, min(len(z), a + size)) for a in range(0, len(z), size)]
     if not cuts:
         return []
-    path = scan.boundary_states([{(a, b): s for a, b, s in own.transfer(z, *cut)} for cut in cuts])
+    path = states_in_order([{(a, b): s for a, b, s in own.transfer(z, *cut)} for cut in cuts])
     return [i for cut, a, b in zip(cuts, path, path[1:]) for i in own.between(z, *cut, a, b)]
 
 
@@ -47,7 +59,7 @@ def made_up_texts(count):
 def test_ids_equal_the_library_for_every_chunk_size(kind, request):
     model = request.getfixturevalue(kind)
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    own = scan.lattice(model)
+    own, pieces = scan.lattice(model), scan.piece_bytes(model)
     assert own.bpe == (kind == "bpe")
 
     def same(got, want):
@@ -55,7 +67,7 @@ def test_ids_equal_the_library_for_every_chunk_size(kind, request):
             return got == want
         # The library adds single-precision scores and so may miss the best path by a little.
         total = [sum(map(library.get_score, ids)) for ids in (got, want)]
-        return own.decode(got) == own.decode(want) and total[0] >= total[1]
+        return scan.text_of(got, pieces) == scan.text_of(want, pieces) and total[0] >= total[1]
 
     for text in TEXTS + made_up_texts(150):
         want = library.encode(text)
@@ -64,10 +76,20 @@ def test_ids_equal_the_library_for_every_chunk_size(kind, request):
             assert same(in_chunks(own, text, size), want), (text, size)
 
 
-def test_tables_combine_to_the_best_path():
-    s, a, b, e = (0, 0), (3, 5), (4, 5), (9, 9)
-    tables = [{(s, a): -1.0, (s, b): -3.0}, {(a, e): -9.0, (b, e): -1.0}]
-    assert scan.boundary_states(tables) == [s, b, e]
+def test_tables_combine_to_the_best_path(spark):
+    """Made-up tables of documents of 1 to 9 chunks, with states that lead nowhere."""
+    rng, rows, want = random.Random(4), [], {}
+    for row, count in enumerate([1, 2, 3, 4, 5, 7, 8, 9]):
+        bounds = [[(n, n + k) for k in range(rng.randint(1, 3))] for n in range(count + 1)]
+        tables = [{(a, b): -rng.random() for a in left for b in right if (a, b) == (left[0], right[0]) or rng.random() < 0.6}
+                  for left, right in zip(bounds, bounds[1:])]
+        path = states_in_order(tables)
+        want |= {(row, n): ends for n, ends in enumerate(zip(path, path[1:]))}
+        rows += [(row, n, count - 1, a, b, score) for n, table in enumerate(tables) for (a, b), score in table.items()]
+    state = "struct<first:long,end:long>"
+    table = spark.createDataFrame(rows, f"row long, chunk long, last long, a {state}, b {state}, score double")
+    got = scan.boundary_states(table).collect()
+    assert {(r["row"], r["chunk"]): (tuple(r["a"]), tuple(r["b"])) for r in got} == want and len(got) == len(want)
 
 
 def test_documents_round_trip(spark, bpe):

@@ -3,9 +3,13 @@
 An encoding is the best path through the pieces that match a text.  A boundary
 between chunks has few states: the pieces that may lie across it.  Each chunk
 turns into a table of the best score from every state at its start to every
-state at its end.  The best scores pass through a document's tables in order,
-which gives the state at every boundary; then each chunk traces its own pieces
-back alone.
+state at its end.  The tables of neighbours are multiplied in pairs, where sums
+take the place of products and the larger score that of a sum, until one is left
+per document.  On the way back each product gives the state in its middle, so all
+boundaries are known, and each chunk traces its own pieces back alone.
+
+Texts without such a boundary, short documents and the inside of a chunk between
+two words, are left to the SentencePiece library.
 
 Unigram models score a path by the sum of its pieces.  For BPE models a path
 scores 0 if each two neighbours are what merging their joined text gives, and
@@ -27,12 +31,15 @@ from pyspark.sql import functions as F
 from tillsight.llm.storage import stored
 
 CHUNK_CHARS = 1 << 14
-CACHED_WORDS = 500_000
+CACHED_PAIRS = 50_000
 SPACE = "▁"
 BPE = 2
 # What the library subtracts from the lowest score for a character without a piece.
 UNKNOWN_PENALTY = 10.0
 
+# Normaliser settings that add to those of a model: no space in front, and none removed.
+AS_IT_IS = b"\x1a\x04\x18\x00\x20\x00"
+
 State = tuple[int, int]  # first and last-plus-one character of the piece at a boundary; equal at a clean break
 
 
@@ -40,7 +47,8 @@ class Lattice:
     """The pieces of one model and the best paths through them."""
 
     def __init__(self, model: bytes):
-        self.processor = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.processor = sp = processor(model)
+        self.inner = processor(model + AS_IT_IS)
         self.bpe = _model_type(model) == BPE
         special = (sp.is_byte, sp.is_control, sp.is_unknown, sp.is_unused)
         known = [i for i in range(sp.get_piece_size()) if not any(test(i) for test in special)]
@@ -52,12 +60,8 @@ class Lattice:
         self.unknown_score = min(self.scores.values()) - UNKNOWN_PENALTY
         self.bytes = [i for i in range(sp.get_piece_size()) if sp.is_byte(i)]
         self.unknown = sp.unk_id()
-        self.raw = [bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else b"" if sp.is_control(i)
-                    else sp.id_to_piece(i).encode() for i in range(sp.get_piece_size())]
         # No piece crosses the start of a word, nor a line break; the text falls apart there.
         self.splits = not any(re.search(f"[^{SPACE}]{SPACE}|\n", p) for p in self.ids)
-        self.words = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+" if self.splits else r"[\s\S]+")
-        self.cache: dict[str, list[int]] = {}
         self.fits: dict[tuple[str, str], bool] = {}
         self.halves: dict[str, tuple[str, str] | None] = {}
 
@@ -86,7 +90,7 @@ class Lattice:
         key = (left, right)
         if (known := self.fits.get(key)) is not None:
             return known
-        if len(self.fits) >= CACHED_WORDS:
+        if len(self.fits) >= CACHED_PAIRS:
             self.fits.clear()
         self.fits[key] = known = self._apart(left, right)
         return known
@@ -147,31 +151,6 @@ class Lattice:
                         best[e] = (0.0, s)
         return best
 
-    def only_path(self, word: str) -> list[int]:
-        """Ids of a whole word in a BPE model, whose lattice has one path: the first that reaches the end."""
-        begun, scores, fits = self.begun, self.scores, self.fits
-        cuts, dead = [0], set()
-        while cuts[-1] < len(word):
-            s = cuts[-1]
-            left = word[cuts[-2]:s] if s else ""
-            ends = [s + 1]
-            for e in range(s + 2, len(word) + 1):
-                if word[s:e] not in begun:
-                    break
-                if word[s:e] in scores:
-                    ends.append(e)
-            for e in reversed(ends):
-                if e not in dead:
-                    piece = word[s:e]
-                    if (fit := fits.get((left, piece))) is None:
-                        fit = self.fit(left, piece)
-                    if fit:
-                        cuts.append(e)
-                        break
-            else:
-                dead.add(cuts.pop())
-        return [i for a, b in zip(cuts, cuts[1:]) for i in self.to_ids(word[a:b])]
-
     def trace(self, z: str, best: dict[int, tuple[float, int]], first: int, end: int) -> list[int]:
         """Ids of the pieces from ``first`` to ``end`` on the best path."""
         pieces = []
@@ -187,16 +166,8 @@ class Lattice:
         return [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
 
     def encode(self, z: str) -> list[int]:
-        """Ids of a stretch of text between clean breaks."""
-        out: list[int] = []
-        for word in self.words.findall(z):
-            if (ids := self.cache.get(word)) is None:
-                if len(self.cache) >= CACHED_WORDS:
-                    self.cache.clear()
-                ids = self.only_path(word) if self.bpe else self.trace(word, self.forward(word, (0, 0), len(word)), 0, len(word))
-                self.cache[word] = ids
-            out += ids
-        return out
+        """Ids of a stretch of normalised text between clean breaks."""
+        return self.inner.encode(z)
 
     def states(self, z: str, at: int) -> list[State]:
         """States that a path may have at a boundary: the pieces that end at it or cross it."""
@@ -247,9 +218,6 @@ class Lattice:
         tail = self.trace(z, self.forward(z, (cut[1], cut[1]), leave[0]), cut[1], leave[0])
         return head + self.encode(z[cut[0]:cut[1]]) + tail + last
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join([self.raw[i] for i in ids]).decode("utf-8", "replace").replace(SPACE, " ")[1:]
-
 
 def _model_type(model: bytes) -> int:
     """Field 3 of the trainer settings, which are field 2 of a model file; 1 (unigram) if unset."""
@@ -281,26 +249,61 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
             at += size
 
 
+@lru_cache(maxsize=4)
+def processor(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
+@lru_cache(maxsize=2)
+def piece_bytes(model: bytes) -> list[bytes]:
+    """What each id stands for in a text; the sign for a space is still in it."""
+    sp = processor(model)
+    return [bytes([int(sp.id_to_piece(i)[3:5], 16)]) if sp.is_byte(i) else b"" if sp.is_control(i)
+            else sp.id_to_piece(i).encode() for i in range(sp.get_piece_size())]
+
+
+def text_of(ids: list[int], pieces: list[bytes]) -> str:
+    return b"".join([pieces[i] for i in ids]).decode("utf-8", "replace").replace(SPACE, " ")[1:]
+
+
 @lru_cache(maxsize=2)
 def lattice(model: bytes) -> Lattice:
     return Lattice(model)
 
 
-def boundary_states(tables: list[dict[tuple[State, State], float]]) -> list[State]:
-    """The states of the best path at all boundaries, from the chunks' transfer tables in order."""
-    best = {state: (0.0, None) for state, _ in tables[0]}
-    steps = []
-    for table in tables:
-        after: dict[State, tuple[float, State]] = {}
-        for (a, b), score in table.items():
-            if a in best and (b not in after or best[a][0] + score > after[b][0]):
-                after[b] = (best[a][0] + score, a)
-        steps.append(after)
-        best = after
-    path = [max(best, key=lambda s: best[s][0])]
-    for after in reversed(steps):
-        path.append(after[path[-1]][1])
-    return path[::-1]
+def _neighbours(tables: DataFrame) -> DataFrame:
+    """Every way through two neighbouring chunks: the first one's ``chunk``, states ``a``, ``middle`` and ``b``, ``score``."""
+    second = tables.where("chunk % 2 = 1").select(
+        "row", (F.col("chunk") - 1).alias("chunk"), F.col("a").alias("middle"), "b", F.col("score").alias("more"))
+    first = tables.where("chunk % 2 = 0").withColumnRenamed("b", "middle")
+    return first.join(second, ["row", "chunk", "middle"]).withColumn("score", F.col("score") + F.col("more")).drop("more")
+
+
+def boundary_states(tables: DataFrame) -> DataFrame:
+    """``row``, ``chunk`` and the states ``a`` and ``b`` at both ends of every chunk on the best path of its row.
+
+    ``tables`` has one line for each path through a chunk: ``row``, ``chunk``
+    (from 0 to ``last``), ``a``, ``b`` and ``score``.
+    """
+    half = F.floor(F.col("chunk") / 2).alias("chunk")
+    levels = [stored(tables, "chunk-tables")]
+    while not levels[-1].where("last > 0").isEmpty():
+        products = _neighbours(levels[-1]).groupBy("row", half, "last", "a", "b").agg(F.max("score").alias("score"))
+        alone = levels[-1].where("chunk = last and chunk % 2 = 0").withColumn("chunk", half)
+        joined = products.unionByName(alone).withColumn("last", F.floor(F.col("last") / 2))
+        levels.append(stored(joined.select(tables.columns), "chunk-tables"))
+    best = levels.pop().groupBy("row", "chunk").agg(F.max(F.struct("score", "a", "b")).alias("best"))
+    states = best.select("row", "chunk", "best.a", "best.b")
+    for tables in reversed(levels):
+        above = stored(states, "boundary-states").withColumn("chunk", 2 * F.col("chunk"))
+        middle = _neighbours(tables).join(above, ["row", "chunk", "a", "b"]).groupBy("row", "chunk", "a", "b").agg(
+            F.max(F.struct("score", "middle")).alias("best"))
+        parts = F.explode(F.array(F.struct("chunk", "a", F.col("best.middle").alias("b")),
+                                  F.struct((F.col("chunk") + 1).alias("chunk"), F.col("best.middle").alias("a"), "b")))
+        ends = tables.where("chunk = last").select("row", "chunk").distinct()
+        states = middle.select("row", parts.alias("part")).select("row", "part.*").union(
+            above.join(ends, ["row", "chunk"]).select("row", "chunk", "a", "b"))
+    return states
 
 
 def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
@@ -315,15 +318,15 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
 
     @F.pandas_udf("array<int>")
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = lattice(model)
+        own = processor(model)
         for texts in batches:
-            yield pd.Series([own.encode(own.processor.normalize(t)) if t else [] for t in texts], dtype=object)
+            yield pd.Series([own.encode(t) if t else [] for t in texts], dtype=object)
 
     short = docs.where(~giant).select("doc_id", whole("text").alias("token_ids"))
     return short.union(_encode_giants(docs.where(giant), model, chunk_chars))
 
 
-CHUNK = "row long, doc_id long, chunk long, begin long, start long, end long, part string"
+CHUNK = "row long, doc_id long, chunk long, last long, begin long, start long, end long, part string"
 
 
 def _encode_giants(docs: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
@@ -332,29 +335,21 @@ def _encode_giants(docs: DataFrame, model: bytes, chunk_chars: int) -> DataFrame
         for batch in batches:
             for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
                 z = own.processor.normalize(text)
-                rows = []
+                rows, last = [], (len(z) - 1) // chunk_chars
                 for n, start in enumerate(range(0, len(z), chunk_chars)):
                     end = min(len(z), start + chunk_chars)
                     # Pieces at the boundaries, and one character beyond them, must be in sight.
                     begin, stop = max(0, start - own.longest - 1), min(len(z), end + own.longest + 1)
-                    rows.append((row, None if pd.isna(doc_id) else int(doc_id), n, begin, start, end, z[begin:stop]))
+                    rows.append((row, None if pd.isna(doc_id) else int(doc_id), n, last, begin, start, end, z[begin:stop]))
                 yield pd.DataFrame(rows, columns=[c.split()[0] for c in CHUNK.split(", ")]).astype({"doc_id": "Int64"})
 
     def tabulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = lattice(model)
         for batch in batches:
             for x in batch.itertuples():
-                rows = [(x.row, x.chunk, *(v + x.begin for v in (*a, *b)), score)
+                rows = [(x.row, x.chunk, x.last, *(v + x.begin for v in (*a, *b)), score)
                         for a, b, score in own.transfer(x.part, x.start - x.begin, x.end - x.begin)]
-                yield pd.DataFrame(rows, columns=["row", "chunk", "a0", "a1", "b0", "b1", "score"])
-
-    def combine(group: pd.DataFrame) -> pd.DataFrame:
-        tables: list[dict] = [{} for _ in range(int(group["chunk"].max()) + 1)]
-        for x in group.itertuples():
-            tables[x.chunk][(x.a0, x.a1), (x.b0, x.b1)] = x.score
-        path = boundary_states(tables)
-        return pd.DataFrame([(group["row"].iloc[0], n, *a, *b) for n, (a, b) in enumerate(zip(path, path[1:]))],
-                            columns=["row", "chunk", "a0", "a1", "b0", "b1"])
+                yield pd.DataFrame(rows, columns=["row", "chunk", "last", "a0", "a1", "b0", "b1", "score"])
 
     def backtrace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = lattice(model)
@@ -365,8 +360,10 @@ def _encode_giants(docs: DataFrame, model: bytes, chunk_chars: int) -> DataFrame
 
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
     chunks = stored(numbered.mapInPandas(split, CHUNK), "chunks")
-    tables = chunks.mapInPandas(tabulate, "row long, chunk long, a0 long, a1 long, b0 long, b1 long, score double")
-    states = tables.groupBy("row").applyInPandas(combine, "row long, chunk long, a0 long, a1 long, b0 long, b1 long")
+    tables = chunks.mapInPandas(tabulate, "row long, chunk long, last long, a0 long, a1 long, b0 long, b1 long, score double")
+    ends = [F.struct(F.col(f"{end}0").alias("first"), F.col(f"{end}1").alias("end")).alias(end) for end in "ab"]
+    states = boundary_states(tables.select("row", "chunk", "last", *ends, "score")).select(
+        "row", "chunk", *(F.col(f"{end}.{part}").alias(f"{end}{n}") for end in "ab" for n, part in enumerate(("first", "end"))))
     traced = chunks.join(states, ["row", "chunk"]).mapInPandas(backtrace, "row long, doc_id long, chunk long, ids array<int>")
     parts = F.array_sort(F.collect_list(F.struct("chunk", "ids")))
     return traced.groupBy("row", "doc_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("token_ids")).drop("row")
@@ -380,8 +377,8 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     """
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = lattice(model)
+        pieces = piece_bytes(model)
         for ids in batches:
-            yield pd.Series([own.decode(i) for i in ids], dtype=object)
+            yield pd.Series([text_of(i, pieces) for i in ids], dtype=object)
 
     return encoded.withColumn("text", text("token_ids"))
