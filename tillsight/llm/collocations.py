@@ -32,7 +32,7 @@ PREPARE = bytes.maketrans(UPPER + b"\t" + BREAKS, UPPER.lower() + b" " + BREAK *
 NO_LANG = "und"
 SCALE = 1_000_000
 # Texts are counted in runs of about so many bytes, cut where a phrase ends anyway.
-RUN_BYTES = 1 << 23
+RUN_BYTES = 1 << 21
 MARKS = 1 << 24
 # What a phrase's mark says: it is frequent; it may pass the bar when a word is added behind or
 # before it; it passes the bar itself, so longer phrases around it must be known.
@@ -98,11 +98,11 @@ def count_phrases(docs: DataFrame, size: int, least: int, marks: np.ndarray | No
     """``lang``, ``phrase`` and ``n`` of the phrases of ``size`` words that occur ``least`` times, over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            by_lang = defaultdict(list)
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                by_lang[lang].append(text)
-            for lang, texts in by_lang.items():
-                for run in _runs(texts):
+            texts, by_lang = batch["text"], defaultdict(list)
+            for row, lang in enumerate(batch["lang"].to_pylist()):
+                by_lang[lang].append(row)
+            for lang, rows in by_lang.items():
+                for run in _runs(texts[row].as_py() for row in rows):
                     phrases, n = phrase_counts(run, lang, size, marks)
                     yield pa.RecordBatch.from_pydict({"lang": [lang] * len(n), "phrase": phrases, "n": n}, COUNTED)
 

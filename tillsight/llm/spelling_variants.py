@@ -6,6 +6,9 @@ symbols, and each word's whole neighbourhood is formed over those: every word of
 symbols that is one edit away.  Words whose own symbols are in the neighbourhood
 are candidates, and the spelling itself decides.
 
+Neighbours that no word has are sorted out by a table of fixed size that every
+task gets, before the rest are joined.
+
 Words of symbols are numbers: the sum of each symbol times a power of an odd
 base, modulo 2 ** 64.  An edit changes the sum in one place and shifts what comes
 after, so a neighbour costs one step whatever the length of the word.
@@ -26,14 +29,16 @@ from tillsight.llm.storage import stored
 
 LETTERS = "A-Za-zÀ-ÿ"
 WORD, GAP = re.compile(f"[{LETTERS}]+"), re.compile(f"[^{LETTERS}]")
-SYMBOLS = 8
+SYMBOLS = 12
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 # Letters of a text that are split into words at once, different words that a task counts at once,
 # and neighbours that it forms at once.
-TEXT_RUN, COUNTED_WORDS, FORMED_NEIGHBOURS = 1 << 20, 1 << 19, 1 << 20
+TEXT_RUN, COUNTED_WORDS, FORMED_NEIGHBOURS = 1 << 20, 1 << 18, 1 << 19
 # A word's own form is so many times as frequent as the word.
 DOMINANCE = 5
+# Bits of the table that tells which keys words have.
+KEY_BITS = 26
 
 
 def _parts(text: str) -> Iterator[str]:
@@ -58,8 +63,8 @@ def word_counts(docs: DataFrame, shortest: int = 6, least: int = 5) -> DataFrame
 
         counts: Counter[str] = Counter()
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                for part in _parts(text):
+            for text in batch["text"]:
+                for part in _parts(text.as_py()):
                     counts.update(WORD.findall(part))
                     if len(counts) >= COUNTED_WORDS:
                         yield lowered()
@@ -91,32 +96,57 @@ def keys_and_neighbours(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return key[:, 0].view(np.int64), np.concatenate([key, shorter, *same, *longer], axis=1).view(np.int64)
 
 
-def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``id``, ``key`` and ``own``: a word's own key, and once each the keys of its neighbourhood."""
+def _same_length(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and code points of the words of a batch, few enough of one length at a time."""
+    ids, texts = batch["id"].to_numpy(), batch["word"].to_pylist()
+    lengths = np.array([len(t) for t in texts])
+    for length in np.unique(lengths):
+        at = np.flatnonzero(lengths == length)
+        step = max(1, FORMED_NEIGHBOURS // (2 * SYMBOLS * (int(length) + 1)))
+        for some in np.split(at, range(step, len(at), step)):
+            letters = "".join([texts[i] for i in some]).encode("utf-32-le")
+            yield ids[some], np.frombuffer(letters, "<u4").reshape(len(some), length)
+
+
+def _own_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids, texts = batch["id"].to_numpy(), batch["word"].to_pylist()
-        lengths = np.array([len(t) for t in texts])
-        for length in np.unique(lengths):
-            at = np.flatnonzero(lengths == length)
-            step = max(1, FORMED_NEIGHBOURS // (2 * SYMBOLS * (int(length) + 1)))
-            for some in np.split(at, range(step, len(at), step)):
-                points = np.frombuffer("".join([texts[i] for i in some]).encode("utf-32-le"), "<u4").reshape(len(some), length)
-                own, near = keys_and_neighbours(points)
-                near.sort(axis=1)
-                first = np.ones(near.shape, bool)
-                first[:, 1:] = near[:, 1:] != near[:, :-1]
-                word = np.repeat(ids[some], first.sum(1))
-                yield pa.RecordBatch.from_pydict({
-                    "id": np.concatenate([ids[some], word]), "key": np.concatenate([own, near[first]]),
-                    "own": np.arange(len(own) + len(word)) < len(own)})
+        for ids, words in _same_length(batch):
+            yield pa.RecordBatch.from_pydict({"near": ids, "key": keys_and_neighbours(words)[0]})
+
+
+def _key_table(keys: DataFrame) -> np.ndarray:
+    """One bit per value of the last ``KEY_BITS`` bits of ``key``, set if a key ends in them.
+
+    64 bits come in one row, so their number bounds what reaches the Spark driver.
+    """
+    last = F.col("key").bitwiseAND((1 << KEY_BITS) - 1)
+    rows = keys.select(last.alias("last")).groupBy(F.expr("last div 64").alias("row")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(last % 64 as int)))").alias("bits")).toArrow()
+    table = np.zeros(1 << KEY_BITS - 6, np.int64)
+    table[rows["row"].to_numpy()] = rows["bits"].to_numpy()
+    return table
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """Pairs ``id``, ``near`` of words (``id``, ``word``, both unique) that one edit turns into each other, both ways round."""
-    keys = stored(words.select("id", "word").mapInArrow(_neighbourhoods, "id long, key long, own boolean"), "spelling-keys")
-    own = keys.where("own").select("key", F.col("id").alias("near"))
-    candidates = keys.where("not own").select("key", "id").join(own, "key").where("id <> near")
     spelt = words.select("id", "word")
+    own = stored(spelt.mapInArrow(_own_keys, "near long, key long"), "word-keys")
+    table = _key_table(own)
+
+    def neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Once each the keys in a word's neighbourhood that some word may have."""
+        for batch in batches:
+            for ids, letters in _same_length(batch):
+                keys = keys_and_neighbours(letters)[1]
+                last = keys & ((1 << KEY_BITS) - 1)
+                row, column = np.nonzero(table[last >> 6] >> (last & 63) & 1)
+                found = keys[row, column]
+                order = np.lexsort((found, row))
+                row, found = row[order], found[order]
+                first = np.append(True, (row[1:] != row[:-1]) | (found[1:] != found[:-1]))[:len(row)]
+                yield pa.RecordBatch.from_pydict({"id": ids[row[first]], "key": found[first]})
+
+    candidates = spelt.mapInArrow(neighbourhoods, "id long, key long").join(own, "key").where("id <> near")
     both = candidates.join(spelt, "id").join(spelt.select(F.col("id").alias("near"), F.col("word").alias("other")), "near")
     return both.where(F.levenshtein("word", "other", 1) == 1).select("id", "near")
 
