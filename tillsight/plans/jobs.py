@@ -8,6 +8,8 @@ produce their result, are the exception and say so).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions import labels as L
@@ -15,9 +17,11 @@ from tillsight.functions.series import chart_series as _chart_series
 from tillsight.operators import anomalies as A
 from tillsight.operators import baskets as B
 from tillsight.operators import cleaning as C
+from tillsight.operators import conform as CF
 from tillsight.operators import customers as K
 from tillsight.operators import forecast as FC
 from tillsight.operators import loyalty as LY
+from tillsight.operators import next_purchase as NP
 from tillsight.operators import quality as Q
 from tillsight.operators import ranking as RK
 from tillsight.operators import revenue as R
@@ -28,6 +32,8 @@ from tillsight.sources import feed as feed_source
 from tillsight.sources import tables
 from tillsight.sources.sinks import job_folder, read_current, replace_table
 
+log = logging.getLogger(__name__)
+
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.invoice_lines(spark, data_dir)
@@ -418,3 +424,20 @@ def cross_sell_offers(spark, data_dir):
     sales, table = clean(spark, data_dir), job_folder(spark, "cross_sell_offers", data_dir)
     replace_table(B.cross_sell_offers(sales, B.association_rules(B.baskets(sales))), table)
     return read_current(spark, table)
+
+
+def conform_sales(spark, data_dir):
+    """Replace the table of clean lines with uniform product and country texts, and return it."""
+    table = job_folder(spark, "conformed_sales", data_dir)
+    replace_table(CF.conform_sales(clean_sales(spark, data_dir), tables.stock_catalog(spark, data_dir)), table)
+    return read_current(spark, table, schema=CLEAN_SCHEMA)
+
+
+def next_purchase(spark, data_dir):
+    """Train on past purchases, replace the table of scores and report how well the held-out ones ranked."""
+    slices, table = job_folder(spark, "purchase_slices", data_dir), job_folder(spark, "next_purchase", data_dir)
+    replace_table(NP.purchase_slices(clean(spark, data_dir)), slices)
+    replace_table(NP.next_purchase(read_current(spark, slices)), table)
+    scored = read_current(spark, table)
+    log.info("next purchase: buyers ranked before others in %s of pairs", NP.ranking_quality(scored))
+    return scored

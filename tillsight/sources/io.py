@@ -16,22 +16,34 @@ def _header_name(cell: Column) -> Column:
     return F.lower(F.regexp_replace(cell, r"[_\s﻿]", ""))
 
 
+def _is_header(names: Column) -> Column:
+    wanted = F.array(*[F.lit(f.replace("_", "")) for f in SALE_FIELDS])
+    return F.size(F.array_intersect(names, wanted)) == len(SALE_FIELDS)
+
+
+def _widest_header(spark: SparkSession, path: str) -> int:
+    """Columns of the file with most of them.  Spark would take the number from one file for all."""
+    cells = F.split(F.translate("value", '"', ""), ",")
+    headers = spark.read.text(path).where(_is_header(F.transform(cells, _header_name)))
+    return headers.agg(F.max(F.size(cells))).first()[0] or len(RAW_TILL_SCHEMA)
+
+
 def read_till_csv(spark: SparkSession, path: str) -> DataFrame:
     """Raw till lines from CSV files, each column found by its header name.
 
-    Files may order their columns differently, so the header row of every file
+    Files may differ in the order and number of their columns, so the header row of every file
     is joined to the file's lines.  Quoted fields may hold line breaks, so one
     task reads a whole file.  A file whose header lacks one of the eight
     sale fields fails the read.  Empty fields are null, as is text where a
     number is needed; ``17850.0`` counts as a whole number.  Files without the
     two load fields get their own path and modification time.
     """
-    cells = spark.read.csv(path, header=False, multiLine=True, escape='"')
+    columns = ", ".join(f"c{n} string" for n in range(_widest_header(spark, path)))
+    cells = spark.read.schema(columns).csv(path, header=False, multiLine=True, escape='"')
     lines = cells.select(F.array(*cells.columns).alias("cells"), F.col("_metadata.file_path").alias("file"),
                          F.col("_metadata.file_modification_time").alias("modified"))
     names = F.transform("cells", _header_name)
-    wanted = F.array(*[F.lit(f.replace("_", "")) for f in SALE_FIELDS])
-    is_header = F.size(F.array_intersect(names, wanted)) == len(SALE_FIELDS)
+    is_header = _is_header(names)
     headers = lines.where(is_header).select("file", names.alias("names")).distinct()
     placed = lines.where(~is_header).join(headers, "file", "left").withColumn(
         "names", F.coalesce("names", F.raise_error(F.concat(F.lit("no header with all sale fields in "), "file")).cast("array<string>")))
