@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.fixtures import DIRTY_LINES, raw_frame
 from tillsight.operators import cleaning, revenue
+from tillsight.plans import merge
 from tillsight.plans.merge import merge_landed_lines
 from tillsight.streaming import till
-from tillsight.streaming.store import CleanStore
+from tillsight.streaming.batches import add_lines
 
 DRAIN = {"availableNow": True}
 
@@ -59,27 +60,24 @@ def test_merge_is_idempotent_and_records_first_file(spark, scratch):
     assert firsts == {"landing/a.csv", "landing/b.csv"}
 
 
-def test_stopped_merge_goes_on_with_the_next_file(spark, scratch, monkeypatch):
-    raw, store_dir, add = _all_raw(spark), scratch + "/store", CleanStore.add_batch
-    merged = []
+def test_stopped_merge_is_done_anew(spark, scratch, monkeypatch):
+    raw, store = _all_raw(spark), scratch + "/store"
+    merge_landed_lines(spark, raw.where("source_file = 'landing/a.csv'"), store)
 
-    def stop_after_one(self, lines, *args, **kwargs):
-        if len(merged) == 1:
-            raise RuntimeError("stopped")
-        merged.append(lines)
-        return add(self, lines, *args, **kwargs)
+    def stop(*args):
+        raise RuntimeError("stopped")
 
-    monkeypatch.setattr(CleanStore, "add_batch", stop_after_one)
+    monkeypatch.setattr(merge, "write_batch", stop)
     with pytest.raises(RuntimeError):
-        merge_landed_lines(spark, raw, store_dir, files_per_commit=1)
+        merge_landed_lines(spark, raw, store)
     monkeypatch.undo()
-    store = CleanStore(spark, store_dir)
-    assert [r[0] for r in store.merged_files().collect()] == ["landing/a.csv"]
+    assert [r["source_file"] for r in merge.merged_files(spark, store).collect()] == ["landing/a.csv"]
     unnamed = raw.limit(3).withColumn("source_file", F.lit(None).cast("string"))
-    whole = merge_landed_lines(spark, raw.union(unnamed), store_dir, files_per_commit=1)
-    assert _sorted(whole.drop("first_file", "first_ingested_at")) == _sorted(cleaning.clean_sales(raw))
+    for _ in range(2):
+        whole = merge_landed_lines(spark, raw.union(unnamed), store)
+        assert _sorted(whole.drop("first_file", "first_ingested_at")) == _sorted(cleaning.clean_sales(raw))
     assert {r["first_file"] for r in whole.collect()} == {"landing/a.csv", "landing/b.csv"}
-    assert store.commits().count() == len(FILES) + 1
+    assert merge.merged_files(spark, store).where("source_file is not null").count() == len(FILES)
 
 
 def test_stream_restart_and_replay(spark, scratch):
@@ -88,14 +86,13 @@ def test_stream_restart_and_replay(spark, scratch):
     till.start_monthly_revenue(spark, landing, store_dir, ckpt, DRAIN).awaitTermination()
     _land(spark, landing, FILES[2:])
     till.start_monthly_revenue(spark, landing, store_dir, ckpt, DRAIN).awaitTermination()
-    store = CleanStore(spark, store_dir)
     expected = cleaning.clean_sales(_all_raw(spark))
-    assert _sorted(store.lines()) == _sorted(expected)
-    months = store.table("monthly_revenue", till.MONTHLY_REVENUE)
-    assert _sorted(months) == _sorted(revenue.monthly_sales(expected))
-    # Replaying a committed batch changes nothing.
-    assert store.add_batch(_all_raw(spark), "epoch-000000000000") is None
-    assert _sorted(store.lines()) == _sorted(expected)
+    for _ in range(2):
+        assert _sorted(till.clean_lines(spark, store_dir)) == _sorted(expected)
+        assert _sorted(till.monthly_revenue(spark, store_dir)) == _sorted(revenue.monthly_sales(expected))
+        # Writing the last batch again, as after a stop, replaces its rows.
+        last = raw_frame(spark, FILES[2][2], source_file=FILES[2][0], ingested_at=FILES[2][1])
+        till.write_batch(revenue.monthly_sales(add_lines(last, store_dir, 2)), f"{store_dir}/monthly_revenue", 2)
 
 
 def test_file_quality_stream(spark, scratch):

@@ -26,16 +26,14 @@ def test_no_python_udfs_in_report_queries(spark, data_root):
         assert "EvalPython" not in plan
 
 
-def test_store_reads_only_committed_attempts_and_touched_months(spark, scratch):
+def test_batches_are_compared_with_their_own_months_only(spark, scratch):
     from tests.fixtures import raw_frame
-    from tillsight.streaming.store import CleanStore
+    from tillsight.streaming.batches import add_lines, stored_lines
 
-    store = CleanStore(spark, scratch + "/store")
-    store.add_batch(raw_frame(spark), "b1")
-    plan = _plan(store.stored_lines(months=["2022-01"]))
-    assert "PartitionFilters" in plan
+    add_lines(raw_frame(spark), scratch, 0)
+    plan = _plan(stored_lines(spark, scratch).where("sale_month = '2022-01' and batch_id < 1"))
     scan = [line for line in plan.split("\n") if "PartitionFilters" in line][0]
-    assert "attempt" in scan and "sale_month" in scan
+    assert "batch_id" in scan and "sale_month" in scan
 
 
 WRITING_JOBS = {"clean_sales", "quarantine_invalid_lines", "reconcile_landing_manifest", "ingest_till_exports",

@@ -1,50 +1,47 @@
 """Merge newly landed till files into the stored clean sales table.
 
-Files are merged in landing order, a few at a time, and each such group is a
-committed batch of a :class:`~tillsight.streaming.store.CleanStore`.  A merge
-that stops midway keeps the groups it has committed, and the next call goes on
-with the first file that is not merged yet.  Merged files are skipped, lines
-equal in all eight sale fields to a stored line are not added again (so re-sent
-files add nothing), and each new line records the earliest-landed file it came
-from.
+One call merges all files that were not merged before, in one pass over their
+lines.  Lines equal in all eight sale fields to a stored line are not added
+again, so re-sent files add nothing, and each new line records the
+earliest-landed file it came from.  The names of merged files are written last:
+a merge that stops before that is done anew by the next call, which replaces
+what the stopped one wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillsight.session import new_run_id
-from tillsight.streaming.store import CleanStore
+from tillsight.schema import CLEAN_COLUMNS
+from tillsight.streaming.batches import add_lines, read_batches, stored_lines, write_batch
 
 ORIGIN = ["first_file", "first_ingested_at"]
-FILES_PER_COMMIT = 200
+FILES_SCHEMA = T.StructType().add("source_file", T.StringType())
 
 
-def merge_landed_lines(spark: SparkSession, landed: DataFrame, store_dir: str,
-                       files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
+def merged_files(spark: SparkSession, store_dir: str) -> DataFrame:
+    return read_batches(spark, f"{store_dir}/files", FILES_SCHEMA)
+
+
+def merge_landed_lines(spark: SparkSession, landed: DataFrame, store_dir: str) -> DataFrame:
     """Merge ``landed`` raw till lines; returns the whole stored clean table.
 
-    Lines that name no file cannot be skipped by file.  They are merged last,
-    in every call, and add only what is not stored yet.
+    Lines that name no file cannot be skipped by file.  They are looked at in
+    every call, and add only what is not stored yet.
     """
-    store = CleanStore(spark, store_dir)
-    files = landed.groupBy("source_file").agg(F.min("ingested_at").alias("landed_at")).persist()
-    try:
-        while names := _next_files(store, files, files_per_commit):
-            lines = landed.where(F.col("source_file").isin(names))
-            store.add_batch(lines, f"merge-{new_run_id()}", record_files=True)
-        if not files.where("source_file is null").isEmpty():
-            store.add_batch(landed.where("source_file is null"), f"merge-{new_run_id()}")
-    finally:
+    merged = merged_files(spark, store_dir)
+    waiting = landed.join(merged.where("source_file is not null").select("source_file"), "source_file", "left_anti")
+    if not waiting.isEmpty():
+        batch_id = merged.agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+        files = waiting.select("source_file").distinct().persist()
+        files.count()  # read before the table that it depends on is written
+        add_lines(waiting, store_dir, batch_id)
+        write_batch(files, f"{store_dir}/files", batch_id)
         files.unpersist()
-    return store.lines(extra=ORIGIN)
-
-
-def _next_files(store: CleanStore, files: DataFrame, count: int) -> list[str]:
-    waiting = files.where("source_file is not null").join(store.merged_files(), "source_file", "left_anti")
-    return [r["source_file"] for r in waiting.orderBy("landed_at", "source_file").limit(count).collect()]
+    return stored_clean_lines(spark, store_dir)
 
 
 def stored_clean_lines(spark: SparkSession, store_dir: str) -> DataFrame:
-    return CleanStore(spark, store_dir).lines(extra=ORIGIN)
+    return stored_lines(spark, store_dir).select(*CLEAN_COLUMNS, *ORIGIN)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.schema import FEED_QUARANTINE_SCHEMA, FEED_RECORD_SCHEMA, FEED_RESPONSE_SCHEMA
 from tillsight.sources.feed import feed_quarantine, feed_records
-from tillsight.streaming.store import BatchOutputs
+from tillsight.streaming.batches import read_batches, write_batch
 
 RECORD_SCHEMA = FEED_RECORD_SCHEMA
 QUARANTINE_SCHEMA = FEED_QUARANTINE_SCHEMA
@@ -26,11 +26,9 @@ def arriving_responses(spark: SparkSession, landing_dir: str, max_files_per_trig
 def start_feed_records(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                        trigger: dict | None = None, max_files_per_trigger: int = 1) -> StreamingQuery:
     """Parse each arriving response; unusable ones go to the quarantine table."""
-    outputs = BatchOutputs(spark, out_dir)
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        outputs.append(f"epoch-{epoch_id:012d}", {"records": feed_records(batch),
-                                                   "quarantine": feed_quarantine(batch)})
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(feed_records(batch), f"{out_dir}/records", batch_id)
+        write_batch(feed_quarantine(batch), f"{out_dir}/quarantine", batch_id)
 
     writer = arriving_responses(spark, landing_dir, max_files_per_trigger).writeStream.foreachBatch(handle)
     writer = writer.option("checkpointLocation", checkpoint_dir).trigger(**(trigger or {"processingTime": "1 hour"}))
@@ -38,8 +36,8 @@ def start_feed_records(spark: SparkSession, landing_dir: str, out_dir: str, chec
 
 
 def records_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return BatchOutputs(spark, out_dir).read("records", RECORD_SCHEMA)
+    return read_batches(spark, f"{out_dir}/records", RECORD_SCHEMA).drop("batch_id")
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return BatchOutputs(spark, out_dir).read("quarantine", QUARANTINE_SCHEMA)
+    return read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")

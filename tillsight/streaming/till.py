@@ -2,41 +2,31 @@
 
 Files are picked up from a landing folder in modification-time order (the
 order they landed), a bounded number per micro-batch.  Each micro-batch is
-handled in ``foreachBatch`` with ordinary batch DataFrame code and the
-results go to a :class:`~tillsight.streaming.store.CleanStore`, keyed by the
-micro-batch id.  Spark's checkpoint records which files each batch read; the
-store records which batches were committed.  After a stop, Spark replays the
-last unfinished batch with the same files and id, and the store skips it if
-it had already been committed, so every file counts exactly once.  There is
-no watermark: a late line updates the month of its sale whenever it lands.
+handled in ``foreachBatch`` with ordinary batch DataFrame code, and its results
+go to its own partition (see :mod:`tillsight.streaming.batches`).  Spark's
+checkpoint records which files each batch read.  After a stop, Spark replays the
+last unfinished batch with the same files and id, and its rows are replaced, so
+every file counts exactly once.  There is no watermark: a late line updates the
+month of its sale whenever it lands.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tillsight.operators import revenue
 from tillsight.operators.quality import file_quality
-from tillsight.operators.revenue import with_month
 from tillsight.plans import report
-from tillsight.schema import AMOUNT_TYPE, FILE_QUALITY_SCHEMA, RAW_TILL_SCHEMA
-from tillsight.streaming.store import BatchOutputs, CleanStore, TableSpec
-
-MONTHLY_REVENUE = TableSpec(
-    ["year", "month"],
-    {"monthly_revenue": "total_amount"},
-    T.StructType([T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-                  T.StructField("monthly_revenue", AMOUNT_TYPE)]),
-    prepare=with_month,
-)
-PRODUCT_REVENUE = TableSpec(
-    ["description"],
-    {"total_revenue": "total_amount", "total_quantity": "quantity"},
-    T.StructType([T.StructField("description", T.StringType()), T.StructField("total_revenue", AMOUNT_TYPE),
-                  T.StructField("total_quantity", T.LongType())]),
-)
+from tillsight.schema import AMOUNT_TYPE, CLEAN_COLUMNS, FILE_QUALITY_SCHEMA, RAW_TILL_SCHEMA
+from tillsight.streaming.batches import add_lines, read_batches, stored_lines, write_batch
 
+MONTHLY_SCHEMA = T.StructType().add("year", T.IntegerType()).add("month", T.IntegerType()).add("monthly_revenue", AMOUNT_TYPE)
+PRODUCT_SCHEMA = T.StructType().add("description", T.StringType()).add("total_revenue", AMOUNT_TYPE).add("total_quantity", T.LongType())
 
 
 def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -50,36 +40,55 @@ def landed_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: i
     )
 
 
-def _batch_key(epoch_id: int) -> str:
-    return f"epoch-{epoch_id:012d}"
-
-
 def _start(stream: DataFrame, handler, checkpoint_dir: str, trigger: dict | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(**(trigger or {"processingTime": "1 hour"}))
     return writer.start()
 
 
-def start_clean_sales(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str,
-                      trigger: dict | None = None, tables: dict[str, TableSpec] | None = None,
-                      max_files_per_trigger: int = 1) -> StreamingQuery:
-    """Keep the clean sales store (and any maintained tables) current."""
-    store = CleanStore(spark, store_dir)
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        store.add_batch(batch, _batch_key(epoch_id), tables=tables)
+def start_clean_sales(spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str, trigger: dict | None = None,
+                      max_files_per_trigger: int = 1, then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+    """Keep the stored clean lines current; ``then`` is called with the lines that a batch added, and its id."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        added = add_lines(batch, store_dir, batch_id)
+        if then:
+            then(added, batch_id)
 
     return _start(landed_lines(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, trigger)
 
 
+def clean_lines(spark: SparkSession, store_dir: str) -> DataFrame:
+    return stored_lines(spark, store_dir).select(*CLEAN_COLUMNS)
+
+
 def start_monthly_revenue(spark, landing_dir, store_dir, checkpoint_dir, trigger=None, max_files_per_trigger=1):
-    return start_clean_sales(spark, landing_dir, store_dir, checkpoint_dir, trigger,
-                             {"monthly_revenue": MONTHLY_REVENUE}, max_files_per_trigger)
+    """Keep revenue per month of sale current: each batch adds the revenue of its new lines."""
+    def add(lines: DataFrame, batch_id: int) -> None:
+        write_batch(revenue.monthly_sales(lines), f"{store_dir}/monthly_revenue", batch_id)
+
+    return start_clean_sales(spark, landing_dir, store_dir, checkpoint_dir, trigger, max_files_per_trigger, add)
 
 
 def start_product_revenue(spark, landing_dir, store_dir, checkpoint_dir, trigger=None, max_files_per_trigger=1):
-    return start_clean_sales(spark, landing_dir, store_dir, checkpoint_dir, trigger,
-                             {"product_revenue": PRODUCT_REVENUE}, max_files_per_trigger)
+    """Keep revenue and units per product current, in the same way."""
+    def add(lines: DataFrame, batch_id: int) -> None:
+        write_batch(revenue.product_sales(lines), f"{store_dir}/product_revenue", batch_id)
+
+    return start_clean_sales(spark, landing_dir, store_dir, checkpoint_dir, trigger, max_files_per_trigger, add)
+
+
+def _total(spark: SparkSession, table: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """Sums over what the batches added."""
+    sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name not in keys]
+    return read_batches(spark, table, schema).groupBy(*keys).agg(*sums)
+
+
+def monthly_revenue(spark: SparkSession, store_dir: str) -> DataFrame:
+    return _total(spark, f"{store_dir}/monthly_revenue", MONTHLY_SCHEMA, ["year", "month"])
+
+
+def product_revenue(spark: SparkSession, store_dir: str) -> DataFrame:
+    return _total(spark, f"{store_dir}/product_revenue", PRODUCT_SCHEMA, ["description"])
 
 
 def start_file_quality(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -88,16 +97,14 @@ def start_file_quality(spark: SparkSession, landing_dir: str, out_dir: str, chec
 
     A file lands whole in one micro-batch, so its row is final when written.
     """
-    outputs = BatchOutputs(spark, out_dir)
-
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        outputs.append(_batch_key(epoch_id), {"file_quality": file_quality(batch)})
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(file_quality(batch), f"{out_dir}/file_quality", batch_id)
 
     return _start(landed_lines(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, trigger)
 
 
 def file_quality_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return BatchOutputs(spark, out_dir).read("file_quality", FILE_QUALITY_SCHEMA)
+    return read_batches(spark, f"{out_dir}/file_quality", FILE_QUALITY_SCHEMA).drop("batch_id")
 
 
 def start_refresh_on_arrival(spark: SparkSession, landing_dir: str, store_dir: str, report_root: str,
@@ -105,15 +112,11 @@ def start_refresh_on_arrival(spark: SparkSession, landing_dir: str, store_dir: s
                              max_files_per_trigger: int = 1) -> StreamingQuery:
     """Republish the whole report after every batch of landed files.
 
-    New lines are merged into the clean store once; the sections are then
-    recomputed over all committed lines (recency, outlier bounds and basket
-    support depend on the whole table, so they are not updated
-    incrementally) and published as one run.
+    New lines are stored once; the sections are then recomputed over all stored
+    lines (recency, outlier bounds and basket support depend on the whole
+    table, so they are not updated incrementally) and published as one run.
     """
-    store = CleanStore(spark, store_dir)
+    def publish(added: DataFrame, batch_id: int) -> None:
+        report.publish_clean(spark, clean_lines(spark, store_dir), report_root)
 
-    def handle(batch: DataFrame, epoch_id: int) -> None:
-        store.add_batch(batch, _batch_key(epoch_id))
-        report.publish_clean(spark, store.lines(), report_root)
-
-    return _start(landed_lines(spark, landing_dir, max_files_per_trigger), handle, checkpoint_dir, trigger)
+    return start_clean_sales(spark, landing_dir, store_dir, checkpoint_dir, trigger, max_files_per_trigger, publish)
