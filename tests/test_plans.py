@@ -38,7 +38,7 @@ def test_batches_are_compared_with_their_own_months_only(spark, scratch):
 
 WRITING_JOBS = {"clean_sales", "quarantine_invalid_lines", "reconcile_landing_manifest", "ingest_till_exports",
                 "ingest_api_feed", "unified_clean_sales", "refresh_sales_report", "refresh_from_feed",
-                "read_summary_section", "merge_landed_lines"}
+                "read_summary_section", "merge_landed_lines", "conform_sales", "next_purchase", "seasonal_forecast"}
 
 
 def test_no_query_plan_runs_python(spark, data_root):

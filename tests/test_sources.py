@@ -10,7 +10,7 @@ from tillsight.functions.series import chart_series, series_json
 from tillsight.plans.ingest import load_payloads
 from tillsight.schema import RAW_TILL_SCHEMA
 from tillsight.sources import io, tables
-from tillsight.sources.sinks import read_current, replace_table
+from tillsight.sources.sinks import TableVersions, read_current, replace_table
 
 
 def _rows(df):
@@ -100,3 +100,45 @@ def test_saved_payloads_load_by_the_keys_of_the_api(spark, scratch):
     assert (loaded.rows_written, loaded.payloads_rejected) == (2, 3)
     rows = [tuple(r) for r in read_current(spark, scratch + "/raw").orderBy(F.col("invoice_no").desc_nulls_last()).collect()]
     assert rows == [("7", None, None, 2, None, 1.5, 17850, "Chile"), (None,) * 8]
+
+
+def test_csv_files_of_different_widths_load_together(spark, scratch):
+    """The wider file holds the load fields last; the narrow one comes first."""
+    names = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
+    row = '1001,A1,"TEA, LOOSE",2,2022-01-10 09:00,5.0,1,Chile'
+    files = {"a": (names, row), "b": (f'"Note","More, notes",{names},source_file,ingested_at', f",x,{row},till-1.csv,2022-01-11 10:00:00")}
+    for name, lines in files.items():
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+    rows = sorted(io.read_till_csv(spark, scratch).collect(), key=lambda r: r["source_file"] == "till-1.csv")
+    assert [r[:8] for r in rows] == [("1001", "A1", "TEA, LOOSE", 2, "2022-01-10 09:00", 5.0, 1, "Chile")] * 2
+    assert rows[0]["source_file"].endswith("a.csv") and str(rows[1]["ingested_at"]) == "2022-01-11 10:00:00"
+
+
+def test_superseded_versions_go_and_the_current_one_stays_readable(spark, scratch, monkeypatch):
+    raw, root = raw_frame(spark), scratch + "/table"
+    replace_table(raw.limit(1), root)  # by another run
+    versions = TableVersions(spark, root)
+    versions.replace(raw.limit(2))
+    with pytest.raises(Exception):
+        versions.replace(raw.select(F.raise_error(F.lit("failed half-way"))))
+    versions.replace(raw.limit(0))
+    versions.replace(raw)
+    path, asked = TableVersions._path, []
+
+    def stop_at_second(self, version):
+        asked.append(version)
+        if len(asked) > 1:
+            raise RuntimeError("stopped")
+        return path(self, version)
+
+    monkeypatch.setattr(TableVersions, "_path", stop_at_second)
+    with pytest.raises(RuntimeError):
+        versions.expire()
+    monkeypatch.undo()
+    assert _rows(read_current(spark, root)) == _rows(raw)
+    for _ in range(2):
+        versions.expire()
+        assert [tuple(r) for r in versions.listing().collect()] == [(1, 2, False), (2, 0, False), (3, len(DIRTY_LINES), True)]
+        assert _rows(read_current(spark, root)) == _rows(raw)
+    assert len([d for d in os.listdir(root + "/data") if d.startswith("version=")]) == 2

@@ -25,6 +25,7 @@ from tillsight.operators import next_purchase as NP
 from tillsight.operators import quality as Q
 from tillsight.operators import ranking as RK
 from tillsight.operators import revenue as R
+from tillsight.operators import season as SE
 from tillsight.operators import sketches as S
 from tillsight.plans import ingest, merge, report
 from tillsight.schema import CLEAN_SCHEMA, FEED_RECORD_SCHEMA, RAW_TILL_SCHEMA
@@ -441,3 +442,22 @@ def next_purchase(spark, data_dir):
     scored = read_current(spark, table)
     log.info("next purchase: buyers ranked before others in %s of pairs", NP.ranking_quality(scored))
     return scored
+
+
+def next_visit_rules(spark, data_dir):
+    return B.next_visit_rules(B.visit_pairs(clean(spark, data_dir)))
+
+
+def seasonal_forecast(spark, data_dir):
+    """Replace the table of seasonal forecasts and report their past errors beside those of the straight line."""
+    sales, table = clean_sales(spark, data_dir), job_folder(spark, "seasonal_forecast", data_dir)
+    replace_table(SE.seasonal_forecast(SE.revenue_series(sales, tables.stock_catalog(spark, data_dir), SE.month_of())), table)
+    forecasts = read_current(spark, table)
+    straight = FC.forecast_backtest(FC.monthly_time_index(R.monthly_sales(sales)))
+    for row in SE.forecast_errors(forecasts, straight).collect():  # one row per step
+        log.info("mean error %d months ahead: %.2f, of the straight line %.2f", row["step"], row["seasonal"], row["straight"])
+    return forecasts
+
+
+def revenue_breaks(spark, data_dir):
+    return SE.revenue_breaks(SE.revenue_series(clean(spark, data_dir), tables.stock_catalog(spark, data_dir), SE.week_of()))
