@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -64,16 +65,14 @@ def phrase_counts(text: bytes, lang: str, size: int, marks: np.ndarray | None) -
     With ``marks`` only those whose first and last ``size - 1`` words may grow
     into them.  Counts of single words begin with that of all words, named "".
     """
-    numbers: defaultdict[bytes, int] = defaultdict()
-    numbers.default_factory = numbers.__len__
-    numbers[BREAK] = 0
+    numbers: defaultdict[bytes, int] = defaultdict(count(1).__next__, {BREAK: 0})
     tokens = text.replace(BREAK, b" " + BREAK + b" ").split()
     ids = np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens))
     words = list(numbers)
     if size == 1:
-        count = np.bincount(ids, minlength=len(words))
-        count[0] = len(ids) - count[0]
-        return pa.array([b"", *words[1:]], pa.binary()).cast(pa.string()), count
+        totals = np.bincount(ids, minlength=len(words))
+        totals[0] = len(ids) - totals[0]
+        return pa.array([b"", *words[1:]], pa.binary()).cast(pa.string()), totals
     starts = np.flatnonzero(ids)
     for step in range(1, size):
         starts = starts[starts + step < len(ids)]
@@ -89,14 +88,14 @@ def phrase_counts(text: bytes, lang: str, size: int, marks: np.ndarray | None) -
     key = ids[starts]
     for step in range(1, size):
         key = (key if step == 1 else np.unique(key, return_inverse=True)[1]) * len(words) + ids[starts + step]
-    _, at, count = np.unique(key, return_index=True, return_counts=True)
+    _, at, totals = np.unique(key, return_index=True, return_counts=True)
     spelt = pa.array(words[1:], pa.binary()).cast(pa.string())
-    return pc.binary_join_element_wise(*(spelt.take(pa.array(ids[starts[at] + step] - 1)) for step in range(size)), " "), count
+    return pc.binary_join_element_wise(*(spelt.take(pa.array(ids[starts[at] + step] - 1)) for step in range(size)), " "), totals
 
 
 def count_phrases(docs: DataFrame, size: int, least: int, marks: np.ndarray | None = None) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of the phrases of ``size`` words that occur ``least`` times, over all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, by_lang = batch["text"], defaultdict(list)
             for row, lang in enumerate(batch["lang"].to_pylist()):
@@ -107,7 +106,7 @@ def count_phrases(docs: DataFrame, size: int, least: int, marks: np.ndarray | No
                     yield pa.RecordBatch.from_pydict({"lang": [lang] * len(n), "phrase": phrases, "n": n}, COUNTED)
 
     texts = docs.where("text is not null").select(F.coalesce("lang", F.lit(NO_LANG)).alias("lang"), "text")
-    counted = texts.mapInArrow(count, "lang string, phrase string, n long")
+    counted = texts.mapInArrow(count_batches, "lang string, phrase string, n long")
     totals = counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return stored(totals.where((F.col("n") >= least) | (F.col("phrase") == "")), f"phrases-{size}")
 
