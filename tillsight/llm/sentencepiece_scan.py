@@ -320,7 +320,8 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
     def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = processor(model)
         for texts in batches:
-            yield pd.Series([own.encode(t) if t else [] for t in texts], dtype=object)
+            # Arrays take a tenth of the memory that lists of numbers do.
+            yield pd.Series([np.array(own.encode(t) if t else [], np.int32) for t in texts], dtype=object)
 
     short = docs.where(~giant).select("doc_id", whole("text").alias("token_ids"))
     return short.union(_encode_giants(docs.where(giant), model, chunk_chars))
@@ -354,8 +355,8 @@ def _encode_giants(docs: DataFrame, model: bytes, chunk_chars: int) -> DataFrame
     def backtrace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = lattice(model)
         for batch in batches:
-            ids = [own.between(x.part, x.start - x.begin, x.end - x.begin, (x.a0 - x.begin, x.a1 - x.begin), (x.b0 - x.begin, x.b1 - x.begin))
-                   for x in batch.itertuples()]
+            ids = [np.array(own.between(x.part, x.start - x.begin, x.end - x.begin, (x.a0 - x.begin, x.a1 - x.begin),
+                                        (x.b0 - x.begin, x.b1 - x.begin)), np.int32) for x in batch.itertuples()]
             yield batch[["row", "doc_id", "chunk"]].astype({"doc_id": "Int64"}).assign(ids=ids)
 
     numbered = docs.withColumn("row", F.monotonically_increasing_id())
@@ -379,6 +380,6 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = piece_bytes(model)
         for ids in batches:
-            yield pd.Series([text_of(i, pieces) for i in ids], dtype=object)
+            yield pd.Series([text_of(i.tolist(), pieces) for i in ids], dtype=object)
 
     return encoded.withColumn("text", text("token_ids"))
