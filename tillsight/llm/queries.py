@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import (collocations, credential_links, decontamination, inner_products, licenses, personal_data,
                            quality_rules, resampling, sentencepiece_scan, sharding, simhash, toxicity)
-from tillsight.llm.storage import read_table
+from tillsight.llm.storage import read_table, stored
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 SHARDS = 40
@@ -26,7 +26,8 @@ def tokenizer_model(folder: str | None = None) -> bytes:
 def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document, and the CRC-32 of the text decoded from them."""
     model = tokenizer_model()
-    encoded = sentencepiece_scan.encode(read_table(spark, data_dir, "documents"), model)
+    # Stored in between, so that no task needs a worker that encodes and one that decodes at once.
+    encoded = stored(sentencepiece_scan.encode(read_table(spark, data_dir, "documents"), model), "tokens")
     return sentencepiece_scan.decode(encoded, model).select(
         "doc_id", F.size("token_ids").alias("n_tokens"), F.crc32(F.col("text").cast("binary")).alias("decoded_crc32"), "token_ids")
 
