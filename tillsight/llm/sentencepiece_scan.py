@@ -24,14 +24,17 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillsight.llm.storage import stored
 
 CHUNK_CHARS = 1 << 14
 CACHED_PAIRS = 50_000
+SMALL_BATCH = 256
 SPACE = "▁"
 BPE = 2
 # What the library subtracts from the lowest score for a character without a piece.
@@ -306,6 +309,12 @@ def boundary_states(tables: DataFrame) -> DataFrame:
     return states
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows: a task may hold the texts of an encoding and of a decoding worker at once."""
+    for batch in batches:
+        yield from (batch.slice(start, SMALL_BATCH) for start in range(0, len(batch), SMALL_BATCH))
+
+
 def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``doc_id`` and ``token_ids`` (array of int) of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -316,14 +325,13 @@ def encode(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> Dat
     docs = docs.select("doc_id", "text")
     giant = F.coalesce(F.length("text") >= chunk_chars, F.lit(False))
 
-    @F.pandas_udf("array<int>")
-    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = processor(model)
-        for texts in batches:
-            # Arrays take a tenth of the memory that lists of numbers do.
-            yield pd.Series([np.array(own.encode(t) if t else [], np.int32) for t in texts], dtype=object)
+        for some in _small(batches):
+            ids = [np.array(own.encode(t.as_py() or ""), np.int32) for t in some["text"]]
+            yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "token_ids"])
 
-    short = docs.where(~giant).select("doc_id", whole("text").alias("token_ids"))
+    short = docs.where(~giant).mapInArrow(whole, T.StructType([docs.schema["doc_id"]]).add("token_ids", T.ArrayType(T.IntegerType())))
     return short.union(_encode_giants(docs.where(giant), model, chunk_chars))
 
 
@@ -376,10 +384,10 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     This is the encoded text again, except that the model's sign for a space,
     U+2581, comes back as a space, as does whatever the model normalises.
     """
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def with_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_bytes(model)
-        for ids in batches:
-            yield pd.Series([text_of(i.tolist(), pieces) for i in ids], dtype=object)
+        for some in _small(batches):
+            texts = [text_of(ids.as_py(), pieces) for ids in some["token_ids"]]
+            yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], [*some.schema.names, "text"])
 
-    return encoded.withColumn("text", text("token_ids"))
+    return encoded.mapInArrow(with_text, T.StructType(list(encoded.schema)).add("text", T.StringType()))
