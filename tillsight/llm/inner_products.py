@@ -131,7 +131,9 @@ def largest_products(vectors: DataFrame, is_query: Column, count: int = 5) -> Da
     queries = rows.where("asks").select("row", "vec_id", "vector", *dealt("block", blocks, "lane", lanes))
     others = rows.select("row", "vec_id", "vector", *dealt("lane", lanes, "block", blocks))
     keys = [F.col("block").cast("long"), F.col("lane").cast("long")]
+    # Stored, as counting the rows alone would otherwise leave the vectors out of what is compared.
     found = queries.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInArrow(compare, FOUND)
+    found = stored(found, "products")
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "row"))
     ranked = found.withColumn("rank", rank).where(F.col("rank") <= count)
     return ranked.select("query_id", "rank", F.nullif("vec_id", F.lit(int(LONG.max))).alias("vec_id"), "score")
