@@ -81,3 +81,25 @@ def match_returns(sales: DataFrame) -> DataFrame:
              for c in ("sale_invoice_no", "sale_ts")}
     return events.withColumns({"returned": F.col("quantity").isNotNull(), **found}).filter("returned").select(
         "invoice_no", "stock_code", "customer_id", "invoice_ts", "quantity", "total_amount", "sale_invoice_no", "sale_ts")
+
+
+def repurchase_curve(sales: DataFrame) -> DataFrame:
+    """How many customers have not bought again after so many days (a Kaplan-Meier curve).
+
+    Every day on which a customer buys starts a wait for the next one.  Waits
+    that have not ended by the latest sale count as long as they have lasted.
+    First purchases have a curve of their own.  One row per length at which a
+    wait ended.
+    """
+    days = sales.select("customer_id", utc_date(F.col("invoice_ts")).alias("day")).distinct()
+    latest = sales.agg(utc_date(F.max("invoice_ts")).alias("latest"))
+    own = Window.partitionBy("customer_id").orderBy("day")  # at most one row per calendar day
+    waits = days.select("day", F.lead("day").over(own).alias("next"), F.lag("day").over(own).isNull().alias("first_purchase"))
+    lengths = waits.crossJoin(F.broadcast(latest)).groupBy(
+        "first_purchase", F.date_diff(F.coalesce("next", "latest"), "day").alias("days")).agg(
+        F.count(F.lit(1)).alias("waits"), F.count("next").alias("returned"))
+    # From here on there is one row per length in days.
+    longest_first = Window.partitionBy("first_purchase").orderBy(F.desc("days"))
+    ended = lengths.withColumn("waiting", F.sum("waits").over(longest_first)).where("returned > 0")
+    left = F.product(1 - F.col("returned") / F.col("waiting")).over(Window.partitionBy("first_purchase").orderBy("days"))
+    return ended.select("first_purchase", "days", "waiting", "returned", left.alias("not_returned"))

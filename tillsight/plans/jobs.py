@@ -9,21 +9,26 @@ produce their result, are the exception and say so).
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.functions import labels as L
 from tillsight.functions.series import chart_series as _chart_series
 from tillsight.operators import anomalies as A
 from tillsight.operators import baskets as B
+from tillsight.operators import breakdown as BD
 from tillsight.operators import cleaning as C
 from tillsight.operators import conform as CF
 from tillsight.operators import customers as K
 from tillsight.operators import forecast as FC
 from tillsight.operators import loyalty as LY
+from tillsight.operators import matching as MA
 from tillsight.operators import next_purchase as NP
 from tillsight.operators import quality as Q
 from tillsight.operators import ranking as RK
+from tillsight.operators import recommend as RC
 from tillsight.operators import revenue as R
 from tillsight.operators import season as SE
 from tillsight.operators import sketches as S
@@ -461,3 +466,50 @@ def seasonal_forecast(spark, data_dir):
 
 def revenue_breaks(spark, data_dir):
     return SE.revenue_breaks(SE.revenue_series(clean(spark, data_dir), tables.stock_catalog(spark, data_dir), SE.week_of()))
+
+
+def revenue_cube(spark, data_dir):
+    """Replace the table of revenue with all its subtotals and return it."""
+    table = job_folder(spark, "revenue_cube", data_dir)
+    replace_table(BD.revenue_cube(clean(spark, data_dir), tables.stock_catalog(spark, data_dir)), table)
+    return read_current(spark, table)
+
+
+def revenue_drivers(spark, data_dir):
+    """Store revenue and units per product and month, then compare the months."""
+    table = job_folder(spark, "monthly_products", data_dir)
+    replace_table(BD.monthly_products(clean(spark, data_dir)), table)
+    return BD.revenue_drivers(read_current(spark, table))
+
+
+def unreported_revenue(spark, data_dir):
+    return BD.unreported_revenue(raw_lines(spark, data_dir))
+
+
+def repurchase_curve(spark, data_dir):
+    return LY.repurchase_curve(clean(spark, data_dir))
+
+
+def match_descriptions(spark, data_dir):
+    return MA.match_descriptions(clean(spark, data_dir), tables.stock_catalog(spark, data_dir))
+
+
+def recommend_products(spark, data_dir):
+    """Replace the table of product lists, as of now and of 30 days ago, and report what came of the older ones."""
+    sales, offer = clean_sales(spark, data_dir), RC.products_on_offer(tables.stock_catalog(spark, data_dir))
+    known, table = job_folder(spark, "known_customers", data_dir), job_folder(spark, "recommended_products", data_dir)
+    now = sales.agg(F.coalesce(F.unix_micros(F.max("invoice_ts")), F.lit(0)).alias("at")).first()["at"]
+    at = F.unix_micros("invoice_ts")
+    lists = {}
+    for as_of in (now, now - RC.TRIAL_MICROS):
+        replace_table(RC.known_customers(sales.where(at <= as_of), offer), known)
+        lists[as_of] = read_current(spark, known)
+    tried = now - RC.TRIAL_MICROS
+    usual = RC.hits(RC.best_sellers(lists[tried], offer), sales.where(at > tried))
+    replace_table(reduce(DataFrame.unionByName, [
+        RC.recommend_products(customers, offer).select(F.timestamp_micros(F.lit(as_of)).alias("as_of"), "*")
+        for as_of, customers in lists.items()]), table)
+    recommended = read_current(spark, table)
+    found = RC.hits(recommended.where(F.unix_micros("as_of") == tried), sales.where(at > tried))
+    log.info("listed products bought within 30 days: %d, of lists of best-sellers: %d", found, usual)
+    return recommended

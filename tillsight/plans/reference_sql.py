@@ -614,3 +614,61 @@ CROSS_SELL_OFFERS_SQL = "WITH RECURSIVE " + ",\n".join(
 SELECT customer_id, consequent[1] AS description, max(confidence) AS confidence, count(*) AS rules
 FROM bought JOIN rules ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent[1])
 GROUP BY ALL"""
+
+REVENUE_CUBE_SQL = _with_clean("""
+SELECT country, category, CAST(year(start) AS INTEGER) AS year, CAST(month(start) AS INTEGER) AS month,
+       grouping(country) = 1 AS all_countries, grouping(category) = 1 AS all_categories, grouping(start) = 1 AS all_months,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(38,3)) AS revenue, count(*) AS lines,
+       count(DISTINCT invoice_no) AS invoices, count(DISTINCT customer_id) AS customers
+FROM (SELECT s.*, c.category, date_trunc('month', invoice_ts) AS start
+      FROM clean_sales s LEFT JOIN stock_catalog c ON c.stock_code = s.stock_code)
+GROUP BY CUBE (country, category, start) HAVING count(*) > 0""")
+
+REVENUE_DRIVERS_SQL = _with_clean("""
+SELECT CAST(n.year AS INTEGER) AS year, CAST(n.month AS INTEGER) AS month, stock_code,
+       CAST(a1 - a0 AS DECIMAL(38,3)) AS revenue_change,
+       CASE WHEN q1 > 0 AND q0 > 0 THEN (a1::DOUBLE / q1 - a0::DOUBLE / q0) * q1 ELSE 0 END AS price_effect,
+       CASE WHEN q1 > 0 AND q0 > 0 THEN (q1 - q0) * (a0::DOUBLE / q0) ELSE 0 END AS volume_effect,
+       CASE WHEN q1 > 0 AND q0 > 0 THEN 0 ELSE CAST(a1 - a0 AS DOUBLE) END AS range_effect
+FROM (SELECT step, stock_code, sum(amount * later) AS a1, sum(amount * (1 - later)) AS a0, sum(units * later) AS q1, sum(units * (1 - later)) AS q0
+      FROM (SELECT i.time_index + 1 - later AS step, later, stock_code, total_amount AS amount, quantity AS units
+            FROM clean_sales JOIN indexed i ON i.year = year(invoice_ts) AND i.month = month(invoice_ts), (VALUES (0), (1)) t(later))
+      GROUP BY step, stock_code)
+JOIN indexed n ON n.time_index = step WHERE n.time_index > 1""", _MONTHLY, _INDEXED)
+
+UNREPORTED_REVENUE_SQL = f"""
+SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month,
+       CAST(coalesce(sum(amount) FILTER (kind = 'reported'), 0) AS DECIMAL(38,3)) AS reported_revenue,
+       CAST(coalesce(sum(amount) FILTER (kind = 'guest'), 0) AS DECIMAL(38,3)) AS guest_revenue,
+       CAST(coalesce(sum(amount) FILTER (kind = 'other'), 0) AS DECIMAL(38,3)) AS other_revenue,
+       count(*) FILTER (kind = 'guest') AS guest_lines, count(*) FILTER (kind = 'other') AS other_lines
+FROM (SELECT {_AMOUNT} AS amount, {_strict_ts('invoice_date')} AS ts,
+             CASE WHEN invoice_no IS NULL OR {_strict_ts('invoice_date')} IS NULL THEN 'other'
+                  WHEN customer_id IS NULL THEN 'guest' ELSE 'reported' END AS kind
+      FROM (SELECT DISTINCT {_FIELDS} FROM invoice_lines)
+      WHERE quantity IS NOT NULL AND unit_price IS NOT NULL AND NOT isnan(unit_price))
+GROUP BY 1, 2"""
+
+REPURCHASE_CURVE_SQL = _with_clean("""
+SELECT first_purchase, CAST(days AS INTEGER) AS days, waiting, returned, exp(sum(ln(CASE WHEN returned < waiting THEN
+           1 - returned / waiting ELSE 1e-300 END)) OVER (PARTITION BY first_purchase ORDER BY days)) AS not_returned
+FROM (SELECT e.first_purchase, e.days, count(*) AS waiting, count(*) FILTER (w.ended AND w.days = e.days) AS returned
+      FROM (SELECT DISTINCT first_purchase, days FROM waits WHERE ended) e
+      JOIN waits w ON w.first_purchase = e.first_purchase AND w.days >= e.days GROUP BY ALL)""",
+    "bought AS (SELECT DISTINCT customer_id, CAST(invoice_ts AS DATE) AS day FROM clean_sales)", """waits AS (
+  SELECT coalesce(lead(day) OVER w, (SELECT max(day) FROM bought)) - day AS days, lead(day) OVER w IS NOT NULL AS ended,
+         lag(day) OVER w IS NULL AS first_purchase
+  FROM bought WINDOW w AS (PARTITION BY customer_id ORDER BY day))""")
+
+_TIDY = r"trim(regexp_replace(upper({c}), '[\t-\r\x{{85}}\p{{Z}}]+', ' ', 'g'))"
+_PIECES = ("CASE WHEN length({c}) = 0 THEN [] WHEN length({c}) < 3 THEN [{c}] "
+           "ELSE list_distinct([substring({c}, i, 3) FOR i IN range(1, length({c}) - 1)]) END")
+MATCH_DESCRIPTIONS_SQL = _with_clean(f"""
+SELECT description, stock_code, catalog_description, shared / (len(mine) + len(theirs) - shared) AS similarity
+FROM (SELECT *, len(list_intersect(mine, theirs)) AS shared FROM typed, listed)
+WHERE shared > 0 AND shared / (len(mine) + len(theirs) - shared) >= 0.6""", f"""typed AS (
+  SELECT description, {_PIECES.format(c='tidied')} AS mine
+  FROM (SELECT DISTINCT description, {_TIDY.format(c='description')} AS tidied FROM clean_sales WHERE description IS NOT NULL))""",
+    f"""listed AS (
+  SELECT stock_code, description AS catalog_description, {_PIECES.format(c='tidied')} AS theirs
+  FROM (SELECT *, {_TIDY.format(c='description')} AS tidied FROM stock_catalog))""")
