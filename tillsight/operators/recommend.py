@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 LIST_LENGTH = 10
 # Past lists are held against the purchases of the 30 days that followed.
 TRIAL_MICROS = 30 * 86_400_000_000
-TASTES = 16
+TASTES = 8
 ROUNDS = 8
-REGULARISATION = 0.1
+REGULARISATION = 0.3
 # How much more a purchase counts than none.
-CONFIDENCE = 10.0
+CONFIDENCE = 2.0
 # Customers are numbered within so many parts at a time, as ALS takes 32-bit numbers.
 PARTS = 1024
 # Customers scored at a time.
