@@ -23,9 +23,9 @@ COMMON_SHARE = 0.01
 def pieces(text: Column) -> Column:
     """The distinct runs of three characters, sorted; a shorter text is its own piece, an empty one has none."""
     whole = F.when(text == "", F.array().cast("array<string>")).otherwise(F.array(text))
-    chars = F.split(text, "")
-    runs = F.transform(F.sequence(F.lit(0), F.length(text) - PIECE_CHARS),
-                       lambda i: F.concat(*[F.get(chars, i + k) for k in range(PIECE_CHARS)]))
+    # The array around the characters lets them be split once, not once per run.
+    runs = F.flatten(F.transform(F.array(F.split(text, "")), lambda chars: F.transform(
+        F.sequence(F.lit(0), F.size(chars) - PIECE_CHARS), lambda i: F.concat(*[F.get(chars, i + k) for k in range(PIECE_CHARS)]))))
     return F.array_sort(F.when(F.length(text) < PIECE_CHARS, whole).otherwise(F.array_distinct(runs)))
 
 
