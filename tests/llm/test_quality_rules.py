@@ -68,3 +68,8 @@ def test_a_long_line_is_not_lost_for_a_few_signs_or_one_phrase(spark):
     got = counts(spark, [article, f"{article}\n{menu}\n{part.upper()}"])
     assert got[0]["lost_share"] == 0 and got[0]["clean_text"] == article
     assert got[1]["clean_text"] == article
+
+
+def test_repeats_where_all_hashes_agree(spark, monkeypatch):
+    monkeypatch.setattr(quality_rules, "window_hash", lambda words, start, width: F.lit(7).cast("long"))
+    same(spark, ["a b c x a b c", "a b c d e f g h", "a a b a b a a b b a b a", "a b c y a b d y a b c y a b d", "a b", None])

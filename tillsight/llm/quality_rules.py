@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,22 +35,36 @@ def repeated_words(found: Column, width: int = 3) -> Column:
 
     A window's place is packed into the low bits of its hash.  In the sorted
     array equal windows are then neighbours, and sorting plain numbers is fast.
+    Long texts leave few bits of the hash, so where these agree the words are
+    compared as well.
     """
     def windows(w: Column) -> Column:
         bits = F.length(F.bin(F.size(w)))
-        return F.struct(bits.alias("bits"), F.sort_array(F.transform(indexes(F.size(w) - (width - 1)), lambda i: F.call_function(
-            "shiftleft", F.xxhash64(*[F.get(w, i + k) for k in range(width)]), bits).bitwiseOR(i.cast("long")))).alias("packed"))
+        return F.struct(w.alias("words"), bits.alias("bits"), F.sort_array(F.transform(
+            indexes(F.size(w) - (width - 1)), lambda i: F.call_function("shiftleft", window_hash(w, i, width), bits).bitwiseOR(
+                i.cast("long")))).alias("packed"))
 
     def repeats(s: Column) -> Column:
         packed, bits = s["packed"], s["bits"]
+        low = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
 
         def high(k: Column) -> Column:
             return F.call_function("shiftright", F.get(packed, k), bits)
 
+        def place(k: Column) -> Column:
+            return F.get(packed, k).bitwiseAND(low).cast("int")
+
+        def same(k: Column, other: Column) -> Column:
+            return reduce(and_, [F.get(s["words"], place(k) + n) == F.get(s["words"], place(other) + n) for n in range(width)])
+
+        def with_equal(k: Column) -> Column:
+            """The places of a window and of an equal one before it, which other windows of the same hash may part."""
+            farther = F.array_max(F.filter(indexes(k - 1), lambda j: (high(j) == high(k)) & same(k, j)))
+            return let(F.when(same(k, k - 1), k - 1).otherwise(farther), lambda j: F.when(
+                j.isNotNull(), F.array(place(k), place(j))).otherwise(F.array().cast("array<int>")))
+
         again = F.filter(F.slice(indexes(F.size(packed)), 2, F.size(packed)), lambda k: high(k) == high(k - 1))
-        place = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-        both = F.concat(F.transform(again, lambda k: F.get(packed, k)), F.transform(again, lambda k: F.get(packed, k - 1)))
-        return F.sort_array(F.array_distinct(F.transform(both, lambda x: x.bitwiseAND(place))))
+        return F.sort_array(F.array_distinct(F.flatten(F.transform(again, with_equal))))
 
     def covered(starts: Column) -> Column:
         new = F.transform(starts, lambda at, k: F.least(F.lit(width), at - F.coalesce(F.get(starts, k - 1), at - width)))
@@ -56,6 +73,10 @@ def repeated_words(found: Column, width: int = 3) -> Column:
     return let(let(let(found, windows), repeats), covered)
 
 
+def window_hash(words: Column, start: Column, width: int) -> Column:
+    return F.xxhash64(*[F.get(words, start + k) for k in range(width)])
+
+
 def line_passes(line: Column) -> Column:
     """Whether one line reads like running text.
 
