@@ -83,3 +83,10 @@ def test_a_real_notice_of_each_licence(spark):
     docs = spark.createDataFrame([(i, f"Some words before. {t} And some after.") for i, t in enumerate(texts.values())], "doc_id long, text string")
     got = {r["doc_id"]: r["licenses"] for r in licenses.license_notices(docs).collect()}
     assert {spdx: got[i] for i, spdx in enumerate(texts)} == {spdx: [spdx] for spdx in texts}
+
+
+def test_a_text_with_very_many_notices(spark):
+    """As in files that list the licences of hundreds of dependencies (made-up names)."""
+    text = "\n".join(f"package{n} by author{n}. Released under the {('MIT', 'ISC')[n % 2]} License." for n in range(1000))
+    (found,) = licenses.license_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert found["licenses"] == ["ISC", "MIT"] and {n["dice"] for n in found["notices"]} == {1.0}

@@ -100,6 +100,8 @@ WINDOW_SHARES = (0.8, 1, 1.25)
 WORD = r"[\p{L}\p{N}]+"
 # Place numbers pack a window's number and the anchor's position in the template.
 MOST_WORDS = 10_000
+# More words than a text can have.
+TEXT_WORDS = 2**32
 MIN_DICE = 0.8
 
 
@@ -165,19 +167,22 @@ def license_notices(docs: DataFrame, known: list[tuple[str, str]] | None = None,
                                F.array(*[F.split(F.lit(",".join(places[a])), ",").cast("array<int>") for a in anchors]))
 
     def scored(pairs: Column, window: Column) -> Column:
+        first = (window % TEXT_WORDS).cast("int")
+
         def compared(t: Column) -> Column:
-            own = F.array_distinct(F.slice(pairs, window["first"] + 1, t["size"] - 1))
+            own = F.array_distinct(F.slice(pairs, first + 1, t["size"] - 1))
             return let(own, lambda o: let(F.size(F.array_intersect(o, t["pairs"])), lambda shared: F.struct(
                 (-shared).alias("minus_shared"), (-2.0 * shared / (F.size(o) + t["n"])).alias("minus_dice"), t["license"].alias("license"),
-                window["first"].alias("first"), F.least(window["first"] + t["size"] - 1, F.size(pairs)).alias("last"))))
+                first.alias("first"), F.least(first + t["size"] - 1, F.size(pairs)).alias("last"))))
 
-        return let(F.get(told, window["t"]), compared)
+        return let(F.get(told, F.floor(window / TEXT_WORDS).cast("int")), compared)
 
     def matches(words: Column) -> Column:
         """The best matches that do not overlap, best first."""
         def around(i: Column) -> Column:
-            return F.transform(placed[F.get(words, i)], lambda code: F.struct(
-                F.floor(code / MOST_WORDS).cast("int").alias("t"), F.greatest(F.lit(0), i - code % MOST_WORDS).alias("first")))
+            """Window number and first word, in one number each: Spark tells these apart by hash, but structs pair by pair."""
+            return F.transform(placed[F.get(words, i)], lambda code: F.floor(code / MOST_WORDS) * TEXT_WORDS + F.greatest(
+                F.lit(0), i - code % MOST_WORDS))
 
         anchored_at = F.filter(indexes(F.size(words)), lambda i: F.get(words, i).isin(anchors))
         places_found = F.array_distinct(F.flatten(F.transform(anchored_at, around)))
