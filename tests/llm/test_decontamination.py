@@ -1,6 +1,7 @@
 """Leaked benchmark items: exact, edited and absent."""
 
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -80,3 +81,14 @@ def test_blocks_of_items_give_the_same_result(spark, monkeypatch):
     tests = spark.createDataFrame(items, "item_id long, text string")
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", 500)
     assert {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, tests).collect()} == {(i, i) for i in range(12)}
+
+
+def test_a_long_item_is_aligned_in_little_memory():
+    item, around = passage(4000), passage(3000)
+    index = decontamination.build_index([(1, " ".join(item))])
+    words = decontamination.encode(" ".join(around + item + around), index.numbers())
+    tracemalloc.start()
+    score, first, last = decontamination.align(index.items[0], words)
+    used = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (score, first, last) == (1, 3000, 6999) and used < 50_000_000

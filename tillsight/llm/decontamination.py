@@ -13,7 +13,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pandas as pd
@@ -89,22 +89,44 @@ def build_index(rows: list[tuple]) -> Index:
     return Index([i for i, _ in split], items, vocabulary, np.array(grams, np.int64), [places[g] for g in grams])
 
 
+def next_row(above: np.ndarray, word: int, passage: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The alignment scores that end at ``word`` of the item, from those that end at the word before."""
+    row = np.maximum(above + GAP, 0)
+    row[1:] = np.maximum(row[1:], above[:-1] + np.where(passage == word, MATCH, MISMATCH))
+    # A gap in the item may follow any cell of the row.
+    return np.maximum.accumulate(row - GAP * columns) + GAP * columns
+
+
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
-    """Best local alignment: its share of the perfect score, and its first and last word in ``passage``."""
-    columns = np.arange(len(passage) + 1)
-    rows = [np.zeros(len(passage) + 1, np.int64)]
-    for word in item:
-        above = rows[-1]
-        row = np.maximum(above + GAP, 0)
-        row[1:] = np.maximum(row[1:], above[:-1] + np.where(passage == word, MATCH, MISMATCH))
-        # A gap in the item may follow any cell of the row.
-        rows.append(np.maximum.accumulate(row - GAP * columns) + GAP * columns)
-    i, j = np.unravel_index(np.argmax(rows), (len(rows), len(columns)))
-    best, last = rows[i][j], j - 1
-    while i and j and rows[i][j] > 0:
-        if rows[i][j] == rows[i - 1][j - 1] + (MATCH if passage[j - 1] == item[i - 1] else MISMATCH):
+    """Best local alignment: its share of the perfect score, and its first and last word in ``passage``.
+
+    Only some rows of scores are kept.  Those between are computed again when the
+    way back from the best score comes to them, so long items need little memory.
+    """
+    columns = np.arange(len(passage) + 1, dtype=np.int32)
+    step = isqrt(len(item)) + 1
+    row = np.zeros(len(passage) + 1, np.int32)
+    kept, best, i, j = [row], 0, 0, 0
+    for at, word in enumerate(item, 1):
+        row = next_row(row, word, passage, columns)
+        if at % step == 0:
+            kept.append(row)
+        if row.max() > best:
+            best, i, j = int(row.max()), at, int(np.argmax(row))
+    last = j - 1
+    base, rows = i + 1, []
+    while i and j:
+        if i - 1 < base:
+            base = (i - 1) // step * step
+            rows = [kept[base // step]]
+            for word in item[base:i]:
+                rows.append(next_row(rows[-1], word, passage, columns))
+        here, above = rows[i - base], rows[i - base - 1]
+        if here[j] <= 0:
+            break
+        if here[j] == above[j - 1] + (MATCH if passage[j - 1] == item[i - 1] else MISMATCH):
             i, j = i - 1, j - 1
-        elif rows[i][j] == rows[i - 1][j] + GAP:
+        elif here[j] == above[j] + GAP:
             i -= 1
         else:
             j -= 1
