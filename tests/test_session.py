@@ -1,6 +1,7 @@
 """Results and settings that must not depend on the session."""
 
 import datetime
+import os
 
 import pytest
 
@@ -51,3 +52,18 @@ def test_session_leaves_master_and_shuffle_partitions_to_the_cluster(monkeypatch
     assert not own & set(session.build_session())
     Session.builder = Builder()
     assert own <= set(session.build_session("local[2]", 4))
+
+
+def test_streams_cut_small_batches_into_few_tasks(spark, scratch):
+    from tillsight.streaming.till import landed_lines
+
+    os.makedirs(f"{scratch}/landing")
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        stream = landed_lines(spark, f"{scratch}/landing").sparkSession
+        assert int(stream.conf.get("spark.sql.shuffle.partitions")) == min(200, spark.sparkContext.defaultParallelism)
+        assert stream.conf.get("spark.sql.session.timeZone") == spark.conf.get("spark.sql.session.timeZone")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)

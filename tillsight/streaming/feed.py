@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.schema import FEED_QUARANTINE_SCHEMA, FEED_RECORD_SCHEMA, FEED_RESPONSE_SCHEMA
+from tillsight.session import stream_session
 from tillsight.sources.feed import feed_quarantine, feed_records
 from tillsight.streaming.batches import read_batches, write_batch
 
@@ -15,7 +16,7 @@ QUARANTINE_SCHEMA = FEED_QUARANTINE_SCHEMA
 
 def arriving_responses(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     return (
-        spark.readStream.schema(FEED_RESPONSE_SCHEMA)
+        stream_session(spark).readStream.schema(FEED_RESPONSE_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("maxFileAge", "36500d")
         .option("recursiveFileLookup", "true")
