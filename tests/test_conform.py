@@ -2,7 +2,7 @@
 
 from tests.fixtures import raw_frame
 from tillsight.operators.cleaning import clean_sales
-from tillsight.operators.conform import conform_sales
+from tillsight.operators.conform import conform_sales, country_names
 
 AT = "2023-01-01 10:00"
 LINES = [
@@ -31,3 +31,13 @@ def test_lines_that_become_equal_stay_apart(spark):
     empty = spark.createDataFrame([], "stock_code string, description string")
     rows = conform_sales(clean_sales(raw_frame(spark, same)), empty).collect()
     assert len(rows) == 2 and rows[0] == rows[1]
+
+
+def test_lines_stay_in_place_when_country_names_are_stored(spark, scratch):
+    catalog = spark.createDataFrame([("A1", "Tea, loose")], "stock_code string, description string")
+    sales = clean_sales(raw_frame(spark, LINES))
+    for name, table in {"countries": country_names(sales), "catalog": catalog}.items():
+        table.write.parquet(f"{scratch}/{name}")
+    stored = conform_sales(sales, *(spark.read.parquet(f"{scratch}/{name}") for name in ("catalog", "countries")))
+    assert "SortMergeJoin" not in stored._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, conform_sales(sales, catalog).collect()))

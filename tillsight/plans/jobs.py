@@ -434,8 +434,10 @@ def cross_sell_offers(spark, data_dir):
 
 def conform_sales(spark, data_dir):
     """Replace the table of clean lines with uniform product and country texts, and return it."""
-    table = job_folder(spark, "conformed_sales", data_dir)
-    replace_table(CF.conform_sales(clean_sales(spark, data_dir), tables.stock_catalog(spark, data_dir)), table)
+    sales, catalog = clean_sales(spark, data_dir), tables.stock_catalog(spark, data_dir)
+    countries, table = job_folder(spark, "country_names", data_dir), job_folder(spark, "conformed_sales", data_dir)
+    replace_table(CF.country_names(sales), countries)
+    replace_table(CF.conform_sales(sales, catalog, read_current(spark, countries)), table)
     return read_current(spark, table, schema=CLEAN_SCHEMA)
 
 
