@@ -28,6 +28,14 @@ def test_subtotals_are_told_from_null_groups(spark):
     assert breakdown.revenue_cube(clean_sales(raw_frame(spark, [])), catalog).collect() == []
 
 
+def test_rows_are_repeated_for_subtotals_only_after_they_were_brought_together(spark):
+    catalog = spark.createDataFrame([("A", "drinks")], "stock_code string, category string")
+    sales = clean_sales(raw_frame(spark, LINES))
+    plan = breakdown.revenue_cube(sales, catalog)._jdf.queryExecution().executedPlan().toString()
+    exchanged = [line for line in plan.split("\n") if "Exchange hashpartitioning(cell" in line]
+    assert "Expand" not in plan and exchanged and all("invoice_no" not in line and "customer_id" not in line for line in exchanged)
+
+
 def test_what_drove_revenue_from_one_observed_month_to_the_next(spark):
     products = breakdown.monthly_products(clean_sales(raw_frame(spark, LINES)))
     found = {r["stock_code"]: tuple(r) for r in breakdown.revenue_drivers(products).collect()}

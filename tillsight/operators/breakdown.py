@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,24 +18,47 @@ def _money(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(AMOUNT_TYPE)
 
 
-def revenue_cube(sales: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Revenue, lines, invoices and customers by country, category and month, with every subtotal.
+CUBE = {"country": "all_countries", "category": "all_categories", "start": "all_months"}
 
-    ``all_countries``, ``all_categories`` and ``all_months`` mark subtotals, so a
-    null country or category is told from a total.  Lines are first rolled up to
-    one row per invoice and category, as each row then counts in eight groupings.
-    """
+
+def invoice_parts(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Amount and lines per invoice, customer, country, category and month."""
     categories = catalog.select("stock_code", "category").dropDuplicates(["stock_code"])
-    parts = sales.join(categories, "stock_code", "left").groupBy(
+    return sales.join(categories, "stock_code", "left").groupBy(
         "country", "category", F.trunc(utc_date(F.col("invoice_ts")), "month").alias("start"), "invoice_no", "customer_id").agg(
         F.sum("total_amount").alias("amount"), F.count(F.lit(1)).alias("n"))
-    cube = parts.cube("country", "category", "start").agg(
-        *((F.grouping(c) == 1).alias(name) for c, name in
-          [("country", "all_countries"), ("category", "all_categories"), ("start", "all_months")]),
-        _money(F.col("amount")).alias("revenue"), F.sum("n").alias("lines"),
-        F.count_distinct("invoice_no").alias("invoices"), F.count_distinct("customer_id").alias("customers"))
-    return cube.select("country", "category", F.year("start").alias("year"), F.month("start").alias("month"), "all_countries",
-                       "all_categories", "all_months", "revenue", "lines", "invoices", "customers")
+
+
+def _cells() -> Column:
+    """The eight groups that a row counts in: each of country, category and month as it is or as a total."""
+    def cell(totals: tuple[bool, ...]) -> Column:
+        return F.struct(*(F.when(F.lit(not total), F.col(c)).alias(c) for c, total in zip(CUBE, totals)),
+                        *(F.lit(total).alias(name) for name, total in zip(CUBE.values(), totals)))
+
+    return F.explode(F.array(*map(cell, product((False, True), repeat=len(CUBE))))).alias("cell")
+
+
+def revenue_cube(sales: DataFrame, catalog: DataFrame, parts: DataFrame | None = None) -> DataFrame:
+    """Revenue, lines, invoices and customers by country, category and month, with every subtotal.
+
+    ``all_countries``, ``all_categories`` and ``all_months`` mark subtotals, so a
+    null country or category is told from a total.  ``parts`` are the rows of
+    :func:`invoice_parts`; give them as a stored table, since they are read three
+    times.  The parts of an invoice or customer are brought together before they
+    are repeated for the subtotals, so that only counts per group are exchanged after that.
+    """
+    parts = invoice_parts(sales, catalog) if parts is None else parts
+
+    def distinct(key: str, name: str) -> DataFrame:
+        own = parts.select(key, *CUBE).distinct().repartition(key)
+        return own.select(key, _cells()).distinct().groupBy("cell").agg(F.count(F.lit(1)).alias(name))
+
+    sums = parts.select("amount", "n", _cells()).groupBy("cell").agg(F.sum("amount").alias("amount"), F.sum("n").alias("lines"))
+    counts = distinct("invoice_no", "invoices"), distinct("customer_id", "customers")
+    cube = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), counts, sums).groupBy("cell").agg(
+        _money(F.col("amount")).alias("revenue"), *(F.sum(c).alias(c) for c in ("lines", "invoices", "customers")))
+    return cube.select("cell.country", "cell.category", F.year("cell.start").alias("year"), F.month("cell.start").alias("month"),
+                       *(f"cell.{name}" for name in CUBE.values()), "revenue", "lines", "invoices", "customers")
 
 
 def monthly_products(sales: DataFrame) -> DataFrame:

@@ -472,8 +472,10 @@ def revenue_breaks(spark, data_dir):
 
 def revenue_cube(spark, data_dir):
     """Replace the table of revenue with all its subtotals and return it."""
-    table = job_folder(spark, "revenue_cube", data_dir)
-    replace_table(BD.revenue_cube(clean(spark, data_dir), tables.stock_catalog(spark, data_dir)), table)
+    sales, catalog = clean(spark, data_dir), tables.stock_catalog(spark, data_dir)
+    parts, table = job_folder(spark, "invoice_parts", data_dir), job_folder(spark, "revenue_cube", data_dir)
+    replace_table(BD.invoice_parts(sales, catalog), parts)
+    replace_table(BD.revenue_cube(sales, catalog, read_current(spark, parts)), table)
     return read_current(spark, table)
 
 
