@@ -34,6 +34,7 @@ from tillsight.operators import season as SE
 from tillsight.operators import sketches as S
 from tillsight.plans import ingest, merge, report
 from tillsight.schema import CLEAN_SCHEMA, FEED_RECORD_SCHEMA, RAW_TILL_SCHEMA
+from tillsight.session import new_run_id
 from tillsight.sources import feed as feed_source
 from tillsight.sources import tables
 from tillsight.sources.sinks import job_folder, read_current, replace_table
@@ -256,7 +257,8 @@ def chart_series(spark, data_dir):
     clean lines (as the report refresh does), and every series comes from
     those rollups.
     """
-    inputs = report.ReportInputs.from_sales(clean(spark, data_dir))
+    base = f"{job_folder(spark, 'chart_series', data_dir)}/{new_run_id()}"
+    inputs = report.ReportInputs.stored(clean_sales(spark, data_dir), base)
     return _chart_series(
         RK.top_products(inputs.products),
         L.monthly_trend(inputs.monthly()),

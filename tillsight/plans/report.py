@@ -63,6 +63,19 @@ class ReportInputs:
         """Inputs computed directly from the lines (no rollups stored)."""
         return cls(sales, R.product_sales(sales), K.rfm(sales), R.country_monthly_sales(sales))
 
+    @classmethod
+    def stored(cls, sales: DataFrame, base: str, parallelism: int = 4) -> "ReportInputs":
+        """Inputs with the rollups written under ``base`` and read back; ``sales`` should be a stored table."""
+        rollups = {
+            "products": R.product_sales(sales),
+            "customers": K.rfm(sales),
+            "country_months": R.country_monthly_sales(sales),
+        }
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            list(pool.map(lambda kv: kv[1].write.mode("error").parquet(f"{base}/{kv[0]}"), rollups.items()))
+        read = {name: sales.sparkSession.read.schema(df.schema).parquet(f"{base}/{name}") for name, df in rollups.items()}
+        return cls(sales, **read)
+
     def monthly(self) -> DataFrame:
         return self.country_months.groupBy("year", "month").agg(
             F.sum("revenue").cast(AMOUNT_TYPE).alias("monthly_revenue")
@@ -134,20 +147,7 @@ def compute_sections(spark: SparkSession, sales: DataFrame, out_dir: str, parall
     Returns rows per section.  Rollups and sections are independent Spark
     jobs submitted from a few threads at once.
     """
-    base = out_dir.rstrip("/").rsplit("/", 1)[0] + "/base"
-    rollups = {
-        "products": R.product_sales(sales),
-        "customers": K.rfm(sales),
-        "country_months": R.country_monthly_sales(sales),
-    }
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        list(pool.map(lambda kv: kv[1].write.mode("error").parquet(f"{base}/{kv[0]}"), rollups.items()))
-    inputs = ReportInputs(
-        sales,
-        spark.read.schema(rollups["products"].schema).parquet(f"{base}/products"),
-        spark.read.schema(rollups["customers"].schema).parquet(f"{base}/customers"),
-        spark.read.schema(rollups["country_months"].schema).parquet(f"{base}/country_months"),
-    )
+    inputs = ReportInputs.stored(sales, out_dir.rstrip("/").rsplit("/", 1)[0] + "/base", parallelism)
 
     def one(name: str) -> tuple[str, int]:
         return name, write_counted(SECTIONS[name](inputs), f"{out_dir}/{name}")
