@@ -202,8 +202,8 @@ def anomaly_listing(spark, data_dir):
 
 
 def outliers_by_country(spark, data_dir):
-    """Store the statistics of each country, then find the lines beyond them."""
-    sales, table = clean(spark, data_dir), job_folder(spark, "country_stats", data_dir)
+    """Store the clean lines and the statistics of each country, then find the lines beyond them."""
+    sales, table = clean_sales(spark, data_dir), job_folder(spark, "country_stats", data_dir)
     replace_table(A.country_stats(sales), table)
     return A.outliers_by_country(sales, read_current(spark, table))
 
