@@ -1,5 +1,7 @@
 """Physical plan shape: pushdown, pruning, top-k and no Python in the hot path."""
 
+import pytest
+
 from tillsight.plans import jobs
 
 
@@ -36,6 +38,11 @@ def test_batches_are_compared_with_their_own_months_only(spark, scratch):
     assert "batch_id" in scan and "sale_month" in scan
 
 
+@pytest.mark.parametrize("job", [jobs.segment_transitions, jobs.chart_series, jobs.outliers_by_country])
+def test_results_come_from_stored_tables_instead_of_cleaning_again(spark, data_root, job):
+    assert "invoice_date" not in _plan(job(spark, data_root + "/sf0.001"))  # only raw lines have this column
+
+
 WRITING_JOBS = {"clean_sales", "quarantine_invalid_lines", "reconcile_landing_manifest", "ingest_till_exports",
                 "ingest_api_feed", "unified_clean_sales", "refresh_sales_report", "refresh_from_feed",
                 "read_summary_section", "merge_landed_lines", "conform_sales", "next_purchase", "seasonal_forecast"}

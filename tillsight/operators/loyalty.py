@@ -34,16 +34,23 @@ def cohort_retention(sales: DataFrame) -> DataFrame:
     )
 
 
-def segment_transitions(sales: DataFrame) -> DataFrame:
+def monthly_activity(sales: DataFrame) -> DataFrame:
+    """Last day of purchase and number of lines per customer and month."""
+    day = utc_date(F.col("invoice_ts"))
+    return sales.groupBy("customer_id", F.trunc(day, "month").alias("start")).agg(
+        F.max(day).alias("last_day"), F.count(F.lit(1)).alias("lines"))
+
+
+def segment_transitions(sales: DataFrame, activity: DataFrame | None = None) -> DataFrame:
     """Customers per month and pair of segments, the previous month's and this one's.
 
     A customer's segment in a month rests on all lines up to its end.  A row of
     a customer's activity holds until the next one, and is repeated for the
-    months between, as their segment may change by waiting alone.
+    months between, as their segment may change by waiting alone.  ``activity``
+    are the rows of :func:`monthly_activity`; give them as a stored table, since
+    they are read more than once.
     """
-    day = utc_date(F.col("invoice_ts"))
-    active = sales.groupBy("customer_id", F.trunc(day, "month").alias("start")).agg(
-        F.max(day).alias("last_day"), F.count(F.lit(1)).alias("lines"))
+    active = monthly_activity(sales) if activity is None else activity
     months = active.groupBy("start").agg(F.max("last_day").alias("as_of")).withColumn(
         "number", F.row_number().over(Window.orderBy("start")))
     mine = Window.partitionBy("customer_id").orderBy("number")

@@ -251,9 +251,9 @@ def forecast_labels(spark, data_dir):
 
 
 def chart_series(spark, data_dir):
-    """The five chart series, derived from one plan of the clean lines.
+    """The five chart series, derived from one table of clean lines.
 
-    Products, customers and country-months are rolled up once from the same
+    Products, customers and country-months are rolled up once from the stored
     clean lines (as the report refresh does), and every series comes from
     those rollups.
     """
@@ -420,7 +420,10 @@ def cohort_retention(spark, data_dir):
 
 
 def segment_transitions(spark, data_dir):
-    return LY.segment_transitions(clean(spark, data_dir))
+    """Store the activity of each customer and month, then follow the segments."""
+    sales, table = clean(spark, data_dir), job_folder(spark, "monthly_activity", data_dir)
+    replace_table(LY.monthly_activity(sales), table)
+    return LY.segment_transitions(sales, read_current(spark, table))
 
 
 def match_returns(spark, data_dir):
