@@ -95,6 +95,17 @@ def test_stream_restart_and_replay(spark, scratch):
         till.write_batch(revenue.monthly_sales(add_lines(last, store_dir, 2)), f"{store_dir}/monthly_revenue", 2)
 
 
+def test_stream_keeps_earlier_lines_in_its_state(spark, scratch):
+    """Each batch looks its lines up in the state; it does not read and list what all earlier batches stored."""
+    _land(spark, scratch + "/landing", FILES)
+    query = till.start_clean_sales(spark, scratch + "/landing", scratch + "/store", scratch + "/ckpt", DRAIN)
+    query.awaitTermination()
+    expected = cleaning.clean_sales(_all_raw(spark))
+    assert _sorted(till.clean_lines(spark, scratch + "/store")) == _sorted(expected)
+    assert [op["numRowsTotal"] for op in query.lastProgress["stateOperators"]] == [expected.count()]
+    assert all(len(next(os.walk(f"{scratch}/store/lines/batch_id={n}"))[1]) <= 1 for n in range(3))
+
+
 def test_file_quality_stream(spark, scratch):
     from tillsight.operators.quality import quality_by_file
 
