@@ -84,15 +84,20 @@ def customer_invoice_frequency(sales: DataFrame) -> DataFrame:
 
 
 def invoice_totals(sales: DataFrame) -> DataFrame:
-    """Value, size and time span of every invoice."""
-    return sales.groupBy("invoice_no").agg(
+    """Value, size and time span of every invoice.
+
+    The lines of an invoice are brought together once.  Its products and customers
+    are few, so they are gathered in sets; counting distinct values of two columns
+    would make three rows of every line.
+    """
+    return sales.repartition("invoice_no").groupBy("invoice_no").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("stock_code").alias("products"),
+        F.size(F.collect_set("stock_code")).cast("long").alias("products"),
         F.sum("quantity").alias("quantity"),
         _money_sum().alias("invoice_total"),
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.size(F.collect_set("customer_id")).cast("long").alias("customers"),
     )
 
 
