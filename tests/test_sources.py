@@ -142,3 +142,9 @@ def test_superseded_versions_go_and_the_current_one_stays_readable(spark, scratc
         assert [tuple(r) for r in versions.listing().collect()] == [(1, 2, False), (2, 0, False), (3, len(DIRTY_LINES), True)]
         assert _rows(read_current(spark, root)) == _rows(raw)
     assert len([d for d in os.listdir(root + "/data") if d.startswith("version=")]) == 2
+
+
+def test_csv_lines_stay_in_place_when_headers_are_joined(spark, scratch):
+    raw_frame(spark).write.csv(scratch + "/exports", header=True)
+    plan = tables.read_till_exports(spark, scratch + "/exports", fmt="csv")._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
