@@ -3,6 +3,7 @@
 All response bodies are made up for the test.
 """
 
+from tillsight.schema import FEED_RESPONSE_SCHEMA
 from tillsight.sources.feed import feed_quarantine, feed_records
 
 SCHEMA = "response_id long, endpoint string, fetched_at timestamp, http_status int, content_type string, body string"
@@ -59,3 +60,10 @@ def test_numbers_written_in_other_ways(spark):
     responses = spark.createDataFrame([(1, "/v2/sales", None, 200, "application/json", body)], SCHEMA)
     rows = feed_records(responses).orderBy("record_index").collect()
     assert [(r["quantity"], r["customer_id"], r["unit_price"]) for r in rows] == [(6, 17850, None), (-2, 1000, None), (None, None, 7.0)]
+
+
+def test_bodies_are_parsed_once_per_pass(spark):
+    responses = spark.createDataFrame([], FEED_RESPONSE_SCHEMA)
+    for rows in (feed_records(responses), feed_quarantine(responses)):
+        plan = rows._jdf.queryExecution().analyzed().toString()
+        assert plan.count("from_json(") == 2  # a body is read inside an array and inside an object
