@@ -2,7 +2,11 @@
 
 import pytest
 
+from tests.fixtures import raw_frame
+from tillsight.operators import cleaning, revenue
 from tillsight.plans import jobs
+from tillsight.schema import CATALOG_SCHEMA
+from tillsight.sources.sinks import job_folder, read_current
 
 
 def _plan(df) -> str:
@@ -63,3 +67,20 @@ def test_no_query_plan_runs_python(spark, data_root):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
         checked += 1
     assert checked >= 55
+
+
+def test_invoice_totals_keep_one_row_per_line(spark):
+    totals = revenue.invoice_totals(cleaning.clean_sales(raw_frame(spark)))
+    assert "Expand" not in totals._jdf.queryExecution().optimizedPlan().toString()
+    rows = {r["invoice_no"]: (r["lines"], r["products"], r["customers"]) for r in totals.collect()}
+    assert rows["1001"] == (2, 2, 1)
+
+
+def test_category_baskets_are_stored_for_mining(spark, scratch):
+    raw_frame(spark).write.parquet(scratch + "/invoice_lines.parquet")
+    catalog = [("A1", "TEA", "DRINKS", 5.0, None, True), ("B2", "MUG", "KITCHEN", 10.0, None, True)]  # made up for the test
+    spark.createDataFrame(catalog, CATALOG_SCHEMA).write.parquet(scratch + "/stock_catalog.parquet")
+    rules = {(r["antecedent"][0], r["consequent"][0]): r["confidence"] for r in jobs.category_rules(spark, scratch).collect()}
+    assert rules[("DRINKS", "KITCHEN")] == 1.0
+    stored = {r["invoice_no"]: r["items"] for r in read_current(spark, job_folder(spark, "category_baskets", scratch)).collect()}
+    assert stored["1001"] == ["DRINKS", "KITCHEN"] and stored["1007"] == []

@@ -291,7 +291,10 @@ def rule_labels(spark, data_dir):
 
 
 def category_rules(spark, data_dir):
-    return B.association_rules(B.category_baskets(clean(spark, data_dir), tables.stock_catalog(spark, data_dir)))
+    """Store the baskets, which FP-growth reads several times, then find the rules."""
+    table = job_folder(spark, "category_baskets", data_dir)
+    replace_table(B.category_baskets(clean(spark, data_dir), tables.stock_catalog(spark, data_dir)), table)
+    return B.association_rules(read_current(spark, table))
 
 
 # Approximate measures -------------------------------------------------------
