@@ -3,8 +3,9 @@
 import pytest
 
 from tests.fixtures import raw_frame
-from tillsight.operators import cleaning, revenue
-from tillsight.plans import jobs
+from tillsight import session
+from tillsight.operators import breakdown, cleaning, revenue
+from tillsight.plans import ingest, jobs
 from tillsight.schema import CATALOG_SCHEMA
 from tillsight.sources.sinks import job_folder, read_current
 
@@ -84,3 +85,23 @@ def test_category_baskets_are_stored_for_mining(spark, scratch):
     assert rules[("DRINKS", "KITCHEN")] == 1.0
     stored = {r["invoice_no"]: r["items"] for r in read_current(spark, job_folder(spark, "category_baskets", scratch)).collect()}
     assert stored["1001"] == ["DRINKS", "KITCHEN"] and stored["1007"] == []
+
+
+# Jobs that combine equal till lines, and the function that each hands its lines to.
+COMBINING_JOBS = [
+    (jobs.quarantine_invalid_lines, ingest, "quarantine_invalid_lines"),
+]
+
+
+@pytest.mark.parametrize("job, module, function", COMBINING_JOBS)
+def test_lines_to_combine_are_read_in_small_pieces(spark, data_root, monkeypatch, job, module, function):
+    """With the usual pieces of 128 MB, a task would have to hold 16 million lines."""
+    pieces, combine = [], getattr(module, function)
+    monkeypatch.setattr(module, function, lambda raw: pieces.append(raw.rdd.getNumPartitions()) or combine(raw))
+    monkeypatch.setattr(session, "LINES_SPLIT_BYTES", 2**16)
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)  # as for a table that is much larger than a piece for every core
+    try:
+        job(spark, data_root + "/sf0.01")
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert pieces[0] > 5
