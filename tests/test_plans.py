@@ -89,6 +89,7 @@ def test_category_baskets_are_stored_for_mining(spark, scratch):
 
 # Jobs that combine equal till lines, and the function that each hands its lines to.
 COMBINING_JOBS = [
+    (jobs.unreported_revenue, breakdown, "unreported_revenue"),
     (jobs.quarantine_invalid_lines, ingest, "quarantine_invalid_lines"),
 ]
 
