@@ -91,6 +91,7 @@ def test_category_baskets_are_stored_for_mining(spark, scratch):
 COMBINING_JOBS = [
     (jobs.unreported_revenue, breakdown, "unreported_revenue"),
     (jobs.quarantine_invalid_lines, ingest, "quarantine_invalid_lines"),
+    (jobs.late_line_impact, cleaning, "clean_with_origin"),
 ]
 
 
