@@ -92,6 +92,7 @@ COMBINING_JOBS = [
     (jobs.unreported_revenue, breakdown, "unreported_revenue"),
     (jobs.quarantine_invalid_lines, ingest, "quarantine_invalid_lines"),
     (jobs.late_line_impact, cleaning, "clean_with_origin"),
+    (jobs.anomalies, cleaning, "clean_sales"),
 ]
 
 
