@@ -93,6 +93,7 @@ COMBINING_JOBS = [
     (jobs.quarantine_invalid_lines, ingest, "quarantine_invalid_lines"),
     (jobs.late_line_impact, cleaning, "clean_with_origin"),
     (jobs.anomalies, cleaning, "clean_sales"),
+    (jobs.anomaly_listing, cleaning, "clean_sales"),
 ]
 
 
