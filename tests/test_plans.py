@@ -94,6 +94,7 @@ COMBINING_JOBS = [
     (jobs.late_line_impact, cleaning, "clean_with_origin"),
     (jobs.anomalies, cleaning, "clean_sales"),
     (jobs.anomaly_listing, cleaning, "clean_sales"),
+    (jobs.refresh_sales_report, cleaning, "clean_sales"),
 ]
 
 

@@ -35,7 +35,7 @@ from tillsight.operators import forecast as FC
 from tillsight.operators import ranking as RK
 from tillsight.operators import revenue as R
 from tillsight.schema import AMOUNT_TYPE
-from tillsight.session import new_run_id
+from tillsight.session import new_run_id, read_lines
 from tillsight.sources import feed as feed_source
 from tillsight.sources.sinks import replace_table, write_counted
 
@@ -206,9 +206,10 @@ def publish_run(spark: SparkSession, raw: DataFrame, report_root: str) -> str |
     run_id = new_run_id()
     run_dir = _run_dir(report_root, run_id)
     raw_rows = write_counted(raw, f"{run_dir}/raw")
-    clean_rows = write_counted(C.clean_sales(spark.read.parquet(f"{run_dir}/raw")), f"{run_dir}/clean")
+    sales = C.clean_sales(read_lines(spark, f"{run_dir}/raw", raw.schema))
+    clean_rows = write_counted(sales, f"{run_dir}/clean")
     log.info("run %s: %d raw lines, %d clean lines", run_id, raw_rows, clean_rows)
-    return publish_clean(spark, spark.read.parquet(f"{run_dir}/clean"), report_root, run_id)
+    return publish_clean(spark, read_lines(spark, f"{run_dir}/clean", sales.schema), report_root, run_id)
 
 
 def latest_run(spark: SparkSession, report_root: str) -> str | None:
