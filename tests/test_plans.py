@@ -95,6 +95,7 @@ COMBINING_JOBS = [
     (jobs.anomalies, cleaning, "clean_sales"),
     (jobs.anomaly_listing, cleaning, "clean_sales"),
     (jobs.refresh_sales_report, cleaning, "clean_sales"),
+    (jobs.read_summary_section, cleaning, "clean_sales"),
 ]
 
 
